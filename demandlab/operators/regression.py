@@ -133,7 +133,7 @@ def fit_quality(fits: DataFrame) -> DataFrame:
 
     return fits.withColumns({
         "r2": F.when(_ok(), r2).when(F.col("fit_status") == "exact_fit", F.lit(1.0)),
-        "adj_r2": ok(1.0 - (1.0 - r2) * (n - 1.0) / v),
+        "adj_r2": ok(1.0 - F.try_divide((1.0 - r2) * (n - 1.0), v)),
         "f_stat": ok(f_stat),
         "f_pvalue": ok(t_two_sided_pvalue(F.sqrt(f_stat), v)),
         "log_likelihood": ok(loglik),

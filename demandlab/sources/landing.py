@@ -51,6 +51,14 @@ def landing_path(root: str, name: str) -> str:
     raise FileNotFoundError(f"landing dataset {name!r} not found under {root}")
 
 
+def stream_location(root: str, name: str) -> tuple[str, str | None]:
+    """Folder a file stream watches for dataset ``name``, and a file-name filter when it is a single export."""
+    path = landing_path(root, name)
+    if path.endswith(".parquet"):
+        return os.path.dirname(path), os.path.basename(path)
+    return path, None
+
+
 def require_columns(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     """Select the declared columns in declared order and types, failing on any missing one."""
     present = {f.name for f in df.schema.fields}
