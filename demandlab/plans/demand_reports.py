@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.operators import demand, profile
+from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import (
     DEFAULT_LEGACY_TRAIN_DATE, DEFAULT_TRAIN_DATE, DEFAULT_WEEKS, daily_at, legacy_lines,
     sales_lines, tracked_products,
@@ -104,3 +105,88 @@ def marketplace_fee_revenue(spark: SparkSession, tables: str, fee_rate: float =
     """Units, GMV and fee per seller and month over all history."""
     return profile.marketplace_fee_revenue(sales_lines(spark, tables), fee_rate)
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above, at their defaults.
+ORDER_LINES_SQL = sql.LINES
+SALES_AS_OF_SQL = sql.sales("2018-01-01")
+DAILY_DEMAND_SQL = sql.daily("2018-01-01")
+DEMAND_FOR_PRODUCTS_SQL = f"""
+SELECT * FROM ({sql.daily('2018-01-01')}) d
+WHERE NOT EXISTS (SELECT 1 FROM tracked_products)
+   OR d.product_id IN (SELECT product_id FROM tracked_products)"""
+LOG_FEATURES_SQL = sql.features("2018-01-01")
+ELIGIBLE_PRODUCTS_SQL = f"""
+SELECT product_id, count(*) AS n_days FROM ({sql.daily('2018-01-01')}) GROUP BY 1 HAVING count(*) >= 50"""
+KEEP_ELIGIBLE_SQL = f"""
+SELECT * FROM ({sql.daily('2018-01-01')})
+WHERE product_id IN (SELECT product_id FROM ({ELIGIBLE_PRODUCTS_SQL}))"""
+ORDERED_SERIES_SQL = f"SELECT * FROM ({sql.daily('2018-01-01')}) ORDER BY product_id, sale_date"
+DEMAND_SNAPSHOTS_SQL = sql.snapshots(["2018-01-01", "2018-01-08", "2018-01-15"])
+LAST_SALE_SQL = f"""
+SELECT product_id, train_date, max(sale_date) AS last_sale_date FROM ({DEMAND_SNAPSHOTS_SQL}) GROUP BY 1, 2"""
+LEGACY_DAILY_DEMAND_SQL = sql.daily("2016-06-01", f"""
+SELECT i.idpedido AS order_id, i.idproduto AS product_id, i.vlpreco AS price,
+       {sql.wallclock('p.dtpedido')} AS purchase_ts
+FROM item_pedido i LEFT JOIN pedido p ON i.idpedido = p.idpedido""")
+DESCRIBE_DEMAND_SQL = f"""
+WITH d AS ({sql.daily('2018-01-01')}),
+long AS (
+  SELECT product_id, 'price' AS variable, price AS value FROM d
+  UNION ALL SELECT product_id, 'demand', CAST(demand AS DOUBLE) FROM d
+)
+SELECT product_id, variable, count(*) AS count, avg(value) AS mean,
+       CASE WHEN count(*) > 1 THEN stddev_samp(value) END AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+       quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM long WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2"""
+LOG_HISTOGRAM_SQL = f"""
+WITH f AS ({sql.features('2018-01-01')}),
+long AS (
+  SELECT product_id, 'x' AS variable, x AS value FROM f
+  UNION ALL SELECT product_id, 'y', y FROM f
+),
+v AS (SELECT * FROM long WHERE value IS NOT NULL AND NOT isnan(value)),
+r AS (
+  SELECT product_id, variable,
+         CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+         CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+  FROM v GROUP BY 1, 2
+),
+b AS (
+  SELECT v.product_id, v.variable,
+         least(CAST(floor((value - lo) / ((hi - lo) / 10)) AS INTEGER) + 1, 10) AS bin
+  FROM v JOIN r USING (product_id, variable)
+)
+SELECT r.product_id, r.variable, CAST(g.bin AS INTEGER) AS bin,
+       r.lo + (g.bin - 1) * ((r.hi - r.lo) / 10) AS lower, r.lo + g.bin * ((r.hi - r.lo) / 10) AS upper,
+       (SELECT count(*) FROM b WHERE b.product_id = r.product_id AND b.variable = r.variable
+                                  AND b.bin = g.bin) AS count
+FROM r CROSS JOIN range(1, 11) g(bin)"""
+TOP_PRODUCTS_SQL = f"""
+SELECT product_id, CAST(sum(demand) AS BIGINT) AS units,
+       CAST(row_number() OVER (ORDER BY sum(demand) DESC, product_id) AS INTEGER) AS rank
+FROM ({sql.daily('2018-01-01')}) GROUP BY 1 ORDER BY rank LIMIT 3"""
+TOP_SHARE_PRODUCTS_SQL = f"""
+WITH u AS (SELECT product_id, CAST(sum(demand) AS BIGINT) AS units FROM ({sql.daily('2018-01-01')}) GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY units DESC, product_id) AS rank, count(*) OVER () AS n FROM u)
+SELECT product_id, units, CAST(rank AS BIGINT) AS rank,
+       CASE WHEN rank <= ceil(0.1 * n) THEN 'top10' ELSE 'top20' END AS tier
+FROM r WHERE rank <= ceil(0.2 * n)"""
+DEMAND_LAG_FEATURES_SQL = f"""
+WITH d AS ({sql.daily('2018-01-01')}),
+l AS (
+  SELECT *, lag(sale_date) OVER w AS prev_sale_date, lag(price) OVER w AS lag_price,
+         lag(demand) OVER w AS lag_demand
+  FROM d WINDOW w AS (PARTITION BY product_id ORDER BY sale_date)
+)
+SELECT product_id, sale_date, price, demand, prev_sale_date, lag_price, lag_demand,
+       price - lag_price AS price_diff, demand - lag_demand AS demand_diff,
+       CAST(sale_date - prev_sale_date AS INTEGER) AS days_since_prev,
+       CAST(isodow(sale_date) AS INTEGER) AS day_of_week, CAST(month(sale_date) AS INTEGER) AS month
+FROM l"""
+MARKETPLACE_FEE_REVENUE_SQL = f"""
+SELECT seller_id, CAST(date_trunc('month', purchase_ts) AS DATE) AS month, count(*) AS units,
+       coalesce(sum(CASE WHEN price IS NOT NULL AND NOT isnan(price) THEN price END), 0.0) AS gmv,
+       0.1 * coalesce(sum(CASE WHEN price IS NOT NULL AND NOT isnan(price) THEN price END), 0.0) AS fee
+FROM ({sql.LINES}) WHERE purchase_ts IS NOT NULL GROUP BY 1, 2"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.operators import conform, demand, quality
+from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import DEFAULT_TRAIN_DATE, ORDER_ITEMS, ORDERS
 from demandlab.session import new_work_dir
 from demandlab.sources import lake, landing
@@ -208,3 +209,40 @@ def publish_curated_demand(spark: SparkSession, landing_root: str, train_date=DE
     out = lake.read_path(spark, target).where(F.col("train_date") == F.lit(d))
     return out.select("train_date", "product_id", "sale_date", "price", "demand")
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+_LANDING_ITEMS = ("SELECT order_id, order_item_id, product_id, seller_id, price, freight_value, "
+                  "shipping_limit_date FROM oltp_prod_order_item")
+READ_LANDING_ITEMS_SQL = _LANDING_ITEMS
+CONFORM_ORDERS_SQL = sql.TRUSTED_ORDERS
+CONFORM_ORDER_ITEMS_SQL = sql.TRUSTED_ITEMS
+REPLACE_TABLE_SQL = sql.TRUSTED_ITEMS
+ONE_BIG_TABLE_SQL = f"""
+SELECT i.*, o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at,
+       o.order_delivered_carrier_date, o.order_delivered_customer_date, o.order_estimated_delivery_date
+FROM ({sql.TRUSTED_ITEMS}) i LEFT JOIN ({sql.TRUSTED_ORDERS}) o ON i.order_id = o.order_id"""
+INGEST_RAW_SQL = """
+SELECT 'oltp_prod_order' AS dataset, 'oltp/prod/order' AS path, count(*) AS row_count FROM oltp_prod_order
+UNION ALL
+SELECT 'oltp_prod_order_item', 'oltp/prod/order_item', count(*) FROM oltp_prod_order_item"""
+WEEKLY_ETL_SQL = """
+SELECT l.layer, t.table_name, t.row_count
+FROM (SELECT 'order' AS table_name, count(*) AS row_count FROM oltp_prod_order
+      UNION ALL SELECT 'order_item', count(*) FROM oltp_prod_order_item) t
+CROSS JOIN (SELECT unnest(['raw', 'trusted']) AS layer) l"""
+QUARANTINE_BAD_ITEMS_SQL = f"""
+WITH o AS (SELECT order_id, bool_or(order_purchase_timestamp IS NOT NULL) AS has_time
+           FROM ({sql.TRUSTED_ORDERS}) GROUP BY 1),
+i AS (SELECT order_id, order_item_id, product_id, seller_id, {sql.decimal('price')} AS price,
+             {sql.decimal('freight_value')} AS freight_value,
+             {sql.wallclock('shipping_limit_date')} AS shipping_limit_date,
+             oltp_prod_order_item.price AS landing_price
+      FROM oltp_prod_order_item)
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value, i.shipping_limit_date,
+       CASE WHEN o.has_time IS NULL THEN 'orphan' WHEN NOT o.has_time THEN 'no_purchase_time'
+            WHEN i.landing_price IS NOT NULL AND i.price IS NULL THEN 'bad_price'
+            WHEN i.landing_price IS NULL THEN 'missing_price'
+            WHEN isnan(i.price) THEN 'nan_price' END AS reason
+FROM i LEFT JOIN o ON i.order_id = o.order_id"""
+PUBLISH_CURATED_DEMAND_SQL = f"SELECT DATE '2018-01-01' AS train_date, * FROM ({sql.daily('2018-01-01')})"

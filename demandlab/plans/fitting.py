@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from demandlab.functions.tdist import t_two_sided_pvalue
 from demandlab.operators import demand, regression as R, scoring
 from demandlab.operators.demand import as_date
+from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import DEFAULT_TRAIN_DATE, DEFAULT_WEEKS, sales_lines
 
 KEYS = ["product_id", "train_date"]
@@ -136,3 +137,79 @@ def holdout_error(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DAT
     later = demand.daily_demand_at(lines, end)
     test = later.where((F.col("sale_date") >= F.lit(d)) & (F.col("sale_date") < F.lit(end)))
     return scoring.holdout_error(fits_at(lines, d), test, ["product_id"])
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above, at their defaults.
+_FIT_POINTS = f"SELECT DATE '2018-01-01' AS train_date, * FROM ({sql.features('2018-01-01')})"
+FIT_ELASTICITY_SQL = f"""
+SELECT product_id, train_date, n_obs, elasticity, intercept, fit_status
+FROM ({sql.fits(_FIT_POINTS, 'product_id, train_date')})"""
+FIT_QUALITY_SQL = f"""
+SELECT product_id, train_date, n_obs, fit_status, r2, adj_r2, f_stat, f_pvalue, log_likelihood,
+       4 - 2 * log_likelihood AS aic, 2 * ln(n_obs) - 2 * log_likelihood AS bic
+FROM ({sql.quality(sql.fits(_FIT_POINTS, 'product_id, train_date'))})"""
+FITTED_CURVE_SQL = f"""
+WITH f AS ({sql.fits(_FIT_POINTS, 'product_id, train_date')})
+SELECT product_id, 'low' AS point, exp(min_x) AS price_plus_one, exp(intercept + elasticity * min_x) AS demand_plus_one
+FROM f WHERE elasticity IS NOT NULL AND intercept IS NOT NULL
+UNION ALL
+SELECT product_id, 'high', exp(max_x), exp(intercept + elasticity * max_x)
+FROM f WHERE elasticity IS NOT NULL AND intercept IS NOT NULL"""
+LINEAR_ELASTICITY_SQL = f"""
+WITH m AS (
+  SELECT product_id, count(*) AS n_obs, avg(price) AS mean_price, avg(demand) AS mean_demand,
+         regr_slope(demand, price) AS s, min(price) AS pmin, max(price) AS pmax,
+         min(demand) AS dmin, max(demand) AS dmax
+  FROM ({sql.daily('2018-01-01')}) WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY 1
+), k AS (
+  SELECT *, CASE WHEN n_obs < 2 OR pmin = pmax THEN NULL WHEN dmin = dmax THEN 0.0 ELSE s END AS slope FROM m
+)
+SELECT product_id, n_obs, mean_price, mean_demand, slope, slope * mean_price / mean_demand AS elasticity FROM k"""
+_WEEKEND_POINTS = f"""
+SELECT product_id, x, y, CASE WHEN isodow(sale_date) >= 6 THEN 1.0 ELSE 0.0 END AS w
+FROM ({sql.features('2018-01-01')}) WHERE isfinite(x)"""
+_WEEKEND_MOMENTS = f"""
+SELECT product_id, count(*) AS n_obs, avg(x) AS mx, avg(w) AS mw, avg(y) AS my,
+       covar_pop(x, x) * count(*) AS sxx, covar_pop(w, w) * count(*) AS sww, covar_pop(x, w) * count(*) AS sxw,
+       covar_pop(x, y) * count(*) AS sxy, covar_pop(w, y) * count(*) AS swy,
+       min(x) AS min_x, max(x) AS max_x, min(w) AS min_w, max(w) AS max_w,
+       min(CASE WHEN w = 1 THEN x END) AS a1, max(CASE WHEN w = 1 THEN x END) AS b1,
+       min(CASE WHEN w = 0 THEN x END) AS a0, max(CASE WHEN w = 0 THEN x END) AS b0
+FROM ({_WEEKEND_POINTS}) GROUP BY 1"""
+EXOG_ELASTICITY_SQL = f"""
+WITH m AS ({_WEEKEND_MOMENTS}),
+s AS (SELECT *, (n_obs < 4 OR min_x = max_x OR min_w = max_w OR (a1 = b1 AND a0 = b0)) AS singular,
+             sxx * sww - sxw * sxw AS det FROM m),
+c AS (SELECT *, CASE WHEN NOT singular THEN (sxy * sww - swy * sxw) / det END AS bx,
+             CASE WHEN NOT singular THEN (swy * sxx - sxy * sxw) / det END AS bw FROM s)
+SELECT product_id, n_obs, my - bx * mx - bw * mw AS intercept, bx AS elasticity, bw AS weekend_effect,
+       CASE WHEN singular THEN 'singular' ELSE 'ok' END AS status
+FROM c"""
+RIDGE_ELASTICITY_SQL = f"""
+WITH m AS ({_WEEKEND_MOMENTS}),
+c AS (SELECT *, ((sxx + 1) * (sww + 1) - sxw * sxw) AS det FROM m),
+b AS (SELECT *, (sxy * (sww + 1) - swy * sxw) / det AS bx, (swy * (sxx + 1) - sxy * sxw) / det AS bw FROM c)
+SELECT product_id, n_obs, CASE WHEN n_obs >= 2 THEN my - bx * mx - bw * mw END AS intercept,
+       CASE WHEN n_obs >= 2 THEN bx END AS elasticity, CASE WHEN n_obs >= 2 THEN bw END AS weekend_effect
+FROM b"""
+_SNAPSHOT_POINTS = f"""
+SELECT *, {sql.log1p('price')} AS x, ln(1 + demand) AS y
+FROM ({sql.snapshots(['2018-01-01', '2018-01-08', '2018-01-15'])})"""
+BACKFILL_ELASTICITY_SQL = f"""
+SELECT product_id, train_date, n_obs, elasticity, intercept, fit_status, r2, f_pvalue
+FROM ({sql.quality(sql.fits(_SNAPSHOT_POINTS, 'product_id, train_date'))})"""
+FIT_STATUS_SUMMARY_SQL = f"""
+SELECT train_date, fit_status, count(*) AS products
+FROM ({sql.fits(_SNAPSHOT_POINTS, 'product_id, train_date')}) GROUP BY 1, 2"""
+HOLDOUT_ERROR_SQL = f"""
+WITH f AS ({sql.fits(_FIT_POINTS, 'product_id, train_date')}),
+t AS (SELECT * FROM ({sql.daily('2018-01-08')})
+      WHERE sale_date >= DATE '2018-01-01' AND sale_date < DATE '2018-01-08'
+        AND price IS NOT NULL AND NOT isnan(price)),
+e AS (SELECT f.product_id, f.train_date, t.demand,
+             exp(f.intercept + f.elasticity * {sql.log1p('t.price')}) - 1 - t.demand AS err
+      FROM t JOIN f ON t.product_id = f.product_id
+      WHERE f.elasticity IS NOT NULL AND f.intercept IS NOT NULL)
+SELECT product_id, train_date, count(*) AS n_test, avg(demand) AS mean_actual, avg(abs(err)) AS mae,
+       sqrt(avg(err * err)) AS rmse
+FROM e GROUP BY 1, 2"""

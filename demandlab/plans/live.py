@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import ORDER_ITEMS, ORDERS, trusted_orders
 from demandlab.session import new_work_dir
 from demandlab.sources import lake, landing
@@ -42,3 +43,12 @@ def streaming_daily_demand(spark: SparkSession, landing_root: str, lake_root: st
                                   trusted_orders(spark, landing_root), changes,
                                   os.path.join(root, "_checkpoints", "streaming_daily_demand"))
     return ingest.current_daily_demand(spark, changes)
+
+
+# Reference SQL (DuckDB, tables as views under their names): what each stream leaves once all files are processed.
+STREAM_LANDING_ITEMS_SQL = ("SELECT order_id, order_item_id, product_id, seller_id, price, freight_value, "
+                            "shipping_limit_date FROM oltp_prod_order_item")
+STREAMING_ORDER_INGEST_SQL = sql.TRUSTED_ORDERS
+STREAMING_DAILY_DEMAND_SQL = f"""
+SELECT product_id, CAST(purchase_ts AS DATE) AS sale_date, max(price) AS price, count(*) AS demand
+FROM ({sql.LINES}) WHERE purchase_ts IS NOT NULL GROUP BY 1, 2"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.operators import demand, models as M, regression as R, scoring as S
+from demandlab.plans import sql_common as sql
 from demandlab.plans.fitting import KEYS, points_at
 from demandlab.plans.inputs import (
     DEFAULT_EXPERIMENT_ID, DEFAULT_TRAIN_DATE, daily_at, models, price_grid, sales_lines,
@@ -120,3 +121,86 @@ def what_if_interval(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_
     fits = R.with_t_critical(fits.where(F.col("fit_status") == "ok"), 0.05)
     prices = S.scenario_prices(price_grid(spark, tables), scenario)
     return S.what_if_interval(fits, prices)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above, at their defaults.
+_M = sql.FINISHED_MODELS
+READ_MODEL_RUNS_SQL = sql.MODELS
+FILTER_MODELS_SQL = f"""
+SELECT * FROM ({_M}) WHERE product_id IN (SELECT product_id FROM tracked_products)
+  AND train_date IN {sql.SELECTED_DATES}"""
+MODEL_BY_RUN_SQL = f"""
+SELECT run_id, train_date, product_id, elasticity, intercept FROM ({_M})
+ORDER BY logged_at DESC, run_id LIMIT 1"""
+LATEST_TRAIN_DATES_SQL = f"SELECT product_id, max(train_date) AS latest_train_date FROM ({_M}) GROUP BY 1"
+LATEST_MODELS_SQL = f"""
+SELECT m.* FROM ({_M}) m JOIN ({LATEST_TRAIN_DATES_SQL}) l
+  ON m.product_id = l.product_id AND m.train_date = l.latest_train_date"""
+DISTINCT_SELECTIONS_SQL = f"""
+SELECT DISTINCT 'product' AS kind, product_id AS value FROM ({_M})
+UNION SELECT DISTINCT 'train_date', strftime(train_date, '%Y-%m-%d') FROM ({_M})"""
+NEWEST_RUN_SQL = f"""
+SELECT run_id, product_id, train_date, logged_at FROM ({_M}) ORDER BY logged_at DESC, run_id LIMIT 1"""
+REPEATED_RUNS_SQL = f"""
+SELECT product_id, train_date, count(*) AS runs, min(logged_at) AS first_logged_at,
+       max(logged_at) AS last_logged_at, max(elasticity) - min(elasticity) AS elasticity_spread
+FROM ({_M}) GROUP BY 1, 2 HAVING count(*) >= 2"""
+_GRID = f"""
+SELECT d.train_date, p.product_id
+FROM (SELECT DISTINCT product_id FROM tracked_products WHERE product_id IS NOT NULL) p
+CROSS JOIN (SELECT unnest([DATE '2018-01-01', DATE '2018-01-08', DATE '2018-01-15']) AS train_date) d"""
+ELASTICITY_MATRIX_SQL = f"""
+SELECT g.train_date, g.product_id, c.elasticity FROM ({_GRID}) g
+LEFT JOIN ({sql.NEWEST_PER_CELL}) c ON g.product_id = c.product_id AND g.train_date = c.train_date"""
+ELASTICITY_WEEK_CHANGE_SQL = f"""
+WITH c AS ({sql.NEWEST_PER_CELL}),
+l AS (SELECT product_id, train_date, elasticity,
+             lag(train_date) OVER w AS prev_train_date, lag(elasticity) OVER w AS prev_elasticity
+      FROM c WINDOW w AS (PARTITION BY product_id ORDER BY train_date))
+SELECT *, elasticity - prev_elasticity AS change FROM l"""
+
+
+def _prices(scenario: str, positive: bool = False) -> str:
+    cond = " AND price > 0" if positive else ""
+    return (f"SELECT DISTINCT price FROM price_grid WHERE scenario = '{scenario}' AND price IS NOT NULL "
+            f"AND NOT isnan(price) AND isfinite(price){cond}")
+
+
+DEMAND_CURVE_SQL = f"""
+SELECT m.run_id, m.product_id, m.train_date, p.price,
+       round_even(exp(m.intercept + m.elasticity * {sql.log1p('p.price')}), 3) AS demand
+FROM ({_M}) m CROSS JOIN ({_prices('notebook')}) p"""
+WHAT_IF_DEMAND_SQL = f"""
+SELECT m.run_id, m.product_id, m.train_date, p.price,
+       CASE WHEN p.price > 0 THEN exp(m.intercept + m.elasticity * ln(p.price)) - 1 END AS demand
+FROM ({_M}) m CROSS JOIN ({_prices('slider')}) p"""
+PREDICT_DEMAND_SQL = f"""
+SELECT m.run_id, d.product_id, d.sale_date, d.price, d.demand,
+       exp(m.intercept + m.elasticity * {sql.log1p('d.price')}) - 1 AS predicted
+FROM ({sql.daily('2018-01-15')}) d JOIN ({_M}) m ON d.product_id = m.product_id
+WHERE d.sale_date >= DATE '2018-01-01' AND m.train_date = DATE '2018-01-01'"""
+DEMAND_MATRIX_SQL = f"""
+SELECT g.train_date, g.product_id, 100.0 AS price,
+       exp(c.intercept + c.elasticity * ln(100.0)) - 1 AS demand
+FROM ({_GRID}) g
+LEFT JOIN ({sql.NEWEST_PER_CELL}) c ON g.product_id = c.product_id AND g.train_date = c.train_date"""
+PRICE_CHANGE_IMPACT_SQL = f"""
+SELECT run_id, product_id, train_date, elasticity, 10.0 AS pct_price_change,
+       elasticity * 10.0 AS pct_demand_change FROM ({_M})"""
+REVENUE_OPTIMAL_PRICE_SQL = f"""
+WITH s AS (SELECT m.run_id, m.product_id, m.train_date, p.price,
+                  exp(m.intercept + m.elasticity * ln(1 + p.price)) - 1 AS predicted
+           FROM ({_M}) m CROSS JOIN ({_prices('slider', True)}) p)
+SELECT run_id, product_id, train_date,
+       arg_max(price, (price * predicted, -price)) AS best_price,
+       arg_max(predicted, (price * predicted, -price)) AS predicted,
+       max(price * predicted) AS revenue
+FROM s GROUP BY 1, 2, 3"""
+CLEARANCE_PRICE_SQL = f"""
+WITH s AS (SELECT m.run_id, m.product_id, m.train_date, p.price,
+                  exp(m.intercept + m.elasticity * ln(1 + p.price)) - 1 AS predicted
+           FROM ({_M}) m CROSS JOIN ({_prices('clearance', True)}) p)
+SELECT run_id, product_id, train_date,
+       max(CASE WHEN predicted >= 5 THEN price END) AS clearance_price,
+       arg_max(CASE WHEN predicted >= 5 THEN predicted END, CASE WHEN predicted >= 5 THEN price END) AS predicted
+FROM s GROUP BY 1, 2, 3"""
