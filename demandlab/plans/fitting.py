@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.functions.tdist import t_two_sided_pvalue
-from demandlab.operators import demand, regression as R, scoring
+from demandlab.operators import demand, regression as R, scoring, trees
 from demandlab.operators.demand import as_date
 from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import DEFAULT_TRAIN_DATE, DEFAULT_WEEKS, sales_lines
@@ -213,3 +213,14 @@ e AS (SELECT f.product_id, f.train_date, t.demand,
 SELECT product_id, train_date, count(*) AS n_test, avg(demand) AS mean_actual, avg(abs(err)) AS mae,
        sqrt(avg(err * err)) AS rmse
 FROM e GROUP BY 1, 2"""
+
+
+def tree_demand_model(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE, pct: float = 10.0,
+                      num_trees: int = 40, max_depth: int = 6) -> DataFrame:
+    """Pooled random-forest demand model at ``train_date``, scored at prices raised by ``pct`` percent."""
+    feats = trees.tree_features(points_at(sales_lines(spark, tables), train_date))
+    feats = feats.checkpoint(eager=True)
+    model = trees.fit_tree_model(feats, num_trees=num_trees, max_depth=max_depth)
+    out = trees.tree_elasticity(model, feats, pct=pct)
+    return out.withColumn("train_date", F.lit(as_date(train_date))).select(
+        "product_id", "train_date", "n_obs", "predicted_demand", "elasticity", "pct_demand_change")
