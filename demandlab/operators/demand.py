@@ -105,12 +105,16 @@ def demand_snapshots(lines: DataFrame, cutoffs: Sequence[DateLike]) -> DataFrame
     Each (product, day) row is matched to the cutoffs that can see it: all
     later cutoffs see the whole day, the cutoff on that day sees only its
     midnight purchases.  The cutoff table is broadcast; its size is the
-    length of the ``cutoffs`` parameter.
+    length of the ``cutoffs`` parameter.  The result is hash-partitioned by
+    ``product_id``.
     """
     dates = sorted({as_date(d) for d in cutoffs})
     if not dates:
         raise ValueError("at least one cutoff is required")
-    parts = daily_parts(lines, dates[-1])
+    # Days are few per product (bounded by the calendar), so hashing the per-day rows by product
+    # is skew-free; the cutoff expansion and any later per-(product, cutoff) aggregate then run
+    # inside these tasks, and the days x cutoffs rows never cross the network.
+    parts = daily_parts(lines, dates[-1]).repartition("product_id")
     c = F.broadcast(cutoff_frame(lines.sparkSession, dates))
     same_day = F.col("sale_date") == F.col("train_date")
     seen = parts.join(

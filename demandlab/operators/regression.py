@@ -92,6 +92,34 @@ def fit_groups(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_fit(fit_moments(points, keys))
 
 
+def with_group_fit(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every point with its group's moments and fit, from windows over ``keys``.
+
+    The same numbers as ``fit_groups``, attached to each point without a
+    join: when ``points`` are already partitioned by a subset of ``keys``
+    (daily series partitioned by product), no shuffle is needed at all.
+    Adds ``_usable`` marking the points the fit uses.
+    """
+    w = Window.partitionBy(*keys)
+    ok = _finite(F.col("x")) & _finite(F.col("y"))
+    x = F.when(ok, F.col("x"))
+    y = F.when(ok, F.col("y"))
+    moments = {
+        "_usable": F.coalesce(ok, F.lit(False)),
+        "n_obs": F.count(x).over(w),
+        "mean_x": F.avg(x).over(w),
+        "mean_y": F.avg(y).over(w),
+        "sxx": F.regr_sxx(y, x).over(w),
+        "syy": F.regr_syy(y, x).over(w),
+        "sxy": F.regr_sxy(y, x).over(w),
+        "min_x": F.min(x).over(w),
+        "max_x": F.max(x).over(w),
+        "min_y": F.min(y).over(w),
+        "max_y": F.max(y).over(w),
+    }
+    return with_fit(points.withColumns(moments))
+
+
 def _ok() -> Column:
     return F.col("fit_status") == "ok"
 
@@ -174,34 +202,24 @@ def coefficient_table(fits: DataFrame, keys: Sequence[str], alpha: float = 0.05)
     )))
 
 
-def residuals(points: DataFrame, fits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Usable points of ``ok`` fits with ``fitted`` and ``residual``, joined on ``keys``."""
-    f = fits.where(_ok())
-    return (usable(points).join(f, list(keys), "inner")
-            .withColumn("fitted", F.col("intercept") + F.col("elasticity") * F.col("x"))
+def _ok_residuals(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Usable points of ``ok`` groups with their group fit, ``fitted`` and ``residual``."""
+    pf = with_group_fit(points, keys).where(_ok() & F.col("_usable"))
+    return (pf.withColumn("fitted", F.col("intercept") + F.col("elasticity") * F.col("x"))
             .withColumn("residual", F.col("y") - F.col("fitted")))
 
 
-def residual_tests(points: DataFrame, fits: DataFrame, keys: Sequence[str],
-                   order_by: str = "sale_date") -> DataFrame:
-    """Durbin-Watson, skew, kurtosis, Jarque-Bera, omnibus and condition number per ``ok`` fit.
+def _residual_aggregates(residual: Column, step: Column) -> list[Column]:
+    return [
+        F.sum(step ** 2).alias("_dw_num"),
+        F.sum(residual ** 2).alias("_ss"),
+        F.skewness(residual).alias("skew"),
+        (F.kurtosis(residual) + 3.0).alias("kurtosis"),
+    ]
 
-    Durbin-Watson reads residuals in ``order_by`` order within each group;
-    skew and kurtosis use population central moments of the residuals.
-    """
-    fit_cols = [*keys, "n_obs", "mean_x", "sxx", "intercept", "elasticity", "fit_status"]
-    r = residuals(points.select(*keys, order_by, "x", "y"), fits.select(*fit_cols), keys)
-    w = Window.partitionBy(*keys).orderBy(order_by)
-    r = r.withColumn("_step", F.col("residual") - F.lag("residual").over(w))
-    agg = r.groupBy(*keys).agg(
-        F.first("n_obs").alias("n_obs"),
-        F.first("mean_x").alias("mean_x"),
-        F.first("sxx").alias("sxx"),
-        F.sum(F.col("_step") ** 2).alias("_dw_num"),
-        F.sum(F.col("residual") ** 2).alias("_ss"),
-        F.skewness("residual").alias("skew"),
-        (F.kurtosis("residual") + 3.0).alias("kurtosis"),
-    )
+
+def _residual_statistics() -> dict[str, Column]:
+    """Durbin-Watson, skew, kurtosis, Jarque-Bera, omnibus and condition number from the aggregates."""
     n = F.col("n_obs").cast("double")
     s, k = F.col("skew"), F.col("kurtosis")
     jb = n / 6.0 * (s ** 2 + (k - 3.0) ** 2 / 4.0)
@@ -224,30 +242,67 @@ def residual_tests(points: DataFrame, fits: DataFrame, keys: Sequence[str],
     tr = n + F.col("sxx") + n * F.col("mean_x") ** 2
     det = n * F.col("sxx")
     lam = (tr + F.sqrt(tr ** 2 - 4.0 * det)) / 2.0
-    return agg.select(
-        *keys,
-        F.try_divide(F.col("_dw_num"), F.col("_ss")).alias("durbin_watson"),
-        s.alias("skew"),
-        k.alias("kurtosis"),
-        jb.alias("jarque_bera"),
-        F.exp(-jb / 2.0).alias("jb_pvalue"),
-        omnibus.alias("omnibus"),
-        F.exp(-omnibus / 2.0).alias("omnibus_pvalue"),
-        (lam / F.sqrt(det)).alias("condition_number"),
-    )
+    return {
+        "durbin_watson": F.try_divide(F.col("_dw_num"), F.col("_ss")),
+        "skew": s,
+        "kurtosis": k,
+        "jarque_bera": jb,
+        "jb_pvalue": F.exp(-jb / 2.0),
+        "omnibus": omnibus,
+        "omnibus_pvalue": F.exp(-omnibus / 2.0),
+        "condition_number": lam / F.sqrt(det),
+    }
+
+
+def residual_tests(points: DataFrame, keys: Sequence[str], order_by: str = "sale_date") -> DataFrame:
+    """Durbin-Watson, skew, kurtosis, Jarque-Bera, omnibus and condition number per ``ok`` fit.
+
+    Durbin-Watson reads residuals in ``order_by`` order within each group;
+    skew and kurtosis use population central moments of the residuals.
+    Fits come from windows over the points, so nothing is joined back.
+    """
+    r = _ok_residuals(points, keys)
+    step = F.col("residual") - F.lag("residual").over(Window.partitionBy(*keys).orderBy(order_by))
+    r = r.withColumn("_step", step)
+    agg = r.groupBy(*keys).agg(
+        F.first("n_obs").alias("n_obs"), F.first("mean_x").alias("mean_x"), F.first("sxx").alias("sxx"),
+        *_residual_aggregates(F.col("residual"), F.col("_step")))
+    return agg.select(*keys, *[c.alias(name) for name, c in _residual_statistics().items()])
 
 
-def residual_table(points: DataFrame, fits: DataFrame, keys: Sequence[str],
-                   alpha: float = 0.05) -> DataFrame:
+def fit_diagnostics(points: DataFrame, keys: Sequence[str], order_by: str = "sale_date") -> DataFrame:
+    """One row per group: the fit, its moments and the residual aggregates, in a single pass.
+
+    Groups of every status appear; residual columns are null unless ``ok``.
+    Feed the result to ``fit_quality`` and ``diagnostic_statistics``.
+    """
+    pf = with_group_fit(points, keys)
+    use = _ok() & F.col("_usable")
+    resid = F.when(use, F.col("y") - (F.col("intercept") + F.col("elasticity") * F.col("x")))
+    pf = pf.withColumn("residual", resid)
+    lagged = Window.partitionBy(*keys, "_usable").orderBy(order_by)
+    pf = pf.withColumn("_step", F.col("residual") - F.lag("residual").over(lagged))
+    group_cols = ["n_obs", "mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "max_x", "min_y", "max_y",
+                  "fit_status", "elasticity", "intercept", "sse"]
+    return pf.groupBy(*keys).agg(*[F.first(c).alias(c) for c in group_cols],
+                                 *_residual_aggregates(F.col("residual"), F.col("_step")))
+
+
+def diagnostic_statistics(diag: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``fit_diagnostics`` rows with the residual statistics, null unless the fit is ``ok``."""
+    stats = _residual_statistics()
+    base = [c for c in diag.columns if c not in keys and c not in ("_dw_num", "_ss", *stats)]
+    return diag.select(*keys, *base, *[F.when(_ok(), c).alias(name) for name, c in stats.items()])
+
+
+def residual_table(points: DataFrame, keys: Sequence[str], alpha: float = 0.05) -> DataFrame:
     """Per usable point of each ``ok`` fit: fitted value, residual, prediction interval,
-    partial-regression coordinates and component-plus-residual."""
-    fit_cols = [*keys, "n_obs", "mean_x", "mean_y", "sxx", "sse", "intercept", "elasticity", "fit_status"]
-    f = with_t_critical(fits.select(*fit_cols).where(_ok()), alpha)
-    r = residuals(points, f, keys)
+    partial-regression and component-plus-residual."""
+    r = with_t_critical(_ok_residuals(points, keys), alpha)
     n = F.col("n_obs").cast("double")
     half = F.col("t_crit") * F.sqrt(_s2() * (1.0 + 1.0 / n + (F.col("x") - F.col("mean_x")) ** 2 / F.col("sxx")))
     return r.select(
-        *[k for k in keys if k in r.columns], "sale_date", "x", "y", "fitted", "residual",
+        *keys, "sale_date", "x", "y", "fitted", "residual",
         (F.col("fitted") - half).alias("pi_lower"),
         (F.col("fitted") + half).alias("pi_upper"),
         (F.col("x") - F.col("mean_x")).alias("partial_x"),

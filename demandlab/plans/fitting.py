@@ -58,15 +58,12 @@ def coefficient_table(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN
 
 def residual_tests(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
     """Durbin-Watson, skew, kurtosis, Jarque-Bera, omnibus and condition number per ``ok`` fit."""
-    pts = points_at(sales_lines(spark, tables), train_date)
-    return R.residual_tests(pts, R.fit_groups(pts, KEYS), KEYS)
+    return R.residual_tests(points_at(sales_lines(spark, tables), train_date), KEYS)
 
 
 def residual_table(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
     """Per observation of each ``ok`` fit: fitted, residual, prediction interval and plot coordinates."""
-    pts = points_at(sales_lines(spark, tables), train_date)
-    t = R.residual_table(pts, R.fit_groups(pts, KEYS), KEYS)
-    return t.drop("train_date")
+    return R.residual_table(points_at(sales_lines(spark, tables), train_date), KEYS).drop("train_date")
 
 
 def fitted_curve(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
@@ -104,17 +101,20 @@ def backfill_elasticity(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DA
 
 def weekly_diagnostics(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
                        weeks: int = DEFAULT_WEEKS) -> DataFrame:
-    """Per product and weekly cutoff: fit, slope p-value, R², Durbin-Watson and Jarque-Bera in one row."""
+    """Per product and weekly cutoff: fit, slope p-value, R², Durbin-Watson and Jarque-Bera in one row.
+
+    Fits and residual aggregates come from one windowed pass over the
+    snapshot points, which are already partitioned by product, so the lines
+    are read once and the points never shuffle again.
+    """
     pts = points_at_cutoffs(sales_lines(spark, tables), demand.weekly_cutoffs(start, weeks))
-    fits = R.fit_groups(pts, KEYS)
-    q = R.fit_quality(fits)
+    diag = R.diagnostic_statistics(R.fit_diagnostics(pts, KEYS), KEYS)
+    q = R.fit_quality(diag)
     ok = F.col("fit_status") == "ok"
-    slope_p = t_two_sided_pvalue(
-        F.try_divide(F.col("elasticity"), F.sqrt(F.try_divide(F.try_divide(F.col("sse"), F.col("n_obs") - 2), F.col("sxx")))),
-        F.col("n_obs") - 2)
-    base = q.select(*KEYS, "n_obs", "fit_status", "elasticity", F.when(ok, slope_p).alias("p_value"), "r2")
-    tests = R.residual_tests(pts, fits, KEYS).select(*KEYS, "durbin_watson", "jarque_bera")
-    return base.join(tests, KEYS, "left")
+    se = F.sqrt(F.try_divide(F.try_divide(F.col("sse"), F.col("n_obs") - 2), F.col("sxx")))
+    slope_p = t_two_sided_pvalue(F.try_divide(F.col("elasticity"), se), F.col("n_obs") - 2)
+    return q.select(*KEYS, "n_obs", "fit_status", "elasticity", F.when(ok, slope_p).alias("p_value"), "r2",
+                    "durbin_watson", "jarque_bera")
 
 
 def fit_status_summary(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,

@@ -96,7 +96,7 @@ def test_quality_and_coefficients(fits):
 
 
 def test_residual_tests(points, fits):
-    r = by_id(R.residual_tests(points, fits, KEYS))
+    r = by_id(R.residual_tests(points, KEYS))
     assert set(r) == {"noisy"}
     n = r["noisy"]
     assert n["durbin_watson"] == pytest.approx(2.615970, abs=1e-6)
@@ -108,7 +108,7 @@ def test_residual_tests(points, fits):
 
 
 def test_residual_table_and_curve(points, fits):
-    rows = R.residual_table(points, fits, KEYS).collect()
+    rows = R.residual_table(points, KEYS).collect()
     assert len(rows) == 8
     for r in rows:
         assert r["pi_lower"] < r["fitted"] < r["pi_upper"]
@@ -116,3 +116,16 @@ def test_residual_table_and_curve(points, fits):
     curve = {(r["product_id"], r["point"]): r for r in R.fitted_curve(fits, KEYS).collect()}
     assert curve[("noisy", "low")]["price_plus_one"] == pytest.approx(51.0)
     assert ("fixed", "low") not in curve and ("flat", "high") in curve
+
+
+def test_windowed_diagnostics_match_grouped(points, fits):
+    diag = {r["product_id"]: r for r in R.diagnostic_statistics(R.fit_diagnostics(points, KEYS), KEYS).collect()}
+    grouped = by_id(fits)
+    assert set(diag) == set(grouped)
+    for pid, g in grouped.items():
+        assert diag[pid]["fit_status"] == g["fit_status"]
+        for c in ("elasticity", "intercept"):
+            assert (diag[pid][c] is None and g[c] is None) or diag[pid][c] == pytest.approx(g[c], rel=1e-12)
+    assert diag["noisy"]["durbin_watson"] == pytest.approx(2.615970, abs=1e-6)
+    assert diag["noisy"]["jarque_bera"] == pytest.approx(0.379204, abs=1e-6)
+    assert diag["unit"]["durbin_watson"] is None and diag["unit"]["condition_number"] is None
