@@ -99,7 +99,8 @@ def daily_parts(lines: DataFrame, last_cutoff: DateLike | None = None) -> DataFr
                  F.count(F.when(midnight, F.lit(1))).alias("midnight_demand")))
 
 
-def demand_snapshots(lines: DataFrame, cutoffs: Sequence[DateLike]) -> DataFrame:
+def demand_snapshots(lines: DataFrame, cutoffs: Sequence[DateLike],
+                     skip_pairs: DataFrame | None = None) -> DataFrame:
     """The daily series as it stood at every cutoff in ``cutoffs``, tagged ``train_date``.
 
     Each (product, day) row is matched to the cutoffs that can see it: all
@@ -107,6 +108,11 @@ def demand_snapshots(lines: DataFrame, cutoffs: Sequence[DateLike]) -> DataFrame
     midnight purchases.  The cutoff table is broadcast; its size is the
     length of the ``cutoffs`` parameter.  The result is hash-partitioned by
     ``product_id``.
+
+    ``skip_pairs`` (``product_id``, ``train_date``) lists pairs not to
+    produce.  They are gathered per product and joined to the per-day rows
+    before the expansion, so skipped pairs are never expanded and the
+    expanded rows are never shuffled.
     """
     dates = sorted({as_date(d) for d in cutoffs})
     if not dates:
@@ -117,12 +123,14 @@ def demand_snapshots(lines: DataFrame, cutoffs: Sequence[DateLike]) -> DataFrame
     parts = daily_parts(lines, dates[-1]).repartition("product_id")
     c = F.broadcast(cutoff_frame(lines.sparkSession, dates))
     same_day = F.col("sale_date") == F.col("train_date")
-    seen = parts.join(
-        c,
-        (F.col("sale_date") < F.col("train_date"))
-        | (same_day & (F.col("midnight_demand") > 0)),
-        "inner",
-    )
+    visible = (F.col("sale_date") < F.col("train_date")) | (same_day & (F.col("midnight_demand") > 0))
+    if skip_pairs is not None:
+        # Per product, the requested cutoffs to skip: at most one per cutoff, so a bounded set.
+        skipped = (skip_pairs.where(F.col("train_date").isin(dates)).groupBy("product_id")
+                   .agg(F.collect_set("train_date").alias("_skip")))
+        parts = parts.join(skipped, "product_id", "left")
+        visible = visible & ~F.coalesce(F.array_contains(F.col("_skip"), F.col("train_date")), F.lit(False))
+    seen = parts.join(c, visible, "inner")
     return seen.select(
         "train_date",
         "product_id",

@@ -29,9 +29,9 @@ def points_at(lines: DataFrame, train_date) -> DataFrame:
     return demand.log_features(daily).withColumn("train_date", F.lit(as_date(train_date)))
 
 
-def points_at_cutoffs(lines: DataFrame, cutoffs: Sequence) -> DataFrame:
+def points_at_cutoffs(lines: DataFrame, cutoffs: Sequence, skip_pairs: DataFrame | None = None) -> DataFrame:
     """Log-feature points of every product at every cutoff, as each cutoff saw them."""
-    return demand.log_features(demand.demand_snapshots(lines, cutoffs))
+    return demand.log_features(demand.demand_snapshots(lines, cutoffs, skip_pairs))
 
 
 def fits_at(lines: DataFrame, train_date) -> DataFrame:
@@ -126,18 +126,20 @@ def fit_status_summary(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DAT
 
 def holdout_error(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE,
                   horizon_days: int = 7) -> DataFrame:
-    """Error of each product's fit at ``train_date`` on the following week's priced days.
+    """Error of each product's fit at ``train_date`` on the following days' priced demand.
 
-    The test days are those from ``train_date`` to ``train_date + horizon - 1``
-    as the cutoff ``train_date + horizon`` sees them.
+    The test days run from ``train_date`` to ``train_date + horizon - 1`` as
+    the cutoff ``train_date + horizon`` sees them.  Both cutoffs come from
+    one snapshot pass over the lines.
     """
-    lines = sales_lines(spark, tables)
     d = as_date(train_date)
     end = d + dt.timedelta(days=horizon_days)
-    later = demand.daily_demand_at(lines, end)
-    test = later.where((F.col("sale_date") >= F.lit(d)) & (F.col("sale_date") < F.lit(end)))
-    return scoring.holdout_error(fits_at(lines, d), test, ["product_id"])
-
+    snap = demand.demand_snapshots(sales_lines(spark, tables), [d, end])
+    train = demand.log_features(snap.where(F.col("train_date") == F.lit(d)))
+    test = snap.where((F.col("train_date") == F.lit(end))
+                      & (F.col("sale_date") >= F.lit(d)) & (F.col("sale_date") < F.lit(end)))
+    fits = R.fit_groups(train, KEYS)
+    return scoring.holdout_error(fits, test.drop("train_date"), ["product_id"])
 
 # Reference SQL (DuckDB, tables as views under their names) for the queries above, at their defaults.
 _FIT_POINTS = f"SELECT DATE '2018-01-01' AS train_date, * FROM ({sql.features('2018-01-01')})"

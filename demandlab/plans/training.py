@@ -91,15 +91,15 @@ def backfill_resume(spark: SparkSession, tables: str, start=RESUME_START, weeks:
     resume finds nothing left.
     """
     path = _history_path(spark, history_path, "backfill_resume")
-    lines = sales_lines(spark, tables)
-    pts = points_at_cutoffs(lines, demand.weekly_cutoffs(start, weeks))
-    pts = pts.withColumn("train_day", F.date_format("train_date", "yyyy-MM-dd"))
     done = finished_pairs(read_table(spark, tables, "model_runs"), experiment_id)
     logged = history.history_or_empty(spark, path, experiment)
     if logged is not None:
         done = done.unionByName(logged.select("product_id", F.date_format("train_date", "yyyy-MM-dd")
                                               .alias("train_day"))).distinct()
-    todo = pts.join(done, ["product_id", "train_day"], "left_anti").drop("train_day")
+    # Finished pairs name their date as text; only valid dates can match a cutoff.
+    skip = done.select("product_id", F.col("train_day").try_cast("date").alias("train_date"),
+                       "train_day").where(F.date_format("train_date", "yyyy-MM-dd") == F.col("train_day"))
+    todo = points_at_cutoffs(sales_lines(spark, tables), demand.weekly_cutoffs(start, weeks), skip)
     # Checkpointed so the append and the returned quality columns share one computation.
     fits = R.fit_quality(R.fit_groups(todo, KEYS)).select(*FIT_OUTPUT, "r2", "f_pvalue").checkpoint(eager=True)
     appended = history.append_runs(spark, fits.select(*FIT_OUTPUT), path, experiment, logged_at)

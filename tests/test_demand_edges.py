@@ -85,3 +85,20 @@ def test_later_sales_never_change_earlier_snapshot(spark, lines):
     before = demand.demand_snapshots(lines, ["2018-01-01"])
     after = demand.demand_snapshots(lines.unionByName(late), ["2018-01-01"])
     assert rows(before) == rows(after)
+
+
+def test_skipped_pairs_are_exactly_removed(spark, sf_mid):
+    from demandlab.plans.inputs import sales_lines
+
+    lines = sales_lines(spark, sf_mid)
+    cutoffs = demand.weekly_cutoffs("2018-01-01", 3)
+    full = demand.demand_snapshots(lines, cutoffs).cache()
+    pairs = full.select("product_id", "train_date").distinct()
+    skip = pairs.where(F.abs(F.hash("product_id", "train_date")) % 3 == 0).cache()
+    # A skipped pair outside the requested cutoffs and one for an unknown product change nothing.
+    extra = spark.createDataFrame([("nobody", dt.date(2018, 1, 1)), (None, dt.date(2017, 1, 1))],
+                                  "product_id string, train_date date")
+    got = demand.demand_snapshots(lines, cutoffs, skip.unionByName(extra))
+    want = full.join(skip, ["product_id", "train_date"], "left_anti")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.select(*got.columns).collect())
+    assert skip.count() > 0
