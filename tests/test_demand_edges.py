@@ -100,5 +100,8 @@ def test_skipped_pairs_are_exactly_removed(spark, sf_mid):
                                   "product_id string, train_date date")
     got = demand.demand_snapshots(lines, cutoffs, skip.unionByName(extra))
     want = full.join(skip, ["product_id", "train_date"], "left_anti")
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.select(*got.columns).collect())
+    def norm(df):
+        return sorted(tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in df.collect())
+
+    assert norm(got) == norm(want.select(*got.columns))
     assert skip.count() > 0
