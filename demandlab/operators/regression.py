@@ -40,28 +40,51 @@ def usable(points: DataFrame) -> DataFrame:
     return points.where(_finite(F.col("x")) & _finite(F.col("y")))
 
 
+def _centred(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Usable x and y with their deviations from the group means (first pass of a two-pass sum).
+
+    Summing deviations from the exact group mean keeps the centred sums
+    accurate even when prices differ only in their last digits, where
+    one-pass updates leave rounding noise of the size of the residual sum.
+    """
+    w = Window.partitionBy(*keys)
+    ok = _finite(F.col("x")) & _finite(F.col("y"))
+    x = F.when(ok, F.col("x"))
+    y = F.when(ok, F.col("y"))
+    return points.select(
+        "*", x.alias("_x"), y.alias("_y"), F.coalesce(ok, F.lit(False)).alias("_usable"),
+        (x - F.avg(x).over(w)).alias("_dx"), (y - F.avg(y).over(w)).alias("_dy"))
+
+
+def _moment_aggregates(over=None) -> dict[str, Column]:
+    def agg(c: Column) -> Column:
+        return c.over(over) if over is not None else c
+
+    return {
+        "n_obs": agg(F.count("_x")),
+        "mean_x": agg(F.avg("_x")),
+        "mean_y": agg(F.avg("_y")),
+        "sxx": agg(F.sum(F.col("_dx") * F.col("_dx"))),
+        "syy": agg(F.sum(F.col("_dy") * F.col("_dy"))),
+        "sxy": agg(F.sum(F.col("_dx") * F.col("_dy"))),
+        "min_x": agg(F.min("_x")),
+        "max_x": agg(F.max("_x")),
+        "min_y": agg(F.min("_y")),
+        "max_y": agg(F.max("_y")),
+    }
+
+
 def fit_moments(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group of ``keys`` with at least one input row.
 
     Columns: ``n_obs``, ``mean_x``, ``mean_y``, centred ``sxx``, ``syy``,
     ``sxy`` and the minimum and maximum of ``x`` and ``y``, all over the
     usable points only; a group whose points are all unusable has ``n_obs`` 0.
+    The group mean comes from a window and the sums from the aggregate that
+    follows on the same partitioning, so the two passes share one shuffle.
     """
-    ok = _finite(F.col("x")) & _finite(F.col("y"))
-    x = F.when(ok, F.col("x"))
-    y = F.when(ok, F.col("y"))
-    return (points.groupBy(*keys).agg(
-        F.count(x).alias("n_obs"),
-        F.avg(x).alias("mean_x"),
-        F.avg(y).alias("mean_y"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
-        F.min(x).alias("min_x"),
-        F.max(x).alias("max_x"),
-        F.min(y).alias("min_y"),
-        F.max(y).alias("max_y"),
-    ))
+    c = _centred(points, keys)
+    return c.groupBy(*keys).agg(*[v.alias(k) for k, v in _moment_aggregates().items()])
 
 
 def with_fit(moments: DataFrame) -> DataFrame:
@@ -101,23 +124,8 @@ def with_group_fit(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adds ``_usable`` marking the points the fit uses.
     """
     w = Window.partitionBy(*keys)
-    ok = _finite(F.col("x")) & _finite(F.col("y"))
-    x = F.when(ok, F.col("x"))
-    y = F.when(ok, F.col("y"))
-    moments = {
-        "_usable": F.coalesce(ok, F.lit(False)),
-        "n_obs": F.count(x).over(w),
-        "mean_x": F.avg(x).over(w),
-        "mean_y": F.avg(y).over(w),
-        "sxx": F.regr_sxx(y, x).over(w),
-        "syy": F.regr_syy(y, x).over(w),
-        "sxy": F.regr_sxy(y, x).over(w),
-        "min_x": F.min(x).over(w),
-        "max_x": F.max(x).over(w),
-        "min_y": F.min(y).over(w),
-        "max_y": F.max(y).over(w),
-    }
-    return with_fit(points.withColumns(moments))
+    c = _centred(points, keys)
+    return with_fit(c.withColumns(_moment_aggregates(w))).drop("_x", "_y", "_dx", "_dy")
 
 
 def _ok() -> Column:

@@ -48,11 +48,11 @@ def slider_demand(price: Column) -> Column:
 
 
 def scenario_prices(grid: DataFrame, scenario: str, positive: bool = False) -> DataFrame:
-    """Distinct usable prices of one scenario: non-null, not NaN, finite and optionally positive."""
+    """Distinct prices of one scenario: non-null and not NaN; with ``positive`` also finite and above 0."""
     p = F.col("price")
-    keep = (F.col("scenario") == scenario) & p.isNotNull() & ~F.isnan(p) & (F.abs(p) < F.lit(float("inf")))
+    keep = (F.col("scenario") == scenario) & p.isNotNull() & ~F.isnan(p)
     if positive:
-        keep = keep & (p > 0)
+        keep = keep & (p > 0) & (p < F.lit(float("inf")))
     return grid.where(keep).select(p.cast("double").alias("price")).distinct()
 
 

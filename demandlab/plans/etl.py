@@ -246,3 +246,35 @@ SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freigh
             WHEN isnan(i.price) THEN 'nan_price' END AS reason
 FROM i LEFT JOIN o ON i.order_id = o.order_id"""
 PUBLISH_CURATED_DEMAND_SQL = f"SELECT DATE '2018-01-01' AS train_date, * FROM ({sql.daily('2018-01-01')})"
+
+
+def _column_report_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, rule in columns:
+        blanks = ("0" if rule == "int" else
+                  f"count(CASE WHEN {name} IS NOT NULL AND regexp_full_match({name}, '\\s*') THEN 1 END)")
+        present = f"{name} IS NOT NULL AND NOT regexp_full_match({name}, '\\s*')"
+        if rule == "time":
+            bad = f"count(CASE WHEN {present} AND {sql.wallclock(name)} IS NULL THEN 1 END)"
+        elif rule == "decimal":
+            bad = f"count(CASE WHEN {present} AND {sql.decimal(name)} IS NULL THEN 1 END)"
+        else:
+            bad = "0"
+        parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows, "
+                     f"count(*) - count({name}) AS nulls, {blanks} AS blanks, {bad} AS unparsable, "
+                     f"0 AS duplicate_rows FROM {table}")
+    parts.append(f"SELECT '{table}', '*', count(*), 0, 0, 0, count(*) - (SELECT count(*) FROM "
+                 f"(SELECT DISTINCT * FROM {table})) FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+LANDING_QUALITY_REPORT_SQL = (
+    _column_report_sql("oltp_prod_order", [
+        ("order_id", "text"), ("customer_id", "text"), ("order_status", "text"),
+        ("order_purchase_timestamp", "time"), ("order_approved_at", "time"),
+        ("order_delivered_carrier_date", "time"), ("order_delivered_customer_date", "time"),
+        ("order_estimated_delivery_date", "time")])
+    + " UNION ALL "
+    + _column_report_sql("oltp_prod_order_item", [
+        ("order_id", "text"), ("order_item_id", "int"), ("product_id", "text"), ("seller_id", "text"),
+        ("price", "decimal"), ("freight_value", "decimal"), ("shipping_limit_date", "time")]))

@@ -226,3 +226,10 @@ def tree_demand_model(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN
     out = trees.tree_elasticity(model, feats, pct=pct)
     return out.withColumn("train_date", F.lit(as_date(train_date))).select(
         "product_id", "train_date", "n_obs", "predicted_demand", "elasticity", "pct_demand_change")
+RESIDUAL_TESTS_SQL = sql.residual_stats(_FIT_POINTS)
+WEEKLY_DIAGNOSTICS_SQL = f"""
+WITH q AS ({sql.quality(sql.fits(_SNAPSHOT_POINTS, 'product_id, train_date'))}),
+t AS ({sql.residual_stats(_SNAPSHOT_POINTS)})
+SELECT q.product_id, q.train_date, q.n_obs, q.fit_status, q.elasticity, q.f_pvalue AS p_value, q.r2,
+       t.durbin_watson, t.jarque_bera
+FROM q LEFT JOIN t ON q.product_id = t.product_id AND q.train_date = t.train_date"""

@@ -161,9 +161,9 @@ SELECT *, elasticity - prev_elasticity AS change FROM l"""
 
 
 def _prices(scenario: str, positive: bool = False) -> str:
-    cond = " AND price > 0" if positive else ""
+    cond = " AND price > 0 AND isfinite(price)" if positive else ""
     return (f"SELECT DISTINCT price FROM price_grid WHERE scenario = '{scenario}' AND price IS NOT NULL "
-            f"AND NOT isnan(price) AND isfinite(price){cond}")
+            f"AND NOT isnan(price){cond}")
 
 
 DEMAND_CURVE_SQL = f"""

@@ -142,3 +142,50 @@ SELECT product_id, train_date, arg_max(run_id, (logged_at, run_id)) AS run_id,
        arg_max(elasticity, (logged_at, run_id)) AS elasticity,
        arg_max(intercept, (logged_at, run_id)) AS intercept
 FROM ({FINISHED_MODELS}) GROUP BY product_id, train_date"""
+
+
+def residual_stats(points: str, keys: str = "product_id, train_date") -> str:
+    """Durbin-Watson, skew, kurtosis, Jarque-Bera, omnibus and condition number per ``ok`` fit."""
+    using = keys
+    return f"""
+WITH f AS ({fits(points, keys)}),
+r AS (
+  SELECT p.*, p.y - (f.intercept + f.elasticity * p.x) AS e, f.n_obs, f.mean_x, f.sxx
+  FROM ({points}) p JOIN f USING ({using})
+  WHERE f.fit_status = 'ok' AND isfinite(p.x) AND isfinite(p.y)
+),
+l AS (SELECT *, e - lag(e) OVER (PARTITION BY {keys} ORDER BY sale_date) AS step FROM r),
+m AS (
+  SELECT {keys}, any_value(n_obs) AS n, any_value(mean_x) AS mx, any_value(sxx) AS sxx,
+         sum(step * step) AS dw_num, sum(e * e) AS ss, avg(e) AS me
+  FROM l GROUP BY {keys}
+),
+c AS (
+  SELECT m.*, avg(power(l.e - m.me, 2)) AS m2, avg(power(l.e - m.me, 3)) AS m3, avg(power(l.e - m.me, 4)) AS m4
+  FROM l JOIN m USING ({using}) GROUP BY ALL
+),
+s AS (SELECT *, m3 / power(m2, 1.5) AS sk, m4 / (m2 * m2) AS ku FROM c),
+o AS (
+  SELECT *,
+    3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9)) AS b,
+    (ku - 3.0 * (n - 1) / (n + 1)) / sqrt(24.0 * n * (n - 2) * (n - 3) / ((n + 1.0) * (n + 1) * (n + 3) * (n + 5))) AS u,
+    6.0 * (n * n - 5 * n + 2) / ((n + 7.0) * (n + 9)) * sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2.0) * (n - 3))) AS g
+  FROM s
+),
+z AS (
+  SELECT *, sqrt(2 * (b - 1)) - 1 AS w2, 6 + 8 / g * (2 / g + sqrt(1 + 4 / (g * g))) AS h FROM o
+),
+k AS (
+  SELECT *,
+    CASE WHEN n >= 8 THEN
+      power(asinh(sk * sqrt((n + 1.0) * (n + 3) / (6.0 * (n - 2))) * sqrt((w2 - 1) / 2)) / sqrt(ln(w2) / 2), 2)
+      + power((1 - 2 / (9 * h) - cbrt((1 - 2 / h) / (1 + u * sqrt(2 / (h - 4))))) / sqrt(2 / (9 * h)), 2)
+    END AS omni,
+    n / 6.0 * (sk * sk + (ku - 3) * (ku - 3) / 4) AS jb,
+    n + sxx + n * mx * mx AS tr, n * sxx AS det
+  FROM z
+)
+SELECT {keys}, dw_num / ss AS durbin_watson, sk AS skew, ku AS kurtosis, jb AS jarque_bera,
+       exp(-jb / 2) AS jb_pvalue, omni AS omnibus, exp(-omni / 2) AS omnibus_pvalue,
+       (tr + sqrt(tr * tr - 4 * det)) / 2 / sqrt(det) AS condition_number
+FROM k"""

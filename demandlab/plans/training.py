@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.operators import demand, regression as R
-from demandlab.plans import etl
+from demandlab.plans import etl, fitting
+from demandlab.plans import sql_common as sql
 from demandlab.plans.fitting import FIT_OUTPUT, KEYS, points_at, points_at_cutoffs
 from demandlab.plans.inputs import DEFAULT_EXPERIMENT_ID, DEFAULT_TRAIN_DATE, ORDER_ITEMS, ORDERS, sales_lines
 from demandlab.session import new_work_dir
@@ -107,3 +108,20 @@ def backfill_resume(spark: SparkSession, tables: str, start=RESUME_START, weeks:
     return (appended.select(*FIT_OUTPUT).join(quality_cols, KEYS, "left")
             .select(*FIT_OUTPUT, "r2", "f_pvalue"))
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the rows these jobs return.
+RETRAIN_ELASTICITY_SQL = f"""
+SELECT product_id, train_date, n_obs, elasticity, intercept, fit_status,
+       'ols-' || strftime(train_date, '%Y-%m-%d') || '-' || product_id AS run_name
+FROM ({fitting.FIT_ELASTICITY_SQL})"""
+_RESUME_POINTS = f"""
+SELECT *, {sql.log1p('price')} AS x, ln(1 + demand) AS y
+FROM ({sql.snapshots([str(d) for d in demand.weekly_cutoffs(RESUME_START, RESUME_WEEKS)])})"""
+BACKFILL_RESUME_SQL = f"""
+SELECT product_id, train_date, n_obs, elasticity, intercept, fit_status, r2, f_pvalue
+FROM ({sql.quality(sql.fits(_RESUME_POINTS, 'product_id, train_date'))}) c
+WHERE NOT EXISTS (
+  SELECT 1 FROM model_runs r
+  WHERE r.status = 'FINISHED' AND r.experiment_id = '1' AND r.params_product_id = c.product_id
+    AND r.params_train_date = strftime(c.train_date, '%Y-%m-%d'))"""

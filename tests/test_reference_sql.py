@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from demandlab.plans import demand_reports, etl, fitting, live, model_reports
+from demandlab.plans import demand_reports, etl, fitting, live, model_reports, training
 from tests.frames import compare, duck
 
 CASES = {
@@ -41,6 +41,11 @@ CASES = {
     "backfill_elasticity": (fitting.backfill_elasticity, fitting.BACKFILL_ELASTICITY_SQL),
     "fit_status_summary": (fitting.fit_status_summary, fitting.FIT_STATUS_SUMMARY_SQL),
     "holdout_error": (fitting.holdout_error, fitting.HOLDOUT_ERROR_SQL),
+    "residual_tests": (fitting.residual_tests, fitting.RESIDUAL_TESTS_SQL),
+    "weekly_diagnostics": (fitting.weekly_diagnostics, fitting.WEEKLY_DIAGNOSTICS_SQL),
+    "retrain_elasticity": (training.retrain_elasticity, training.RETRAIN_ELASTICITY_SQL),
+    "backfill_resume": (training.backfill_resume, training.BACKFILL_RESUME_SQL),
+    "landing_quality_report": (etl.landing_quality_report, etl.LANDING_QUALITY_REPORT_SQL),
     "read_model_runs": (model_reports.read_model_runs, model_reports.READ_MODEL_RUNS_SQL),
     "filter_models": (model_reports.filter_models, model_reports.FILTER_MODELS_SQL),
     "model_by_run": (model_reports.model_by_run, model_reports.MODEL_BY_RUN_SQL),
