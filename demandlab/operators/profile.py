@@ -102,12 +102,10 @@ def top_share_products(daily: DataFrame, shares: tuple[float, float] = (0.1, 0.2
     """
     inner, outer = shares
     units = product_units(daily)
-    ranked = global_row_number(units, [F.col("units").desc(), F.col("product_id").asc()])
-    total = units.agg(F.count(F.lit(1)).alias("_n"))
+    ranked = global_row_number(units, [F.col("units").desc(), F.col("product_id").asc()], total="_n")
     k_in = F.ceil(F.lit(inner) * F.col("_n"))
     k_out = F.ceil(F.lit(outer) * F.col("_n"))
-    return (ranked.crossJoin(F.broadcast(total))
-            .where(F.col("rank") <= k_out)
+    return (ranked.where(F.col("rank") <= k_out)
             .select("product_id", "units", F.col("rank").cast("bigint").alias("rank"),
                     F.when(F.col("rank") <= k_in, "top10").otherwise("top20").alias("tier")))
 

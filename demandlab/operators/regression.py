@@ -140,17 +140,35 @@ def _s2() -> Column:
     return F.try_divide(F.col("sse"), _dof().cast("double"))
 
 
+# Degrees of freedom tabulated up front: three years of daily points (a fit has at most one
+# point per sale day).  Larger values are computed in place for the rows that need them.
+T_TABLE_MAX_DOF = 1100
+
+
+def t_critical_table(spark, alpha: float = 0.05, max_dof: int = T_TABLE_MAX_DOF,
+                     out: str = "t_crit") -> DataFrame:
+    """Two-sided Student-t critical values at ``alpha`` for 1..``max_dof`` degrees of freedom.
+
+    Built from a range, independent of the data, so using it never re-runs
+    the pipeline that produced the fits.
+    """
+    return (spark.range(1, max_dof + 1).select(F.col("id").alias("_dof"))
+            .withColumn(out, t_quantile(F.lit(float(alpha)), F.col("_dof"))))
+
+
 def with_t_critical(fits: DataFrame, alpha: float = 0.05, out: str = "t_crit") -> DataFrame:
     """Adds the two-sided Student-t critical value at ``alpha`` for ``n_obs - 2`` degrees of freedom.
 
-    The value is computed once per distinct degree of freedom (at most the
-    number of days in the calendar) and joined back, not once per row.
+    Values come from a broadcast table of ``T_TABLE_MAX_DOF`` rows computed
+    once per query, so rows sharing a degree of freedom never meet in one
+    task; beyond the table the value is computed in place.
     """
-    dofs = (fits.select(_dof().alias("_dof")).where(F.col("_dof") > 0).distinct()
-            .withColumn(out, t_quantile(F.lit(float(alpha)), F.col("_dof"))))
+    table = F.broadcast(t_critical_table(fits.sparkSession, alpha, out=f"_{out}"))
     return (fits.withColumn("_dof", _dof())
-            .join(dofs, "_dof", "left")
-            .drop("_dof"))
+            .join(table, "_dof", "left")
+            .withColumn(out, F.coalesce(F.col(f"_{out}"),
+                                        F.when(F.col("_dof") > 0, t_quantile(F.lit(float(alpha)), F.col("_dof")))))
+            .drop("_dof", f"_{out}"))
 
 
 def fit_quality(fits: DataFrame) -> DataFrame:

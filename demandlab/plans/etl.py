@@ -62,12 +62,22 @@ def ingest_raw(spark: SparkSession, landing_root: str, names: Sequence[str] = LA
     return spark.createDataFrame(rows, schema)
 
 
-def build_trusted(spark: SparkSession, lake_root: str) -> list[tuple[str, str, int]]:
-    """Conform the raw orders and lines and replace both trusted tables."""
+# How each landing dataset becomes its trusted table: the conformance applied to its raw copy.
+TRUSTED_TRANSFORMS = {ORDERS: conform.conform_orders, ORDER_ITEMS: conform.conform_order_items}
+
+
+def build_trusted(spark: SparkSession, lake_root: str,
+                  transforms=None) -> list[tuple[str, int]]:
+    """Apply each dataset's transform to its raw table and replace the trusted table.
+
+    ``transforms`` maps landing dataset names to DataFrame -> DataFrame
+    functions (default: the order and order-line conformance).  Returns
+    (table, rows written) per dataset.
+    """
     out = []
-    for name, fn in ((ORDERS, conform.conform_orders), (ORDER_ITEMS, conform.conform_order_items)):
+    for name, fn in (transforms or TRUSTED_TRANSFORMS).items():
         target = trusted_path(lake_root, name)
-        lake.replace_table(fn(lake.read_path(spark, raw_path(lake_root, name))), target)
+        lake.replace_table(lake.read_path(spark, raw_path(lake_root, name)).transform(fn), target)
         out.append((landing.landing_folder(name).split("/")[-1], lake.read_path(spark, target).count()))
     return out
 
