@@ -10,7 +10,10 @@ from demandlab.plans import fitting
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_root):
-    return os.path.join(data_root, request.param)
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
+    return path
 
 
 def test_weekly_diagnostics_agree_with_backfill(spark, tables):

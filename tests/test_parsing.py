@@ -22,6 +22,7 @@ def test_status_trims_spaces_only(spark):
 def test_wallclock_shapes_and_zone(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
+        # Made-up dirty values of the kinds the extracts carry.
         values = ["2018-01-01 10:11:12", "2018-01-01T10:11:12", "2018-01-01", "", "   ", "x", "n/a", "TBD",
                   "null", "0000-00-00 00:00:00", "2018-02-30 00:00:00", "2018-13-01", None]
         got = [r[0] for r in one_col(spark, values).select(parse_wallclock("s")).collect()]
@@ -33,6 +34,7 @@ def test_wallclock_shapes_and_zone(spark, zone):
 
 
 def test_decimal_rules(spark):
+    # Made-up dirty price strings.
     values = [" 12.5 ", "129.9", "129.9000000000001", "0.00", "12,5", "", "abc", "inf", "\t5", "1e3", None]
     got = [r[0] for r in one_col(spark, values).select(parse_decimal("s")).collect()]
     assert got[:4] == [12.5, 129.9, 129.9000000000001, 0.0]

@@ -138,3 +138,23 @@ def test_weekly_refresh_appends_new_run_ids(spark, sf_small, tmp_path):
     ids_b = {r["run_id"] for r in b.collect()}
     assert ids_a and len(ids_a) == len(ids_b) and not ids_a & ids_b
     assert lake.read_path(spark, os.path.join(root, "model_history")).count() == 2 * len(ids_a)
+
+
+def test_ingest_with_metadata_replaces_and_stamps(spark, sf_small, tmp_path):
+    root = str(tmp_path / "lake")
+    first = etl.ingest_with_metadata(spark, sf_small, dt.datetime(2018, 1, 1, 6), lake_root=root)
+    n = first.count()
+    again = etl.ingest_with_metadata(spark, sf_small, dt.datetime(2018, 1, 8, 6), lake_root=root)
+    assert again.count() == n
+    stamps = again.select("ingested_at").distinct().collect()
+    assert [r[0] for r in stamps] == [dt.datetime(2018, 1, 8, 6)]
+    files = {r[0] for r in again.select("source_file").distinct().collect()}
+    assert len(files) == 1 and next(iter(files)).endswith("oltp_prod_order_item.parquet")
+
+
+def test_conform_jobs_replace_trusted_tables(spark, sf_small, tmp_path):
+    root = str(tmp_path / "lake")
+    a = etl.conform_orders(spark, sf_small, lake_root=root).count()
+    assert etl.conform_orders(spark, sf_small, lake_root=root).count() == a
+    b = etl.one_big_table(spark, sf_small, lake_root=root).count()
+    assert etl.one_big_table(spark, sf_small, lake_root=root).count() == b
