@@ -65,7 +65,10 @@ def log_histogram(features: DataFrame, keys: Sequence[str] = ("product_id",), bi
         "_lo": F.when(flat, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")),
         "_hi": F.when(flat, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")),
     }).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    b = F.least(F.floor((F.col("value") - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(bins))
+    # A value's bin is one plus the number of inner edges at or below it, using the very edges
+    # that are reported, so a value lying on an edge always falls in the bin that edge opens.
+    edge_count = sum((F.col("value") >= F.col("_lo") + i * F.col("_w")).cast("int") for i in range(1, bins))
+    b = edge_count + 1
     counted = spanned.groupBy(*keys, "variable").agg(
         F.first("_lo").alias("_lo"), F.first("_w").alias("_w"),
         *[F.count(F.when(b == i, F.lit(1))).alias(f"_c{i}") for i in range(1, bins + 1)],

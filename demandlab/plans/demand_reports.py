@@ -155,7 +155,7 @@ r AS (
 ),
 b AS (
   SELECT v.product_id, v.variable,
-         least(CAST(floor((value - lo) / ((hi - lo) / 10)) AS INTEGER) + 1, 10) AS bin
+         1 + (SELECT count(*) FROM range(1, 10) e(j) WHERE value >= lo + j * ((hi - lo) / 10)) AS bin
   FROM v JOIN r USING (product_id, variable)
 )
 SELECT r.product_id, r.variable, CAST(g.bin AS INTEGER) AS bin,

@@ -34,3 +34,23 @@ def test_top_share_and_top_n(spark):
     assert got == want
     top = [(r["product_id"], r["rank"]) for r in top_products(df, 3).orderBy("rank").collect()]
     assert top == [(p, i + 1) for i, p in enumerate(order[:3])]
+
+
+def test_histogram_values_on_edges(spark):
+    from demandlab.operators.profile import log_histogram
+
+    # Values chosen to sit exactly on computed bin edges, plus a constant variable.
+    lo, hi = 0.1, 0.7
+    w = (hi - lo) / 10
+    xs = [lo + i * w for i in range(10)] + [hi]
+    rows = [("P", None, None, None, x, 1.0) for x in xs]
+    df = spark.createDataFrame(rows, "product_id string, sale_date date, price double, demand bigint, "
+                                     "x double, y double")
+    out = {(r["variable"], r["bin"]): r for r in log_histogram(df).collect()}
+    for b in range(1, 11):
+        r = out[("x", b)]
+        want = sum(1 for x in xs if (r["lower"] <= x < r["upper"]) or (b == 10 and x == r["upper"]))
+        assert r["count"] == want
+    assert sum(out[("x", b)]["count"] for b in range(1, 11)) == len(xs)
+    assert out[("y", 1)]["lower"] == 0.5 and out[("y", 10)]["upper"] == 1.5
+    assert sum(out[("y", b)]["count"] for b in range(1, 11)) == len(xs)
