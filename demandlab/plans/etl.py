@@ -44,7 +44,7 @@ def copy_to_raw(spark: SparkSession, landing_root: str, lake_root: str,
     Every dataset is located before anything is written, so a missing one
     fails the job without touching the lake.
     """
-    sources = {n: landing.landing_path(landing_root, n) for n in names}
+    sources = {n: landing.landing_path(landing_root, n, spark) for n in names}
     out = []
     for name, src in sources.items():
         target = raw_path(lake_root, name)

@@ -44,7 +44,7 @@ def append_models(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DAT
     """Log the fits at ``train_date`` as new runs in the history; returns the appended rows."""
     path = _history_path(spark, history_path, "append_models")
     fits = retrain_fits(sales_lines(spark, tables), train_date)
-    return history.append_runs(spark, fits, path, experiment, logged_at)
+    return history.append_runs(spark, fits, path, experiment, logged_at, [train_date])
 
 
 def retrain_elasticity(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE,
@@ -54,7 +54,7 @@ def retrain_elasticity(spark: SparkSession, tables: str, train_date=DEFAULT_TRAI
     """Weekly retraining: fit every (or every listed) product at ``train_date`` and append the runs."""
     path = _history_path(spark, history_path, "retrain")
     fits = retrain_fits(sales_lines(spark, tables), train_date, product_ids, min_days)
-    runs = history.append_runs(spark, fits, path, experiment, logged_at)
+    runs = history.append_runs(spark, fits, path, experiment, logged_at, [train_date])
     return runs.select(*FIT_OUTPUT, "run_name")
 
 
@@ -68,7 +68,7 @@ def weekly_refresh(spark: SparkSession, landing_root: str, train_date=DEFAULT_TR
     orders = lake.read_path(spark, etl.trusted_path(root, ORDERS))
     fits = retrain_fits(demand.order_lines(items, orders), train_date)
     path = history_path or f"{root}/model_history"
-    return history.append_runs(spark, fits, path, experiment, logged_at)
+    return history.append_runs(spark, fits, path, experiment, logged_at, [train_date])
 
 
 def finished_pairs(runs: DataFrame, experiment_id: str = DEFAULT_EXPERIMENT_ID) -> DataFrame:
@@ -100,10 +100,11 @@ def backfill_resume(spark: SparkSession, tables: str, start=RESUME_START, weeks:
     # Finished pairs name their date as text; only valid dates can match a cutoff.
     skip = done.select("product_id", F.col("train_day").try_cast("date").alias("train_date"),
                        "train_day").where(F.date_format("train_date", "yyyy-MM-dd") == F.col("train_day"))
-    todo = points_at_cutoffs(sales_lines(spark, tables), demand.weekly_cutoffs(start, weeks), skip)
+    cutoffs = demand.weekly_cutoffs(start, weeks)
+    todo = points_at_cutoffs(sales_lines(spark, tables), cutoffs, skip)
     # Checkpointed so the append and the returned quality columns share one computation.
     fits = R.fit_quality(R.fit_groups(todo, KEYS)).select(*FIT_OUTPUT, "r2", "f_pvalue").checkpoint(eager=True)
-    appended = history.append_runs(spark, fits.select(*FIT_OUTPUT), path, experiment, logged_at)
+    appended = history.append_runs(spark, fits.select(*FIT_OUTPUT), path, experiment, logged_at, cutoffs)
     quality_cols = fits.select(*KEYS, "r2", "f_pvalue")
     return (appended.select(*FIT_OUTPUT).join(quality_cols, KEYS, "left")
             .select(*FIT_OUTPUT, "r2", "f_pvalue"))

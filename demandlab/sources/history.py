@@ -47,17 +47,23 @@ def as_runs(fits: DataFrame, experiment: str, logged_at: dt.datetime | str, job_
 
 
 def append_runs(spark: SparkSession, fits: DataFrame, history_path: str, experiment: str,
-                logged_at: dt.datetime | str) -> DataFrame:
+                logged_at: dt.datetime | str, train_dates=None) -> DataFrame:
     """Append fits to the history as new runs and return exactly the appended rows, read back.
 
     The append is one Spark job: its files are published only when the job
-    commits, so a failed or stopped run adds no rows.
+    commits, so a failed or stopped run adds no rows.  ``train_dates``, when
+    known, limits the read-back to those partitions of the history.
     """
     job_id = uuid.uuid4().hex
     lake.append_rows(as_runs(fits, experiment, logged_at, job_id), history_path, PARTITION_COLUMNS)
-    return (read_history(spark, history_path, experiment)
-            .where(F.col("job_id") == job_id)
-            .select(*MODEL_HISTORY_COLUMNS))
+    back = read_history(spark, history_path, experiment)
+    if train_dates is not None:
+        back = back.where(F.col("train_date").isin([_as_date(d) for d in train_dates]))
+    return back.where(F.col("job_id") == job_id).select(*MODEL_HISTORY_COLUMNS)
+
+
+def _as_date(d) -> dt.date:
+    return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
 def read_history(spark: SparkSession, history_path: str, experiment: str | None = None) -> DataFrame:

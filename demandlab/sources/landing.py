@@ -29,31 +29,36 @@ def landing_folder(name: str) -> str:
     return "/".join(parts)
 
 
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(local)
+def _exists(path: str, spark: SparkSession | None = None) -> bool:
+    """Whether ``path`` exists: through Hadoop's file system when a session is given, else locally."""
+    if spark is None:
+        local = path[len("file:"):] if path.startswith("file:") else path
+        return os.path.exists(local)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def landing_path(root: str, name: str) -> str:
+def landing_path(root: str, name: str, spark: SparkSession | None = None) -> str:
     """Absolute location of landing dataset ``name`` under ``root``.
 
     Raises ``FileNotFoundError`` when neither the folder nor a single-file
     export exists, so a missing extract fails the job before any write.
+    Pass ``spark`` to check object stores and HDFS through Hadoop's file
+    system.
     """
     folder = os.path.join(root, landing_folder(name))
-    if _exists(folder):
+    if _exists(folder, spark):
         return folder
     flat = os.path.join(root, f"{name}.parquet")
-    if _exists(flat):
+    if _exists(flat, spark):
         return flat
     raise FileNotFoundError(f"landing dataset {name!r} not found under {root}")
 
 
-def stream_location(root: str, name: str) -> tuple[str, str | None]:
+def stream_location(root: str, name: str, spark: SparkSession | None = None) -> tuple[str, str | None]:
     """Folder a file stream watches for dataset ``name``, and a file-name filter when it is a single export."""
-    path = landing_path(root, name)
+    path = landing_path(root, name, spark)
     if path.endswith(".parquet"):
         return os.path.dirname(path), os.path.basename(path)
     return path, None
@@ -75,7 +80,7 @@ def require_columns(df: DataFrame, schema: T.StructType, what: str) -> DataFrame
 
 def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan a landing dataset with the column names and types stored in its files."""
-    return spark.read.parquet(landing_path(root, name))
+    return spark.read.parquet(landing_path(root, name, spark))
 
 
 def read_landing_orders(spark: SparkSession, root: str, name: str = "oltp_prod_order") -> DataFrame:
