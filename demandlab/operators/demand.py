@@ -24,8 +24,12 @@ def as_date(d: DateLike) -> dt.date:
 
 
 def cutoff_timestamp(d: DateLike) -> Column:
-    """Midnight at the start of ``d`` as a zone-less timestamp literal."""
-    return F.lit(dt.datetime.combine(as_date(d), dt.time())).cast("timestamp_ntz")
+    """Midnight at the start of ``d`` as a zone-less timestamp literal.
+
+    Built from text: a Python datetime literal would pass through a zoned
+    timestamp and shift with the session time zone.
+    """
+    return F.lit(f"{as_date(d).isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def weekly_cutoffs(start: DateLike, weeks: int) -> list[dt.date]:
