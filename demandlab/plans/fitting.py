@@ -233,3 +233,32 @@ t AS ({sql.residual_stats(_SNAPSHOT_POINTS)})
 SELECT q.product_id, q.train_date, q.n_obs, q.fit_status, q.elasticity, q.f_pvalue AS p_value, q.r2,
        t.durbin_watson, t.jarque_bera
 FROM q LEFT JOIN t ON q.product_id = t.product_id AND q.train_date = t.train_date"""
+COEFFICIENT_TABLE_SQL = f"""
+WITH f AS ({sql.fits(_FIT_POINTS, 'product_id, train_date')}),
+q AS (
+  SELECT f.*, CASE WHEN fit_status = 'ok' THEN sse / (n_obs - 2) END AS s2,
+         CASE WHEN fit_status = 'ok' THEN {sql.t_quantile('0.05', 'n_obs - 2')} END AS tc
+  FROM f
+),
+e AS (
+  SELECT product_id, train_date, 'const' AS term, intercept AS estimate,
+         sqrt(s2 * (1.0 / n_obs + mean_x * mean_x / sxx)) AS std_err, n_obs, tc FROM q
+  UNION ALL
+  SELECT product_id, train_date, 'price', elasticity, sqrt(s2 / sxx), n_obs, tc FROM q
+)
+SELECT product_id, train_date, term, estimate, std_err, estimate / std_err AS t,
+       CASE WHEN std_err IS NOT NULL THEN {sql.t_pvalue('estimate / std_err', 'n_obs - 2')} END AS p_value,
+       estimate - tc * std_err AS ci_lower, estimate + tc * std_err AS ci_upper
+FROM e"""
+RESIDUAL_TABLE_SQL = f"""
+WITH f AS ({sql.ok_fits_with_interval(_FIT_POINTS)}),
+r AS (
+  SELECT p.product_id, p.sale_date, p.x, p.y, f.intercept + f.elasticity * p.x AS fitted, f.*
+  FROM ({_FIT_POINTS}) p JOIN f ON p.product_id = f.product_id AND p.train_date = f.train_date
+  WHERE isfinite(p.x) AND isfinite(p.y)
+)
+SELECT product_id, sale_date, x, y, fitted, y - fitted AS residual,
+       fitted - tc * sqrt(s2 * (1 + 1.0 / n_obs + (x - mean_x) * (x - mean_x) / sxx)) AS pi_lower,
+       fitted + tc * sqrt(s2 * (1 + 1.0 / n_obs + (x - mean_x) * (x - mean_x) / sxx)) AS pi_upper,
+       x - mean_x AS partial_x, y - mean_y AS partial_y, elasticity * x + (y - fitted) AS ccpr
+FROM r"""

@@ -204,3 +204,12 @@ SELECT run_id, product_id, train_date,
        max(CASE WHEN predicted >= 5 THEN price END) AS clearance_price,
        arg_max(CASE WHEN predicted >= 5 THEN predicted END, CASE WHEN predicted >= 5 THEN price END) AS predicted
 FROM s GROUP BY 1, 2, 3"""
+WHAT_IF_INTERVAL_SQL = f"""
+WITH f AS ({sql.ok_fits_with_interval(f"SELECT DATE '2018-01-01' AS train_date, * FROM ({sql.features('2018-01-01')})")}),
+s AS (
+  SELECT f.product_id, p.price, f.intercept + f.elasticity * ln(1 + p.price) AS fx,
+         f.tc * sqrt(f.s2 * (1 + 1.0 / f.n_obs + power(ln(1 + p.price) - f.mean_x, 2) / f.sxx)) AS h
+  FROM f CROSS JOIN ({_prices('notebook')}) p
+)
+SELECT product_id, price, exp(fx) - 1 AS demand, exp(fx - h) - 1 AS demand_lower, exp(fx + h) - 1 AS demand_upper
+FROM s"""

@@ -189,3 +189,20 @@ SELECT {keys}, dw_num / ss AS durbin_watson, sk AS skew, ku AS kurtosis, jb AS j
        exp(-jb / 2) AS jb_pvalue, omni AS omnibus, exp(-omni / 2) AS omnibus_pvalue,
        (tr + sqrt(tr * tr - 4 * det)) / 2 / sqrt(det) AS condition_number
 FROM k"""
+
+
+def t_quantile(alpha: str, v: str) -> str:
+    """Two-sided Student-t critical value: 61 bisection steps on [0, 1000] over ``t_pvalue``."""
+    mid = "((acc.lo + acc.hi) / 2)"
+    p = t_pvalue(mid, v)
+    bracket = (f"list_reduce(list_transform(range(61), lambda i: {{'lo': 0.0, 'hi': 1000.0}}), "
+               f"lambda acc, x: CASE WHEN {p} > {alpha} THEN {{'lo': {mid}, 'hi': acc.hi}} "
+               f"ELSE {{'lo': acc.lo, 'hi': {mid}}} END)")
+    return f"(({bracket}).lo + ({bracket}).hi) / 2"
+
+
+def ok_fits_with_interval(points: str, keys: str = "product_id, train_date") -> str:
+    """``ok`` fits with s² and the 95% critical value ``tc``."""
+    return f"""
+SELECT *, sse / (n_obs - 2) AS s2, {t_quantile('0.05', 'n_obs - 2')} AS tc
+FROM ({fits(points, keys)}) WHERE fit_status = 'ok'"""

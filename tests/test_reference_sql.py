@@ -42,6 +42,9 @@ CASES = {
     "fit_status_summary": (fitting.fit_status_summary, fitting.FIT_STATUS_SUMMARY_SQL),
     "holdout_error": (fitting.holdout_error, fitting.HOLDOUT_ERROR_SQL),
     "residual_tests": (fitting.residual_tests, fitting.RESIDUAL_TESTS_SQL),
+    "coefficient_table": (fitting.coefficient_table, fitting.COEFFICIENT_TABLE_SQL),
+    "residual_table": (fitting.residual_table, fitting.RESIDUAL_TABLE_SQL),
+    "what_if_interval": (model_reports.what_if_interval, model_reports.WHAT_IF_INTERVAL_SQL),
     "weekly_diagnostics": (fitting.weekly_diagnostics, fitting.WEEKLY_DIAGNOSTICS_SQL),
     "retrain_elasticity": (training.retrain_elasticity, training.RETRAIN_ELASTICITY_SQL),
     "backfill_resume": (training.backfill_resume, training.BACKFILL_RESUME_SQL),
