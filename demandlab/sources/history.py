@@ -79,3 +79,16 @@ def history_or_empty(spark: SparkSession, history_path: str, experiment: str) ->
     if not lake.table_exists(spark, history_path):
         return None
     return read_history(spark, history_path, experiment)
+
+
+def read_models(spark: SparkSession, history_path: str, experiment: str) -> DataFrame:
+    """An experiment's runs from this history in the model-row shape the comparison views read.
+
+    Columns as the tracker export yields them (``run_id``, ``train_date``,
+    ``product_id``, ``elasticity``, ``intercept``, ``logged_at``, ``status``);
+    every stored run finished, so fits without coefficients are the only ones
+    that ``finished_models`` later drops.
+    """
+    return read_history(spark, history_path, experiment).select(
+        "run_id", "train_date", "product_id", "elasticity", "intercept", "logged_at",
+        F.lit("FINISHED").alias("status"))

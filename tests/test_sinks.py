@@ -158,3 +158,17 @@ def test_conform_jobs_replace_trusted_tables(spark, sf_small, tmp_path):
     assert etl.conform_orders(spark, sf_small, lake_root=root).count() == a
     b = etl.one_big_table(spark, sf_small, lake_root=root).count()
     assert etl.one_big_table(spark, sf_small, lake_root=root).count() == b
+
+
+def test_history_feeds_model_views(spark, sf_small, tmp_path):
+    from demandlab.operators import models as M
+
+    path = str(tmp_path / "history")
+    training.retrain_elasticity(spark, sf_small, "2018-01-01", history_path=path)
+    training.retrain_elasticity(spark, sf_small, "2018-01-08", history_path=path)
+    models = M.finished_models(history.read_models(spark, path, training.DEFAULT_EXPERIMENT))
+    fitted = history.read_history(spark, path).where(F.col("elasticity").isNotNull()).count()
+    assert models.count() == fitted
+    latest = M.latest_train_dates(models)
+    assert {r["latest_train_date"] for r in latest.collect()} <= {dt.date(2018, 1, 1), dt.date(2018, 1, 8)}
+    assert M.elasticity_week_change(models).where(F.col("prev_train_date").isNotNull()).count() > 0
