@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlab.session import ensure_checkpoint_dir
+
 # monotonically_increasing_id puts the partition index in the bits above 33.
 _PARTITION_SHIFT = 33
 
@@ -27,6 +29,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "rank",
     both passes (partition sizes, then numbering) read the same rows and a
     retried task can never renumber them.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ordered.select(
         "*",

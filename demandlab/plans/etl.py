@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from demandlab.operators import conform, demand, quality
 from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import DEFAULT_TRAIN_DATE, ORDER_ITEMS, ORDERS
-from demandlab.session import new_work_dir
+from demandlab.session import ensure_checkpoint_dir, new_work_dir
 from demandlab.sources import lake, landing
 
 LANDING_DATASETS = (ORDERS, ORDER_ITEMS)
@@ -197,6 +197,7 @@ def merge_order_updates(spark: SparkSession, trusted_orders_path: str, updates:
     replaces the table it was read from, so the rewrite never reads files it
     is deleting.
     """
+    ensure_checkpoint_dir(spark)
     merged = upsert_orders(lake.read_path(spark, trusted_orders_path), updates).checkpoint(eager=True)
     lake.replace_table(merged, trusted_orders_path)
     return lake.read_path(spark, trusted_orders_path)

@@ -18,6 +18,7 @@ from demandlab.operators import demand, regression as R, scoring, trees
 from demandlab.operators.demand import as_date
 from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import DEFAULT_TRAIN_DATE, DEFAULT_WEEKS, sales_lines
+from demandlab.session import ensure_checkpoint_dir
 
 KEYS = ["product_id", "train_date"]
 FIT_OUTPUT = ["product_id", "train_date", "n_obs", "elasticity", "intercept", "fit_status"]
@@ -221,6 +222,7 @@ def tree_demand_model(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN
                       num_trees: int = 40, max_depth: int = 6) -> DataFrame:
     """Pooled random-forest demand model at ``train_date``, scored at prices raised by ``pct`` percent."""
     feats = trees.tree_features(points_at(sales_lines(spark, tables), train_date))
+    ensure_checkpoint_dir(spark)
     feats = feats.checkpoint(eager=True)
     model = trees.fit_tree_model(feats, num_trees=num_trees, max_depth=max_depth)
     out = trees.tree_elasticity(model, feats, pct=pct)

@@ -13,7 +13,7 @@ from demandlab.plans import etl, fitting
 from demandlab.plans import sql_common as sql
 from demandlab.plans.fitting import FIT_OUTPUT, KEYS, points_at, points_at_cutoffs
 from demandlab.plans.inputs import DEFAULT_EXPERIMENT_ID, DEFAULT_TRAIN_DATE, ORDER_ITEMS, ORDERS, sales_lines
-from demandlab.session import new_work_dir
+from demandlab.session import ensure_checkpoint_dir, new_work_dir
 from demandlab.sources import history, lake
 from demandlab.sources.tables import read_table
 
@@ -102,6 +102,7 @@ def backfill_resume(spark: SparkSession, tables: str, start=RESUME_START, weeks:
                        "train_day").where(F.date_format("train_date", "yyyy-MM-dd") == F.col("train_day"))
     cutoffs = demand.weekly_cutoffs(start, weeks)
     todo = points_at_cutoffs(sales_lines(spark, tables), cutoffs, skip)
+    ensure_checkpoint_dir(spark)
     # Checkpointed so the append and the returned quality columns share one computation.
     fits = R.fit_quality(R.fit_groups(todo, KEYS)).select(*FIT_OUTPUT, "r2", "f_pvalue").checkpoint(eager=True)
     appended = history.append_runs(spark, fits.select(*FIT_OUTPUT), path, experiment, logged_at, cutoffs)

@@ -28,6 +28,18 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the shared folder; returns the folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_dir(spark)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder for one job run under the shared folder."""
     return os.path.join(shared_dir(spark), "demandlab", f"{label}-{uuid.uuid4().hex}")
@@ -38,6 +50,9 @@ def build_session(app_name: str = "demandlab", master: str | None = None) -> Spa
     b = (SparkSession.builder.appName(app_name)
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
+         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+         .config("spark.sql.files.maxPartitionBytes", "256m")
          .config("spark.ui.enabled", "false"))
     if master:
         b = b.master(master)
