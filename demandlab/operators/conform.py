@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.functions.parsing import normalize_status, parse_decimal, parse_wallclock
-from demandlab.schemas import ORDER_TIME_COLUMNS
 
 
 def conform_orders(raw: DataFrame) -> DataFrame:
@@ -58,5 +57,3 @@ def legacy_order_items(item_pedido: DataFrame) -> DataFrame:
         F.col("vlpreco").cast("double").alias("price"),
     )
 
-
-__all__ = ["conform_orders", "conform_order_items", "legacy_orders", "legacy_order_items", "ORDER_TIME_COLUMNS"]
