@@ -59,3 +59,23 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
     return bool(fs.exists(p))
+
+
+def replace_catalog_table(df: DataFrame, table: str, v2: bool = False, provider: str | None = None) -> None:
+    """Create or fully replace the catalog table ``table`` with the rows and schema of ``df``.
+
+    With ``v2`` the write goes through the DataFrameWriterV2 ``createOrReplace``,
+    which catalogs such as Iceberg or Delta commit atomically (readers see the
+    old or the new table, never a mix).  Otherwise the session catalog's
+    ``saveAsTable`` in overwrite mode is used.
+    """
+    if v2:
+        w = df.writeTo(table)
+        if provider:
+            w = w.using(provider)
+        w.createOrReplace()
+        return
+    w = df.write.mode("overwrite")
+    if provider:
+        w = w.format(provider)
+    w.saveAsTable(table)

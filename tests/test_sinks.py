@@ -172,3 +172,12 @@ def test_history_feeds_model_views(spark, sf_small, tmp_path):
     latest = M.latest_train_dates(models)
     assert {r["latest_train_date"] for r in latest.collect()} <= {dt.date(2018, 1, 1), dt.date(2018, 1, 8)}
     assert M.elasticity_week_change(models).where(F.col("prev_train_date").isNotNull()).count() > 0
+
+
+def test_catalog_table_replacement(spark):
+    name = "replace_probe"
+    lake.replace_catalog_table(spark.createDataFrame([(1, "a")], "k int, v string"), name)
+    lake.replace_catalog_table(spark.createDataFrame([(2.5,), (2.5,)], "w double"), name)
+    back = spark.table(name)
+    assert back.columns == ["w"] and back.count() == 2
+    spark.sql(f"DROP TABLE {name}")
