@@ -30,13 +30,13 @@ def landing_folder(name: str) -> str:
 
 
 def _exists(path: str, spark: SparkSession | None = None) -> bool:
-    """Whether ``path`` exists: through Hadoop's file system when a session is given, else locally."""
+    """Whether ``path`` exists: through Spark's file systems when a session is given, else locally."""
     if spark is None:
         local = path[len("file:"):] if path.startswith("file:") else path
         return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    from demandlab.sources.lake import path_exists
+
+    return path_exists(spark, path)
 
 
 def landing_path(root: str, name: str, spark: SparkSession | None = None) -> str:
