@@ -14,29 +14,39 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None over Spark Connect."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, registering a private one if the session has none."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    current = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
     local = tempfile.mkdtemp(prefix="demandlab-")
-    spark.sparkContext.setCheckpointDir(local)
+    if sc is not None:
+        sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write to the shared folder; returns the folder."""
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        return shared_dir(spark)
     current = sc.getCheckpointDir()
     if current:
         return current
-    folder = shared_dir(spark)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(shared_dir(spark))
     return sc.getCheckpointDir()
 
 
