@@ -20,6 +20,9 @@ DateLike = str | dt.date
 
 
 def as_date(d: DateLike) -> dt.date:
+    """A date from a date, a datetime (its calendar day) or an ISO ``YYYY-MM-DD`` string."""
+    if isinstance(d, dt.datetime):
+        return d.date()
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 

@@ -1,11 +1,12 @@
 """Per-group least squares of log demand on log price, with inference and diagnostics.
 
-Every product (and cutoff) is fitted in one distributed aggregation: a single
-pass collects the count, means, centred sums of squares and cross products,
-and the extremes of each group, and all coefficients and test statistics are
-column arithmetic on that one row per group.  Residual diagnostics join the
-points back to their group's fit.  No group is ever pulled into one task as
-a list, and no Python code runs per row.
+Every product (and cutoff) is fitted in one distributed aggregation: the
+group means come from a window, and the aggregate that follows on the same
+partitioning collects the count, centred sums of squares and cross products
+and the extremes of each group.  All coefficients and test statistics are
+column arithmetic on that one row per group.  Residual diagnostics attach the
+group fit to each point with windows instead of joining.  No group is ever
+pulled into one task as a list, and no Python code runs per row.
 
 Groups that cannot be fitted are labelled by ``fit_status``, first match wins:
 
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 from demandlab.functions.tdist import t_quantile, t_two_sided_pvalue
 
 EXACT_FIT_TOLERANCE = 1e-12
-FIT_COLUMNS = ("n_obs", "elasticity", "intercept", "fit_status")
 
 
 def _finite(c: Column) -> Column:

@@ -63,6 +63,8 @@ def append_runs(spark: SparkSession, fits: DataFrame, history_path: str, experim
 
 
 def _as_date(d) -> dt.date:
+    if isinstance(d, dt.datetime):
+        return d.date()
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 

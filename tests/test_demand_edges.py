@@ -105,3 +105,9 @@ def test_skipped_pairs_are_exactly_removed(spark, sf_mid):
 
     assert norm(got) == norm(want.select(*got.columns))
     assert skip.count() > 0
+
+
+def test_cutoff_accepts_dates_datetimes_and_text(lines):
+    want = rows(demand.daily_demand_at(lines, "2018-01-01"))
+    assert rows(demand.daily_demand_at(lines, dt.date(2018, 1, 1))) == want
+    assert rows(demand.daily_demand_at(lines, dt.datetime(2018, 1, 1, 15, 30))) == want
