@@ -69,12 +69,12 @@ def landing_quality_report(orders: DataFrame, items: DataFrame,
     return column_report(orders, orders_name).unionByName(column_report(items, items_name))
 
 
-REASONS = ("orphan", "no_purchase_time", "bad_price", "missing_price", "nan_price")
-
-
 def quarantine_reasons(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Conformed lines with ``reason``: the first rejection that applies, or null for a clean line.
 
+    Reasons, in order: ``orphan`` (no order row), ``no_purchase_time`` (no
+    order row with a purchase time), ``bad_price`` (price text that does not
+    parse), ``missing_price`` (no price), ``nan_price`` (price NaN).
     ``raw_items`` are landing lines and ``orders`` conformed orders.  Orders
     are first reduced to one row per ``order_id`` (does any version carry a
     purchase time?), so repeated order rows never multiply lines.

@@ -35,14 +35,6 @@ ORDER_TIME_COLUMNS = (
     "order_estimated_delivery_date",
 )
 
-# Daily demand series: one row per product and day with a sale.
-DAILY_DEMAND = T.StructType([
-    T.StructField("product_id", T.StringType()),
-    T.StructField("sale_date", T.DateType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("demand", T.LongType()),
-])
-
 # Model history as this package writes it (append-only).
 MODEL_HISTORY_COLUMNS = (
     "run_id", "experiment", "run_name", "logged_at", "product_id", "train_date",
