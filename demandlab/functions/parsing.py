@@ -47,6 +47,18 @@ def parse_decimal(c: Column | str) -> Column:
             .when(s.rlike(NAN_PATTERN), F.lit(float("nan"))))
 
 
+def wallclock_text_before(c: Column | str, day) -> Column:
+    """True for raw text that may parse to a time before ``day`` (a ``datetime.date``).
+
+    Every value ``parse_wallclock`` accepts starts with its ISO date, so it
+    sorts below ``day``'s ISO text exactly when its date is earlier.  Values
+    the filter keeps may still fail to parse; none it drops could parse to an
+    earlier time.  Being a plain comparison on the stored column, Parquet
+    evaluates it against row-group statistics and skips whole row groups.
+    """
+    return _col(c) < F.lit(day.isoformat())
+
+
 def decimal_is_unparsable(c: Column | str) -> Column:
     """True for a non-blank value that ``parse_decimal`` rejects."""
     s = _col(c)

@@ -19,7 +19,7 @@ def order_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def sales_as_of(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
     """Sales visible at ``train_date`` (purchases up to its midnight)."""
-    return demand.sales_as_of(sales_lines(spark, tables), train_date)
+    return demand.sales_as_of(sales_lines(spark, tables, train_date), train_date)
 
 
 def daily_demand(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
@@ -57,7 +57,8 @@ def ordered_series(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DA
 def demand_snapshots(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
                      weeks: int = DEFAULT_WEEKS) -> DataFrame:
     """The daily series as each weekly cutoff saw it."""
-    return demand.demand_snapshots(sales_lines(spark, tables), demand.weekly_cutoffs(start, weeks))
+    cutoffs = demand.weekly_cutoffs(start, weeks)
+    return demand.demand_snapshots(sales_lines(spark, tables, max(cutoffs)), cutoffs)
 
 
 def last_sale(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,

@@ -41,12 +41,12 @@ def fits_at(lines: DataFrame, train_date) -> DataFrame:
 
 def fit_elasticity(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
     """Per product at ``train_date``: log-log least squares; the slope is the elasticity."""
-    return fits_at(sales_lines(spark, tables), train_date).select(*FIT_OUTPUT)
+    return fits_at(sales_lines(spark, tables, train_date), train_date).select(*FIT_OUTPUT)
 
 
 def fit_quality(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
     """R², adjusted R², F test, log-likelihood, AIC and BIC per product fit."""
-    q = R.fit_quality(fits_at(sales_lines(spark, tables), train_date))
+    q = R.fit_quality(fits_at(sales_lines(spark, tables, train_date), train_date))
     return q.select("product_id", "train_date", "n_obs", "fit_status", "r2", "adj_r2", "f_stat",
                     "f_pvalue", "log_likelihood", "aic", "bic")
 
@@ -54,38 +54,38 @@ def fit_quality(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE)
 def coefficient_table(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE,
                       alpha: float = 0.05) -> DataFrame:
     """Estimate, standard error, t, p and confidence interval per product and term."""
-    return R.coefficient_table(fits_at(sales_lines(spark, tables), train_date), KEYS, alpha)
+    return R.coefficient_table(fits_at(sales_lines(spark, tables, train_date), train_date), KEYS, alpha)
 
 
 def residual_tests(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
     """Durbin-Watson, skew, kurtosis, Jarque-Bera, omnibus and condition number per ``ok`` fit."""
-    return R.residual_tests(points_at(sales_lines(spark, tables), train_date), KEYS)
+    return R.residual_tests(points_at(sales_lines(spark, tables, train_date), train_date), KEYS)
 
 
 def residual_table(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
     """Per observation of each ``ok`` fit: fitted, residual, prediction interval and plot coordinates."""
-    return R.residual_table(points_at(sales_lines(spark, tables), train_date), KEYS).drop("train_date")
+    return R.residual_table(points_at(sales_lines(spark, tables, train_date), train_date), KEYS).drop("train_date")
 
 
 def fitted_curve(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
     """Each fitted line at its lowest and highest observed log price, as (price + 1, demand + 1)."""
-    return R.fitted_curve(fits_at(sales_lines(spark, tables), train_date), ["product_id"])
+    return R.fitted_curve(fits_at(sales_lines(spark, tables, train_date), train_date), ["product_id"])
 
 
 def linear_elasticity(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
     """Linear demand-on-price slope scaled at the means."""
-    return R.linear_elasticity(demand.daily_demand_at(sales_lines(spark, tables), train_date))
+    return R.linear_elasticity(demand.daily_demand_at(sales_lines(spark, tables, train_date), train_date))
 
 
 def exog_elasticity(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
     """Log-log elasticity with a weekend regressor."""
-    return R.exog_elasticity(points_at(sales_lines(spark, tables), train_date))
+    return R.exog_elasticity(points_at(sales_lines(spark, tables, train_date), train_date))
 
 
 def ridge_elasticity(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE,
                      lam: float = 1.0) -> DataFrame:
     """Ridge log-log elasticity with a weekend regressor."""
-    return R.ridge_elasticity(points_at(sales_lines(spark, tables), train_date), lam=lam)
+    return R.ridge_elasticity(points_at(sales_lines(spark, tables, train_date), train_date), lam=lam)
 
 
 def backfill_fits(lines: DataFrame, cutoffs: Sequence) -> DataFrame:
@@ -97,7 +97,8 @@ def backfill_fits(lines: DataFrame, cutoffs: Sequence) -> DataFrame:
 def backfill_elasticity(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
                         weeks: int = DEFAULT_WEEKS) -> DataFrame:
     """Elasticity, p-value and R² per product for every weekly cutoff from ``start``."""
-    return backfill_fits(sales_lines(spark, tables), demand.weekly_cutoffs(start, weeks))
+    cutoffs = demand.weekly_cutoffs(start, weeks)
+    return backfill_fits(sales_lines(spark, tables, max(cutoffs)), cutoffs)
 
 
 def weekly_diagnostics(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
@@ -108,7 +109,8 @@ def weekly_diagnostics(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DAT
     snapshot points, which are already partitioned by product, so the lines
     are read once and the points never shuffle again.
     """
-    pts = points_at_cutoffs(sales_lines(spark, tables), demand.weekly_cutoffs(start, weeks))
+    cutoffs = demand.weekly_cutoffs(start, weeks)
+    pts = points_at_cutoffs(sales_lines(spark, tables, max(cutoffs)), cutoffs)
     diag = R.diagnostic_statistics(R.fit_diagnostics(pts, KEYS), KEYS)
     q = R.fit_quality(diag)
     ok = F.col("fit_status") == "ok"
@@ -121,7 +123,8 @@ def weekly_diagnostics(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DAT
 def fit_status_summary(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
                        weeks: int = DEFAULT_WEEKS) -> DataFrame:
     """Number of products per fit status at each weekly cutoff."""
-    fits = R.fit_groups(points_at_cutoffs(sales_lines(spark, tables), demand.weekly_cutoffs(start, weeks)), KEYS)
+    cutoffs = demand.weekly_cutoffs(start, weeks)
+    fits = R.fit_groups(points_at_cutoffs(sales_lines(spark, tables, max(cutoffs)), cutoffs), KEYS)
     return fits.groupBy("train_date", "fit_status").agg(F.count(F.lit(1)).alias("products"))
 
 
@@ -135,7 +138,7 @@ def holdout_error(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DAT
     """
     d = as_date(train_date)
     end = d + dt.timedelta(days=horizon_days)
-    snap = demand.demand_snapshots(sales_lines(spark, tables), [d, end])
+    snap = demand.demand_snapshots(sales_lines(spark, tables, end), [d, end])
     train = demand.log_features(snap.where(F.col("train_date") == F.lit(d)))
     test = snap.where((F.col("train_date") == F.lit(end))
                       & (F.col("sale_date") >= F.lit(d)) & (F.col("sale_date") < F.lit(end)))
@@ -221,7 +224,7 @@ FROM e GROUP BY 1, 2"""
 def tree_demand_model(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE, pct: float = 10.0,
                       num_trees: int = 40, max_depth: int = 6) -> DataFrame:
     """Pooled random-forest demand model at ``train_date``, scored at prices raised by ``pct`` percent."""
-    feats = trees.tree_features(points_at(sales_lines(spark, tables), train_date))
+    feats = trees.tree_features(points_at(sales_lines(spark, tables, train_date), train_date))
     ensure_checkpoint_dir(spark)
     feats = feats.checkpoint(eager=True)
     model = trees.fit_tree_model(feats, num_trees=num_trees, max_depth=max_depth)

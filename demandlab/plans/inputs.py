@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandlab.functions import parsing
 from demandlab.operators import conform, demand
 from demandlab.operators.models import finished_models, runs_from_tracker
 from demandlab.sources import landing
@@ -30,22 +31,37 @@ def landing_items(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_landing_items(spark, root, ORDER_ITEMS)
 
 
-def trusted_orders(spark: SparkSession, root: str) -> DataFrame:
-    return conform.conform_orders(landing_orders(spark, root))
+def trusted_orders(spark: SparkSession, root: str, until=None) -> DataFrame:
+    """Conformed orders; with ``until`` (a cutoff date) only orders that may be purchased by then.
+
+    The restriction is a superset filter on the raw purchase text that the
+    Parquet scan applies to row-group statistics; the exact cutoff is still
+    applied to the parsed time downstream.
+    """
+    raw = landing_orders(spark, root)
+    if until is not None:
+        next_day = demand.as_date(until) + dt.timedelta(days=1)
+        raw = raw.where(parsing.wallclock_text_before("order_purchase_timestamp", next_day))
+    return conform.conform_orders(raw)
 
 
 def trusted_items(spark: SparkSession, root: str) -> DataFrame:
     return conform.conform_order_items(landing_items(spark, root))
 
 
-def sales_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed order lines with their purchase time."""
-    return demand.order_lines(trusted_items(spark, root), trusted_orders(spark, root))
+def sales_lines(spark: SparkSession, root: str, until=None) -> DataFrame:
+    """Conformed order lines with their purchase time.
+
+    With ``until``, lines whose orders were all purchased after that cutoff
+    date may come back without a purchase time; every cutoff at or before
+    ``until`` drops them anyway, so callers pass their last cutoff.
+    """
+    return demand.order_lines(trusted_items(spark, root), trusted_orders(spark, root, until))
 
 
 def daily_at(spark: SparkSession, root: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
     """Daily demand as it stood at ``train_date``."""
-    return demand.daily_demand_at(sales_lines(spark, root), train_date)
+    return demand.daily_demand_at(sales_lines(spark, root, train_date), train_date)
 
 
 def legacy_lines(spark: SparkSession, root: str) -> DataFrame:

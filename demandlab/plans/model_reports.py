@@ -117,7 +117,7 @@ def clearance_price(spark: SparkSession, tables: str, target_units: float = 5.0,
 def what_if_interval(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE,
                      scenario: str = "notebook") -> DataFrame:
     """Demand with a 95% prediction interval per ``ok`` product fit and grid price."""
-    fits = R.fit_groups(points_at(sales_lines(spark, tables), train_date), KEYS)
+    fits = R.fit_groups(points_at(sales_lines(spark, tables, train_date), train_date), KEYS)
     fits = R.with_t_critical(fits.where(F.col("fit_status") == "ok"), 0.05)
     prices = S.scenario_prices(price_grid(spark, tables), scenario)
     return S.what_if_interval(fits, prices)

@@ -43,7 +43,7 @@ def append_models(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DAT
                   history_path: str | None = None) -> DataFrame:
     """Log the fits at ``train_date`` as new runs in the history; returns the appended rows."""
     path = _history_path(spark, history_path, "append_models")
-    fits = retrain_fits(sales_lines(spark, tables), train_date)
+    fits = retrain_fits(sales_lines(spark, tables, train_date), train_date)
     return history.append_runs(spark, fits, path, experiment, logged_at, [train_date])
 
 
@@ -53,7 +53,7 @@ def retrain_elasticity(spark: SparkSession, tables: str, train_date=DEFAULT_TRAI
                        history_path: str | None = None) -> DataFrame:
     """Weekly retraining: fit every (or every listed) product at ``train_date`` and append the runs."""
     path = _history_path(spark, history_path, "retrain")
-    fits = retrain_fits(sales_lines(spark, tables), train_date, product_ids, min_days)
+    fits = retrain_fits(sales_lines(spark, tables, train_date), train_date, product_ids, min_days)
     runs = history.append_runs(spark, fits, path, experiment, logged_at, [train_date])
     return runs.select(*FIT_OUTPUT, "run_name")
 
@@ -101,7 +101,7 @@ def backfill_resume(spark: SparkSession, tables: str, start=RESUME_START, weeks:
     skip = done.select("product_id", F.col("train_day").try_cast("date").alias("train_date"),
                        "train_day").where(F.date_format("train_date", "yyyy-MM-dd") == F.col("train_day"))
     cutoffs = demand.weekly_cutoffs(start, weeks)
-    todo = points_at_cutoffs(sales_lines(spark, tables), cutoffs, skip)
+    todo = points_at_cutoffs(sales_lines(spark, tables, max(cutoffs)), cutoffs, skip)
     ensure_checkpoint_dir(spark)
     # Checkpointed so the append and the returned quality columns share one computation.
     fits = R.fit_quality(R.fit_groups(todo, KEYS)).select(*FIT_OUTPUT, "r2", "f_pvalue").checkpoint(eager=True)

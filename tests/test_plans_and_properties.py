@@ -17,6 +17,8 @@ def test_daily_demand_prunes_columns(spark, sf_mid):
     assert "ReadSchema: struct<order_id:string,product_id:string,price:string>" in p or \
         "struct<order_id:string,product_id:string,price:string>" in p
     assert "struct<order_id:string,order_purchase_timestamp:string>" in p
+    # The cutoff reaches the Parquet scan as a comparison on the raw purchase text.
+    assert "LessThan(order_purchase_timestamp,2018-01-02)" in p
 
 
 @pytest.mark.parametrize("job", [
