@@ -69,7 +69,7 @@ def last_sale(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
 
 def legacy_daily_demand(spark: SparkSession, tables: str, train_date=DEFAULT_LEGACY_TRAIN_DATE) -> DataFrame:
     """Daily demand from the legacy extract, same shape as the current one."""
-    return demand.daily_demand_at(legacy_lines(spark, tables), train_date)
+    return demand.daily_demand_at(legacy_lines(spark, tables, train_date), train_date)
 
 
 def describe_demand(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:

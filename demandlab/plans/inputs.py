@@ -64,11 +64,18 @@ def daily_at(spark: SparkSession, root: str, train_date=DEFAULT_TRAIN_DATE) -> D
     return demand.daily_demand_at(sales_lines(spark, root, train_date), train_date)
 
 
-def legacy_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Legacy order lines with their purchase time, under the current column names."""
+def legacy_lines(spark: SparkSession, root: str, until=None) -> DataFrame:
+    """Legacy order lines with their purchase time, under the current column names.
+
+    ``until`` restricts the orders as in ``sales_lines``.
+    """
+    pedido = read_table(spark, root, "pedido")
+    if until is not None:
+        next_day = demand.as_date(until) + dt.timedelta(days=1)
+        pedido = pedido.where(parsing.wallclock_text_before("dtpedido", next_day))
     return demand.order_lines(
         conform.legacy_order_items(read_table(spark, root, "item_pedido")),
-        conform.legacy_orders(read_table(spark, root, "pedido")),
+        conform.legacy_orders(pedido),
     )
 
 
