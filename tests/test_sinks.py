@@ -181,3 +181,21 @@ def test_catalog_table_replacement(spark):
     back = spark.table(name)
     assert back.columns == ["w"] and back.count() == 2
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_weekly_outputs_match_separate_jobs(spark, sf_small, tmp_path):
+    from demandlab.plans import fitting, weekly
+
+    root = str(tmp_path / "lake")
+    first = {r["table_name"]: r["row_count"] for r in weekly.weekly_outputs(spark, sf_small, lake_root=root).collect()}
+    weekly.weekly_outputs(spark, sf_small, "2018-01-08", lake_root=root)
+    again = {r["table_name"]: r["row_count"] for r in weekly.weekly_outputs(spark, sf_small, lake_root=root).collect()}
+    assert first == again
+    assert first["elasticity_fits"] == fitting.fit_elasticity(spark, sf_small).count()
+    assert first["coefficients"] == fitting.coefficient_table(spark, sf_small).count()
+    assert first["residual_tests"] == fitting.residual_tests(spark, sf_small).count()
+    fits = lake.read_path(spark, os.path.join(root, "curated", "elasticity_fits"))
+    assert {r[0] for r in fits.select("train_date").distinct().collect()} == {dt.date(2018, 1, 1), dt.date(2018, 1, 8)}
+    want = {(r["product_id"], r["fit_status"]) for r in fitting.fit_elasticity(spark, sf_small).collect()}
+    got = {(r["product_id"], r["fit_status"]) for r in fits.where(F.col("train_date") == dt.date(2018, 1, 1)).collect()}
+    assert got == want
