@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from demandlab.operators import demand, regression as R
 from demandlab.operators.demand import as_date
+from demandlab.plans import fitting, sql_common as sql
 from demandlab.plans.fitting import KEYS
 from demandlab.plans.inputs import DEFAULT_TRAIN_DATE, sales_lines
 from demandlab.session import ensure_checkpoint_dir, new_work_dir
@@ -53,3 +54,13 @@ def weekly_outputs(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DA
         n = lake.read_path(spark, target).where(F.col("train_date") == F.lit(d)).count()
         rows.append((name, d, n))
     return spark.createDataFrame(rows, "table_name string, train_date date, row_count bigint")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the counts the job returns at its default cutoff.
+WEEKLY_OUTPUTS_SQL = f"""
+WITH f AS ({fitting.FIT_ELASTICITY_SQL})
+SELECT 'daily_demand' AS table_name, DATE '2018-01-01' AS train_date, count(*) AS row_count
+FROM ({sql.daily('2018-01-01')})
+UNION ALL SELECT 'elasticity_fits', DATE '2018-01-01', count(*) FROM f
+UNION ALL SELECT 'coefficients', DATE '2018-01-01', 2 * count(*) FROM f
+UNION ALL SELECT 'residual_tests', DATE '2018-01-01', count(*) FROM f WHERE fit_status = 'ok'"""
