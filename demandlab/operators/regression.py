@@ -145,15 +145,26 @@ def _s2() -> Column:
 T_TABLE_MAX_DOF = 1100
 
 
+_T_TABLES: dict[tuple[int, float, int], tuple[object, DataFrame]] = {}
+
+
 def t_critical_table(spark, alpha: float = 0.05, max_dof: int = T_TABLE_MAX_DOF,
                      out: str = "t_crit") -> DataFrame:
     """Two-sided Student-t critical values at ``alpha`` for 1..``max_dof`` degrees of freedom.
 
     Built from a range, independent of the data, so using it never re-runs
-    the pipeline that produced the fits.
+    the pipeline that produced the fits.  The table is cached once per
+    session and ``alpha``, so later jobs of the same application reuse it.
     """
-    return (spark.range(1, max_dof + 1).select(F.col("id").alias("_dof"))
-            .withColumn(out, t_quantile(F.lit(float(alpha)), F.col("_dof"))))
+    key = (id(spark), float(alpha), int(max_dof))
+    hit = _T_TABLES.get(key)
+    if hit is None or hit[0] is not spark:
+        table = (spark.range(1, max_dof + 1).select(F.col("id").alias("_dof"))
+                 .withColumn("_t", t_quantile(F.lit(float(alpha)), F.col("_dof")))
+                 .cache())
+        hit = (spark, table)
+        _T_TABLES[key] = hit
+    return hit[1].withColumnRenamed("_t", out)
 
 
 def with_t_critical(fits: DataFrame, alpha: float = 0.05, out: str = "t_crit") -> DataFrame:
