@@ -82,11 +82,44 @@ def build_trusted(spark: SparkSession, lake_root: str,
     return out
 
 
-def weekly_etl(spark: SparkSession, landing_root: str, lake_root: str | None = None) -> DataFrame:
-    """Landing -> raw -> trusted for orders and order lines; one row per written table."""
+def trusted_table_names(database: str) -> dict[str, str]:
+    """Catalog names of the trusted tables in ``database``."""
+    return {ORDERS: f"{database}.trusted_order", ORDER_ITEMS: f"{database}.trusted_order_item"}
+
+
+def build_trusted_bucketed(spark: SparkSession, lake_root: str, database: str, buckets: int,
+                           transforms=None) -> list[tuple[str, int]]:
+    """Like ``build_trusted``, but registers the trusted tables in ``database``, bucketed by ``order_id``.
+
+    Both tables share the bucket count and key, so every later join of lines
+    to orders reads matching buckets side by side instead of shuffling the
+    two largest tables again in each job.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = trusted_table_names(database)
+    out = []
+    for name, fn in (transforms or TRUSTED_TRANSFORMS).items():
+        target = trusted_path(lake_root, name)
+        conformed = lake.read_path(spark, raw_path(lake_root, name)).transform(fn)
+        lake.replace_bucketed_table(conformed, names[name], target, buckets, "order_id")
+        out.append((landing.landing_folder(name).split("/")[-1], spark.table(names[name]).count()))
+    return out
+
+
+def weekly_etl(spark: SparkSession, landing_root: str, lake_root: str | None = None,
+               database: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Landing -> raw -> trusted for orders and order lines; one row per written table.
+
+    With ``database`` and ``buckets`` the trusted tables are also registered
+    in that catalog database, bucketed by ``order_id`` (see
+    ``build_trusted_bucketed``).
+    """
     root = _lake(spark, lake_root, "weekly_etl")
     raw = copy_to_raw(spark, landing_root, root)
-    trusted = build_trusted(spark, root)
+    if database and buckets:
+        trusted = build_trusted_bucketed(spark, root, database, buckets)
+    else:
+        trusted = build_trusted(spark, root)
     rows = [("raw", folder.split("/")[-1], n) for _, folder, n in raw]
     rows += [("trusted", table, n) for table, n in trusted]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")

@@ -60,12 +60,22 @@ def retrain_elasticity(spark: SparkSession, tables: str, train_date=DEFAULT_TRAI
 
 def weekly_refresh(spark: SparkSession, landing_root: str, train_date=DEFAULT_TRAIN_DATE,
                    experiment: str = DEFAULT_EXPERIMENT, logged_at=DEFAULT_LOG_TIME,
-                   lake_root: str | None = None, history_path: str | None = None) -> DataFrame:
-    """Landing -> raw -> trusted, then fits at ``train_date`` appended to the history; returns the new runs."""
+                   lake_root: str | None = None, history_path: str | None = None,
+                   database: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Landing -> raw -> trusted, then fits at ``train_date`` appended to the history; returns the new runs.
+
+    With ``database`` and ``buckets`` the trusted tables are bucketed by
+    ``order_id`` in that catalog database and the fits read them from there,
+    so the join of lines to orders needs no shuffle.
+    """
     root = lake_root or new_work_dir(spark, "weekly_refresh")
-    etl.weekly_etl(spark, landing_root, root)
-    items = lake.read_path(spark, etl.trusted_path(root, ORDER_ITEMS))
-    orders = lake.read_path(spark, etl.trusted_path(root, ORDERS))
+    etl.weekly_etl(spark, landing_root, root, database, buckets)
+    if database and buckets:
+        names = etl.trusted_table_names(database)
+        items, orders = spark.table(names[ORDER_ITEMS]), spark.table(names[ORDERS])
+    else:
+        items = lake.read_path(spark, etl.trusted_path(root, ORDER_ITEMS))
+        orders = lake.read_path(spark, etl.trusted_path(root, ORDERS))
     fits = retrain_fits(demand.order_lines(items, orders), train_date)
     path = history_path or f"{root}/model_history"
     return history.append_runs(spark, fits, path, experiment, logged_at, [train_date])

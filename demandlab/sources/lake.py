@@ -99,3 +99,14 @@ def replace_catalog_table(df: DataFrame, table: str, v2: bool = False, provider:
     if provider:
         w = w.format(provider)
     w.saveAsTable(table)
+
+
+def replace_bucketed_table(df: DataFrame, table: str, path: str, buckets: int, key: str) -> None:
+    """Create or replace catalog table ``table`` at ``path``, bucketed and sorted by ``key``.
+
+    Tables bucketed alike on a join key are joined bucket by bucket, without
+    shuffling either side; the shuffle is paid once, when the table is written.
+    """
+    (df.write.mode("overwrite").option("path", path)
+       .bucketBy(buckets, key).sortBy(key)
+       .saveAsTable(table))

@@ -199,3 +199,34 @@ def test_weekly_outputs_match_separate_jobs(spark, sf_small, tmp_path):
     want = {(r["product_id"], r["fit_status"]) for r in fitting.fit_elasticity(spark, sf_small).collect()}
     got = {(r["product_id"], r["fit_status"]) for r in fits.where(F.col("train_date") == dt.date(2018, 1, 1)).collect()}
     assert got == want
+
+
+def test_bucketed_trusted_tables_join_without_shuffle(spark, sf_small, tmp_path):
+    from demandlab.operators import demand
+    from demandlab.plans.inputs import ORDER_ITEMS, ORDERS
+
+    root = str(tmp_path / "lake")
+    out = {(r["layer"], r["table_name"]): r["row_count"]
+           for r in etl.weekly_etl(spark, sf_small, root, database="lake_test", buckets=4).collect()}
+    plain = {(r["layer"], r["table_name"]): r["row_count"]
+             for r in etl.weekly_etl(spark, sf_small, str(tmp_path / "plain")).collect()}
+    assert out == plain
+    names = etl.trusted_table_names("lake_test")
+    lines = demand.order_lines(spark.table(names[ORDER_ITEMS]), spark.table(names[ORDERS]))
+    joined = lines.where(F.col("purchase_ts").isNotNull())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in p and "Exchange" not in p
+        assert joined.count() == demand.order_lines(
+            lake.read_path(spark, etl.trusted_path(root, ORDER_ITEMS)),
+            lake.read_path(spark, etl.trusted_path(root, ORDERS))).where(F.col("purchase_ts").isNotNull()).count()
+        runs = training.weekly_refresh(spark, sf_small, lake_root=str(tmp_path / "wr"), database="lake_test2",
+                                       buckets=4)
+        assert runs.count() == training.retrain_fits(sales_lines(spark, sf_small), "2018-01-01").count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE IF EXISTS lake_test.trusted_order")
+        spark.sql("DROP TABLE IF EXISTS lake_test.trusted_order_item")
+        spark.sql("DROP TABLE IF EXISTS lake_test2.trusted_order")
+        spark.sql("DROP TABLE IF EXISTS lake_test2.trusted_order_item")
