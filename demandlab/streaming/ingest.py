@@ -84,23 +84,46 @@ def streaming_order_ingest(spark: SparkSession, source: str | tuple[str, str | N
     return _run(_start(writer, continuous, processing_time), continuous)
 
 
-def streaming_daily_demand(spark: SparkSession, source: str | tuple[str, str | None], orders: DataFrame, changes_path: str,
-                           checkpoint: str, continuous: bool = False, processing_time: str = "1 minute",
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+def wallclock_as_utc(ts: str) -> "F.Column":
+    """The zone-less ``ts`` as the instant of that wall clock in UTC, whatever the session zone.
+
+    Watermarks need a zoned timestamp; building the instant from the date
+    and time fields (not a cast) keeps day windows on wall-clock midnights.
+    """
+    day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = day * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.timestamp_seconds(seconds)
+
+
+def streaming_daily_demand(spark: SparkSession, source: str | tuple[str, str | None], orders: DataFrame,
+                           changes_path: str, checkpoint: str, continuous: bool = False,
+                           processing_time: str = "1 minute", max_files_per_trigger: int | None = None,
+                           allowed_lateness: str | None = None) -> StreamingQuery:
     """Keep each product's daily highest price and units current as order lines arrive.
 
     Lines are joined to the conformed ``orders`` (a static table) for their
-    purchase time and aggregated by product and day in the state store; no
-    watermark is set, because late lines with old purchase times must still
-    update their day.  Each micro-batch writes the keys it changed to its
-    own ``batch_id`` partition of ``changes_path`` (overwritten on replay,
-    hence exactly once); ``current_daily_demand`` reads the latest value per
-    key.
+    purchase time and aggregated by product and day in the state store.  By
+    default no watermark is set, because late lines with old purchase times
+    must still update their day; the state then grows with the number of
+    (product, day) pairs.  ``allowed_lateness`` (e.g. ``"30 days"``) bounds
+    the state instead: days older than the watermark are finalized and
+    evicted, and lines arriving later than that are ignored.  Each
+    micro-batch writes the keys it changed to its own ``batch_id`` partition
+    of ``changes_path`` (overwritten on replay, hence exactly once);
+    ``current_daily_demand`` reads the latest value per key.
     """
     stream = _reader(spark, LANDING_ORDER_ITEMS, source, max_files_per_trigger)
     lines = conform.conform_order_items(stream)
     sold = demand.order_lines(lines, orders).where(F.col("purchase_ts").isNotNull())
-    daily = demand.daily_demand(sold)
+    if allowed_lateness is None:
+        daily = demand.daily_demand(sold)
+    else:
+        timed = (sold.withColumn("_event", wallclock_as_utc("purchase_ts"))
+                 .withWatermark("_event", allowed_lateness))
+        daily = (timed.groupBy("product_id", F.to_date("purchase_ts").alias("sale_date"),
+                               F.window("_event", "1 day").alias("_day"))
+                 .agg(F.max("price").alias("price"), F.count(F.lit(1)).alias("demand"))
+                 .drop("_day"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -65,3 +65,33 @@ def test_order_stream_equals_conformed(spark, sf_small, tmp_path):
     ingest.streaming_order_ingest(spark, src, out, ck)
     assert rows(spark.read.parquet(out)) == rows(trusted_orders(spark, sf_small))
     assert os.path.isdir(ck)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
+def test_daily_demand_stream_with_lateness_bound(spark, sf_small, tmp_path, zone):
+    """With a generous lateness bound and no late files, the bounded-state stream equals the batch."""
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        items = landing_items(spark, sf_small)
+        orders = trusted_orders(spark, sf_small)
+        src, out, ck = str(tmp_path / "landing"), str(tmp_path / "changes"), str(tmp_path / "ck")
+        _split(spark, items, src, 2)
+        ingest.streaming_daily_demand(spark, src, orders, out, ck, allowed_lateness="36500 days")
+        from demandlab.operators.conform import conform_order_items
+
+        lines = demand.order_lines(conform_order_items(items), orders).where(F.col("purchase_ts").isNotNull())
+        assert rows(ingest.current_daily_demand(spark, out)) == rows(demand.daily_demand(lines))
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_wallclock_as_utc_is_zone_free(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.datetime(2018, 1, 1, 23, 59, 59),)], "ts timestamp_ntz")
+    got = []
+    for zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got.append(df.select(F.unix_seconds(ingest.wallclock_as_utc("ts"))).first()[0])
+    spark.conf.unset("spark.sql.session.timeZone")
+    assert got[0] == got[1] == int(dt.datetime(2018, 1, 1, 23, 59, 59, tzinfo=dt.timezone.utc).timestamp())
