@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlab.operators.demand import as_date
@@ -93,13 +93,22 @@ def latest_models(models: DataFrame) -> DataFrame:
             .select(*MODEL_COLUMNS))
 
 
+def distinct_keys(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Distinct (kind, value) pairs: each named column's values as text, stacked and deduplicated.
+
+    The stacking is a per-row ``inline``; the deduplication combines map-side.
+    """
+    pairs = F.array(*[F.struct(F.lit(kind).alias("kind"), c.cast("string").alias("value"))
+                      for kind, c in columns.items()])
+    return df.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
+
+
 def distinct_selections(models: DataFrame) -> DataFrame:
-    """The distinct products (``kind = 'product'``) and training dates (``'train_date'``)."""
-    pairs = F.array(
-        F.struct(F.lit("product").alias("kind"), F.col("product_id").alias("value")),
-        F.struct(F.lit("train_date").alias("kind"), F.date_format("train_date", "yyyy-MM-dd").alias("value")),
-    )
-    return models.select(F.inline(pairs)).distinct()
+    """The distinct products (``kind = 'product'``) and training dates (``'train_date'``, as YYYY-MM-DD)."""
+    return distinct_keys(models, {
+        "product": F.col("product_id"),
+        "train_date": F.date_format("train_date", "yyyy-MM-dd"),
+    })
 
 
 def newest_run(models: DataFrame) -> DataFrame:
