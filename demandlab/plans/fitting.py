@@ -88,17 +88,21 @@ def ridge_elasticity(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_
     return R.ridge_elasticity(points_at(sales_lines(spark, tables, train_date), train_date), lam=lam)
 
 
-def backfill_fits(lines: DataFrame, cutoffs: Sequence) -> DataFrame:
-    """Fit and quality per product at every cutoff, each from the data that cutoff could see."""
-    fits = R.fit_groups(points_at_cutoffs(lines, cutoffs), KEYS)
-    return R.fit_quality(fits).select(*FIT_OUTPUT, "r2", "f_pvalue")
+def backfill_fits(lines: DataFrame, cutoffs: Sequence, product_ids=None) -> DataFrame:
+    """Fit and quality per product at every cutoff, each from the data that cutoff could see.
+
+    ``product_ids`` restricts the products (exact ids); the filter is applied
+    to the lines, so it reaches the scan.
+    """
+    pts = points_at_cutoffs(demand.only_products(lines, product_ids), cutoffs)
+    return R.fit_quality(R.fit_groups(pts, KEYS)).select(*FIT_OUTPUT, "r2", "f_pvalue")
 
 
 def backfill_elasticity(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
-                        weeks: int = DEFAULT_WEEKS) -> DataFrame:
+                        weeks: int = DEFAULT_WEEKS, product_ids=None) -> DataFrame:
     """Elasticity, p-value and R² per product for every weekly cutoff from ``start``."""
     cutoffs = demand.weekly_cutoffs(start, weeks)
-    return backfill_fits(sales_lines(spark, tables, max(cutoffs)), cutoffs)
+    return backfill_fits(sales_lines(spark, tables, max(cutoffs)), cutoffs, product_ids)
 
 
 def weekly_diagnostics(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,

@@ -111,3 +111,18 @@ def test_cutoff_accepts_dates_datetimes_and_text(lines):
     want = rows(demand.daily_demand_at(lines, "2018-01-01"))
     assert rows(demand.daily_demand_at(lines, dt.date(2018, 1, 1))) == want
     assert rows(demand.daily_demand_at(lines, dt.datetime(2018, 1, 1, 15, 30))) == want
+
+
+def test_backfill_product_restriction(spark, sf_small):
+    from demandlab.plans.inputs import sales_lines
+
+    lines = sales_lines(spark, sf_small)
+    cutoffs = demand.weekly_cutoffs("2018-01-01", 2)
+    full = fitting.backfill_fits(lines, cutoffs)
+    some = [r["product_id"] for r in full.select("product_id").distinct().limit(3).collect()]
+    part = fitting.backfill_fits(lines, cutoffs, some)
+    assert {r["product_id"] for r in part.collect()} == set(some)
+    want = sorted(tuple(r) for r in full.where(F.col("product_id").isin(some)).select("product_id", "train_date",
+                                                                                    "n_obs", "fit_status").collect())
+    got = sorted(tuple(r) for r in part.select("product_id", "train_date", "n_obs", "fit_status").collect())
+    assert got == want
