@@ -19,29 +19,33 @@ def layer_path(lake_root: str, layer: str, name: str) -> str:
     return os.path.join(lake_root, layer, name)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
+def replace_table(df: DataFrame, path: str, options: dict[str, str] | None = None) -> None:
     """Create or fully replace the table at ``path`` with the rows and schema of ``df``.
 
-    ``df`` must not itself be read from ``path``.
+    ``df`` must not itself be read from ``path``.  ``options`` pass through to
+    the Parquet writer (compression, dictionary page size, ...).
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**(options or {})).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
+                       options: dict[str, str] | None = None) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for; keep all others."""
     (df.write.mode("overwrite")
+       .options(**(options or {}))
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
 
 
-def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                options: dict[str, str] | None = None) -> None:
     """Append ``df`` to the table at ``path``, creating it on first use.
 
     Spark's file commit protocol publishes the job's files only when every
     task has succeeded, so a failed append leaves no partial rows behind.
     """
-    w = df.write.mode("append")
+    w = df.write.mode("append").options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

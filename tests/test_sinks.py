@@ -230,3 +230,12 @@ def test_bucketed_trusted_tables_join_without_shuffle(spark, sf_small, tmp_path)
         spark.sql("DROP TABLE IF EXISTS lake_test.trusted_order_item")
         spark.sql("DROP TABLE IF EXISTS lake_test2.trusted_order")
         spark.sql("DROP TABLE IF EXISTS lake_test2.trusted_order_item")
+
+
+def test_writer_options_pass_through(spark, tmp_path):
+    import glob
+
+    path = str(tmp_path / "t")
+    lake.replace_table(spark.range(10).toDF("k"), path, {"compression": "zstd"})
+    files = glob.glob(os.path.join(path, "*.parquet"))
+    assert files and all(".zstd." in f for f in files)
