@@ -239,3 +239,25 @@ def test_writer_options_pass_through(spark, tmp_path):
     lake.replace_table(spark.range(10).toDF("k"), path, {"compression": "zstd"})
     files = glob.glob(os.path.join(path, "*.parquet"))
     assert files and all(".zstd." in f for f in files)
+
+
+def test_failed_append_leaves_history_unchanged(spark, sf_small, tmp_path):
+    from pyspark.sql.types import DoubleType
+
+    path = str(tmp_path / "history")
+    training.retrain_elasticity(spark, sf_small, history_path=path)
+    before = history.read_history(spark, path).count()
+    fits = training.retrain_fits(sales_lines(spark, sf_small), "2018-01-08").repartition(4)
+
+    # A task that fails part-way through the write, after other tasks have written their files.
+    @F.udf(DoubleType())
+    def fail_on_one(pid, v):
+        if pid is not None and pid.startswith(("0", "1", "2")):
+            raise RuntimeError("task lost")
+        return v
+
+    broken = fits.withColumn("elasticity", fail_on_one("product_id", "elasticity"))
+    with pytest.raises(Exception):
+        history.append_runs(spark, broken, path, training.DEFAULT_EXPERIMENT, dt.datetime(2018, 1, 8))
+    assert history.read_history(spark, path).count() == before
+    assert history.read_history(spark, path).where(F.col("train_date") == dt.date(2018, 1, 8)).count() == 0
