@@ -236,6 +236,16 @@ def merge_order_updates(spark: SparkSession, trusted_orders_path: str, updates:
     return lake.read_path(spark, trusted_orders_path)
 
 
+def merge_orders_extract(spark: SparkSession, new_landing_root: str, lake_root: str) -> DataFrame:
+    """Upsert the orders extract found under ``new_landing_root`` into the trusted orders of ``lake_root``.
+
+    The extract is read with its declared schema (failing on a missing
+    column) and conformed exactly like a full load before the upsert.
+    """
+    updates = conform.conform_orders(landing.read_landing_orders(spark, new_landing_root, ORDERS))
+    return merge_order_updates(spark, trusted_path(lake_root, ORDERS), updates)
+
+
 def publish_curated_demand(spark: SparkSession, landing_root: str, train_date=DEFAULT_TRAIN_DATE,
                            lake_root: str | None = None, table: str = "daily_demand") -> DataFrame:
     """Write daily demand at ``train_date`` to the curated table, replacing only that cutoff's rows.

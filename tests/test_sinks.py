@@ -261,3 +261,25 @@ def test_failed_append_leaves_history_unchanged(spark, sf_small, tmp_path):
         history.append_runs(spark, broken, path, training.DEFAULT_EXPERIMENT, dt.datetime(2018, 1, 8))
     assert history.read_history(spark, path).count() == before
     assert history.read_history(spark, path).where(F.col("train_date") == dt.date(2018, 1, 8)).count() == 0
+
+
+def test_merge_orders_extract_from_landing(spark, sf_small, tmp_path):
+    root = str(tmp_path / "lake")
+    etl.weekly_etl(spark, sf_small, root)
+    trusted = lake.read_path(spark, etl.trusted_path(root, "oltp_prod_order"))
+    n = trusted.count()
+    # A made-up newer extract: two known orders delivered, and one new order.
+    raw = spark.read.parquet(os.path.join(sf_small, "oltp_prod_order.parquet"))
+    picked = raw.select("order_id").distinct().orderBy("order_id").limit(2)
+    updated = (raw.join(picked, "order_id", "left_semi").dropDuplicates(["order_id"])
+               .withColumn("order_status", F.lit("delivered"))
+               .withColumn("order_delivered_customer_date", F.lit("2018-02-01 10:00:00")))
+    new = updated.limit(1).withColumn("order_id", F.lit("f" * 32))
+    (updated.unionByName(new).select(*raw.columns)
+     .write.parquet(str(tmp_path / "new" / "oltp" / "prod" / "order")))
+    ids = [r["order_id"] for r in picked.collect()]
+    copies = trusted.where(F.col("order_id").isin(ids)).count()
+    merged = etl.merge_orders_extract(spark, str(tmp_path / "new"), root)
+    assert merged.count() == n - copies + 3
+    got = merged.where(F.col("order_id").isin(ids + ["f" * 32]))
+    assert {r["order_status"] for r in got.collect()} == {"DELIVERED"}
