@@ -3,6 +3,8 @@
     python -m demandlab weekly-refresh --landing /data/landing --lake /data/lake --train-date 2018-01-08
     python -m demandlab backfill --tables /data/extracts --start 2018-01-01 --weeks 12 --out /data/curated/backfill
     python -m demandlab etl --landing /data/landing --lake /data/lake
+    python -m demandlab weekly-outputs --tables /data/extracts --lake /data/lake --train-date 2018-01-08
+    python -m demandlab quality --landing /data/landing --out /data/reports/landing_quality
 """
 
 from __future__ import annotations
@@ -33,6 +35,15 @@ def main(argv: list[str] | None = None) -> None:
     bf.add_argument("--weeks", type=int, required=True)
     bf.add_argument("--out", required=True)
 
+    wo = sub.add_parser("weekly-outputs", help="curated demand, fits, coefficients and diagnostics for one cutoff")
+    wo.add_argument("--tables", required=True)
+    wo.add_argument("--lake", required=True)
+    wo.add_argument("--train-date", required=True)
+
+    qr = sub.add_parser("quality", help="per-column quality report of the landing extracts, written as Parquet")
+    qr.add_argument("--landing", required=True)
+    qr.add_argument("--out", required=True)
+
     args = p.parse_args(argv)
     spark = build_session()
     if args.command == "etl":
@@ -45,6 +56,14 @@ def main(argv: list[str] | None = None) -> None:
         runs = training.weekly_refresh(spark, args.landing, args.train_date, args.experiment,
                                        dt.datetime.now().replace(microsecond=0), lake_root=args.lake)
         print(f"appended {runs.count()} runs")
+    elif args.command == "weekly-outputs":
+        from demandlab.plans import weekly
+
+        weekly.weekly_outputs(spark, args.tables, args.train_date, lake_root=args.lake).show(truncate=False)
+    elif args.command == "quality":
+        from demandlab.plans import etl as jobs
+
+        jobs.landing_quality_report(spark, args.landing).write.mode("overwrite").parquet(args.out)
     else:
         from demandlab.plans import fitting
 
