@@ -236,6 +236,44 @@ def merge_order_updates(spark: SparkSession, trusted_orders_path: str, updates:
     return lake.read_path(spark, trusted_orders_path)
 
 
+ORDER_MONTH = "purchase_month"
+
+
+def with_purchase_month(orders: DataFrame) -> DataFrame:
+    """Adds ``purchase_month``, the first day of the purchase month (null without a purchase time)."""
+    return orders.withColumn(ORDER_MONTH, F.trunc(F.to_date("order_purchase_timestamp"), "month"))
+
+
+def write_orders_by_month(orders: DataFrame, path: str) -> None:
+    """Replace the trusted orders at ``path`` as a table partitioned by purchase month."""
+    with_purchase_month(orders).write.mode("overwrite").partitionBy(ORDER_MONTH).parquet(path)
+
+
+def upsert_orders_by_month(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
+    """Upsert ``updates`` into month-partitioned trusted orders, rewriting only the months they touch.
+
+    A month is touched when it holds an old version of an updated order or
+    receives a new one.  Only those months are read back (partition pruning
+    on the semi join), merged, checkpointed into the shared folder and
+    written with dynamic partition overwrite; every other month's files stay
+    as they are.
+    """
+    ensure_checkpoint_dir(spark)
+    current = lake.read_path(spark, path)
+    order_cols = [c for c in current.columns if c != ORDER_MONTH]
+    fresh = with_purchase_month(latest_order_versions(updates.select(*order_cols)))
+    fresh_ids = fresh.select("order_id")
+    touched = (current.join(fresh_ids, "order_id", "left_semi").select(ORDER_MONTH)
+               .unionByName(fresh.select(ORDER_MONTH)).distinct()
+               .withColumnRenamed(ORDER_MONTH, "_month"))
+    in_touched = current.join(touched, current[ORDER_MONTH].eqNullSafe(touched["_month"]), "left_semi")
+    rewrite = (in_touched.join(fresh_ids, "order_id", "left_anti")
+               .unionByName(fresh.select(*current.columns))
+               .checkpoint(eager=True))
+    lake.replace_partitions(rewrite, path, [ORDER_MONTH])
+    return lake.read_path(spark, path)
+
+
 def merge_orders_extract(spark: SparkSession, new_landing_root: str, lake_root: str) -> DataFrame:
     """Upsert the orders extract found under ``new_landing_root`` into the trusted orders of ``lake_root``.
 

@@ -283,3 +283,37 @@ def test_merge_orders_extract_from_landing(spark, sf_small, tmp_path):
     assert merged.count() == n - copies + 3
     got = merged.where(F.col("order_id").isin(ids + ["f" * 32]))
     assert {r["order_status"] for r in got.collect()} == {"DELIVERED"}
+
+
+def test_month_partitioned_upsert_rewrites_only_touched_months(spark, sf_small, tmp_path):
+    import glob
+
+    from demandlab.plans.inputs import trusted_orders
+
+    path = str(tmp_path / "orders")
+    orders = trusted_orders(spark, sf_small)
+    etl.write_orders_by_month(orders, path)
+    before = {d: sorted(os.listdir(d)) for d in glob.glob(os.path.join(path, "purchase_month=*"))}
+    # Made-up updates: two existing orders move to DELIVERED, one of them into a new month, plus a new order.
+    base = orders.where(F.col("order_purchase_timestamp").isNotNull()).dropDuplicates(["order_id"]) \
+        .orderBy("order_id").limit(2).collect()
+    t = dt.datetime
+    cols = orders.columns
+    rows = [r.asDict() for r in base]
+    rows[0]["order_status"] = "DELIVERED"
+    rows[1]["order_status"] = "DELIVERED"
+    rows[1]["order_purchase_timestamp"] = t(2018, 9, 15, 12, 0, 0)
+    new = dict(rows[0], order_id="f" * 32, order_purchase_timestamp=t(2018, 9, 16, 8, 0, 0))
+    updates = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows + [new]], orders.schema)
+
+    want = etl.upsert_orders(orders, updates)
+    got = etl.upsert_orders_by_month(spark, path, updates).drop("purchase_month")
+    norm = lambda df: sorted(tuple(r) for r in df.select(*cols).collect())
+    assert norm(got) == norm(want)
+
+    touched = {os.path.join(path, "purchase_month=" + str(r["order_purchase_timestamp"].date().replace(day=1)))
+               for r in base} | {os.path.join(path, "purchase_month=2018-09-01")}
+    after = {d: sorted(os.listdir(d)) for d in glob.glob(os.path.join(path, "purchase_month=*"))}
+    for d, files in before.items():
+        if d not in touched:
+            assert after[d] == files, d
