@@ -147,5 +147,26 @@ def marketplace_fee_revenue(lines: DataFrame, fee_rate: float = 0.10) -> DataFra
 
 __all__ = [
     "describe_demand", "log_histogram", "top_products", "top_share_products",
-    "demand_lag_features", "marketplace_fee_revenue", "product_units",
+    "demand_lag_features", "marketplace_fee_revenue", "product_units", "promotion_days",
 ]
+
+
+def promotion_days(daily: DataFrame, lookback_days: int = 28, min_discount: float = 0.10) -> DataFrame:
+    """Flags promotion days: the day's price at least ``min_discount`` below the product's reference price.
+
+    The reference price is the median daily price over the previous
+    ``lookback_days`` calendar days (the day itself excluded), from a sliding
+    range window per product; a product has at most one row per day, so each
+    window is small.  Days without an earlier priced day in the window, or
+    with a null or NaN price, get a null reference and are not flagged.
+    """
+    priced = F.col("price").isNotNull() & ~F.isnan("price")
+    day_number = F.datediff("sale_date", F.lit("1970-01-01").cast("date"))
+    w = (Window.partitionBy("product_id").orderBy(day_number)
+         .rangeBetween(-lookback_days, -1))
+    ref = F.percentile(F.when(priced, F.col("price")), F.lit(0.5)).over(w)
+    out = daily.select("product_id", "sale_date", "price", "demand", ref.alias("reference_price"))
+    discount = F.when(priced & (F.col("reference_price") > 0),
+                      1.0 - F.col("price") / F.col("reference_price"))
+    return out.withColumn("discount", discount).withColumn(
+        "is_promotion", F.coalesce(F.col("discount") >= F.lit(float(min_discount)), F.lit(False)))

@@ -108,6 +108,12 @@ def marketplace_fee_revenue(spark: SparkSession, tables: str, fee_rate: float =
 
 
 
+def promotion_days(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE, lookback_days: int = 28,
+                   min_discount: float = 0.10) -> DataFrame:
+    """Daily demand up to ``train_date`` with each day's reference price, discount and promotion flag."""
+    return profile.promotion_days(daily_at(spark, tables, train_date), lookback_days, min_discount)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries above, at their defaults.
 ORDER_LINES_SQL = sql.LINES
 SALES_AS_OF_SQL = sql.sales("2018-01-01")
@@ -191,3 +197,17 @@ SELECT seller_id, CAST(date_trunc('month', purchase_ts) AS DATE) AS month, count
        coalesce(sum(CASE WHEN price IS NOT NULL AND NOT isnan(price) THEN price END), 0.0) AS gmv,
        0.1 * coalesce(sum(CASE WHEN price IS NOT NULL AND NOT isnan(price) THEN price END), 0.0) AS fee
 FROM ({sql.LINES}) WHERE purchase_ts IS NOT NULL GROUP BY 1, 2"""
+PROMOTION_DAYS_SQL = f"""
+WITH d AS ({sql.daily('2018-01-01')}),
+r AS (
+  SELECT product_id, sale_date, price, demand,
+         quantile_cont(CASE WHEN price IS NOT NULL AND NOT isnan(price) THEN price END, 0.5) OVER (
+           PARTITION BY product_id ORDER BY sale_date
+           RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING) AS reference_price
+  FROM d
+)
+SELECT *, CASE WHEN price IS NOT NULL AND NOT isnan(price) AND reference_price > 0
+               THEN 1 - price / reference_price END AS discount,
+       coalesce(CASE WHEN price IS NOT NULL AND NOT isnan(price) AND reference_price > 0
+                     THEN 1 - price / reference_price END >= 0.1, false) AS is_promotion
+FROM r"""

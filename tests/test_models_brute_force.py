@@ -88,3 +88,21 @@ def test_tree_model_beats_mean_on_held_out_days(spark, sf_mid):
     assert err["m"] < err["b"]
     el = trees.tree_elasticity(model, train).collect()
     assert len(el) == train.select("product_id").distinct().count()
+
+
+def test_promotion_days_brute_force(spark):
+    from demandlab.operators.profile import promotion_days
+
+    # Made-up daily series with gaps, a NaN and a null price.
+    prices = [100.0, 100.0, 80.0, None, 100.0, float("nan"), 85.0, 100.0, 70.0]
+    gaps = [0, 1, 2, 3, 10, 11, 12, 45, 46]
+    rows = [("P", day(g), p, 1) for g, p in zip(gaps, prices)]
+    daily = spark.createDataFrame(rows, "product_id string, sale_date date, price double, demand bigint")
+    got = {r["sale_date"]: r for r in promotion_days(daily).collect()}
+    for i, (g, p) in enumerate(zip(gaps, prices)):
+        window = [q for h, q in zip(gaps, prices) if g - 28 <= h <= g - 1 and q is not None and q == q]
+        ref = float(np.median(window)) if window else None
+        r = got[day(g)]
+        assert (r["reference_price"] is None and ref is None) or r["reference_price"] == pytest.approx(ref)
+        ok = p is not None and p == p and ref is not None and ref > 0
+        assert r["is_promotion"] == (ok and 1 - p / ref >= 0.1)
