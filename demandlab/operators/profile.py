@@ -170,3 +170,23 @@ def promotion_days(daily: DataFrame, lookback_days: int = 28, min_discount: floa
                       1.0 - F.col("price") / F.col("reference_price"))
     return out.withColumn("discount", discount).withColumn(
         "is_promotion", F.coalesce(F.col("discount") >= F.lit(float(min_discount)), F.lit(False)))
+
+
+def promotion_uplift(flagged: DataFrame) -> DataFrame:
+    """Per product: promotion and regular priced days, their mean daily units and the uplift ratio.
+
+    Reads ``promotion_days`` output; days without a reference price count as
+    neither.  ``uplift`` is promotion mean over regular mean, null unless
+    both kinds of day exist.
+    """
+    ref = F.col("reference_price").isNotNull() & F.col("discount").isNotNull()
+    promo = ref & F.col("is_promotion")
+    regular = ref & ~F.col("is_promotion")
+    demand = F.col("demand").cast("double")
+    out = flagged.groupBy("product_id").agg(
+        F.count(F.when(promo, 1)).alias("promotion_days"),
+        F.count(F.when(regular, 1)).alias("regular_days"),
+        F.avg(F.when(promo, demand)).alias("promotion_mean_demand"),
+        F.avg(F.when(regular, demand)).alias("regular_mean_demand"),
+    )
+    return out.withColumn("uplift", F.try_divide(F.col("promotion_mean_demand"), F.col("regular_mean_demand")))

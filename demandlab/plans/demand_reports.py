@@ -114,6 +114,11 @@ def promotion_days(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DA
     return profile.promotion_days(daily_at(spark, tables, train_date), lookback_days, min_discount)
 
 
+def promotion_uplift(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
+    """Per product: mean daily units on promotion days against regular priced days, up to ``train_date``."""
+    return profile.promotion_uplift(promotion_days(spark, tables, train_date))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries above, at their defaults.
 ORDER_LINES_SQL = sql.LINES
 SALES_AS_OF_SQL = sql.sales("2018-01-01")
@@ -211,3 +216,13 @@ SELECT *, CASE WHEN price IS NOT NULL AND NOT isnan(price) AND reference_price >
        coalesce(CASE WHEN price IS NOT NULL AND NOT isnan(price) AND reference_price > 0
                      THEN 1 - price / reference_price END >= 0.1, false) AS is_promotion
 FROM r"""
+PROMOTION_UPLIFT_SQL = f"""
+WITH p AS ({PROMOTION_DAYS_SQL}),
+k AS (SELECT *, reference_price IS NOT NULL AND discount IS NOT NULL AND is_promotion AS promo,
+             reference_price IS NOT NULL AND discount IS NOT NULL AND NOT is_promotion AS regular FROM p)
+SELECT product_id, count(CASE WHEN promo THEN 1 END) AS promotion_days,
+       count(CASE WHEN regular THEN 1 END) AS regular_days,
+       avg(CASE WHEN promo THEN demand END) AS promotion_mean_demand,
+       avg(CASE WHEN regular THEN demand END) AS regular_mean_demand,
+       avg(CASE WHEN promo THEN demand END) / avg(CASE WHEN regular THEN demand END) AS uplift
+FROM k GROUP BY product_id"""

@@ -5,6 +5,9 @@ import pytest
 from demandlab.plans import demand_reports, etl, fitting, live, model_reports, training, weekly
 
 SCHEMAS = {
+    "promotion_uplift": (demand_reports.promotion_uplift, "product_id string, promotion_days bigint, "
+                                                          "regular_days bigint, promotion_mean_demand double, "
+                                                          "regular_mean_demand double, uplift double"),
     "promotion_days": (demand_reports.promotion_days, "product_id string, sale_date date, price double, demand bigint, "
                                                       "reference_price double, discount double, is_promotion boolean"),
     "order_lines": (demand_reports.order_lines, "order_id string, order_item_id bigint, product_id string, seller_id string, price double, purchase_ts timestamp_ntz"),

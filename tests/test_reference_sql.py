@@ -77,6 +77,7 @@ CASES = {
     "publish_curated_demand": (etl.publish_curated_demand, etl.PUBLISH_CURATED_DEMAND_SQL),
     "weekly_outputs": (weekly.weekly_outputs, weekly.WEEKLY_OUTPUTS_SQL),
     "promotion_days": (demand_reports.promotion_days, demand_reports.PROMOTION_DAYS_SQL),
+    "promotion_uplift": (demand_reports.promotion_uplift, demand_reports.PROMOTION_UPLIFT_SQL),
     "stream_landing_items": (live.stream_landing_items, live.STREAM_LANDING_ITEMS_SQL),
     "streaming_order_ingest": (live.streaming_order_ingest, live.STREAMING_ORDER_INGEST_SQL),
     "streaming_daily_demand": (live.streaming_daily_demand, live.STREAMING_DAILY_DEMAND_SQL),
