@@ -95,3 +95,27 @@ def test_wallclock_as_utc_is_zone_free(spark):
         got.append(df.select(F.unix_seconds(ingest.wallclock_as_utc("ts"))).first()[0])
     spark.conf.unset("spark.sql.session.timeZone")
     assert got[0] == got[1] == int(dt.datetime(2018, 1, 1, 23, 59, 59, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_lateness_bound_ignores_lines_later_than_the_watermark(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import Row
+
+    # Made-up orders and lines: a June batch, then a batch of January purchases arriving late.
+    orders = spark.createDataFrame(
+        [Row(order_id="jun", order_purchase_timestamp=dt.datetime(2018, 6, 10, 9)),
+         Row(order_id="jan", order_purchase_timestamp=dt.datetime(2018, 1, 10, 9)),
+         Row(order_id="may", order_purchase_timestamp=dt.datetime(2018, 6, 5, 9))],
+        "order_id string, order_purchase_timestamp timestamp_ntz")
+    line = "order_id string, order_item_id bigint, product_id string, seller_id string, price string, " \
+           "freight_value string, shipping_limit_date string"
+    src, out, ck = str(tmp_path / "landing"), str(tmp_path / "changes"), str(tmp_path / "ck")
+    spark.createDataFrame([("jun", 1, "P", "s", "10.0", None, None)], line).write.mode("append").parquet(src)
+    ingest.streaming_daily_demand(spark, src, orders, out, ck, allowed_lateness="7 days")
+    spark.createDataFrame([("jan", 1, "P", "s", "9.0", None, None), ("may", 1, "P", "s", "8.0", None, None)],
+                          line).write.mode("append").parquet(src)
+    ingest.streaming_daily_demand(spark, src, orders, out, ck, allowed_lateness="7 days")
+    days = {r["sale_date"] for r in ingest.current_daily_demand(spark, out).collect()}
+    assert dt.date(2018, 6, 10) in days and dt.date(2018, 6, 5) in days
+    assert dt.date(2018, 1, 10) not in days
