@@ -5,6 +5,7 @@
     python -m demandlab etl --landing /data/landing --lake /data/lake
     python -m demandlab weekly-outputs --tables /data/extracts --lake /data/lake --train-date 2018-01-08
     python -m demandlab quality --landing /data/landing --out /data/reports/landing_quality
+    python -m demandlab stream --job daily-demand --landing /data/landing --lake /data/lake --continuous
 """
 
 from __future__ import annotations
@@ -44,6 +45,13 @@ def main(argv: list[str] | None = None) -> None:
     qr.add_argument("--landing", required=True)
     qr.add_argument("--out", required=True)
 
+    st = sub.add_parser("stream", help="run a streaming job until the arrived files are processed, or continuously")
+    st.add_argument("--job", required=True, choices=["landing-items", "orders", "daily-demand"])
+    st.add_argument("--landing", required=True)
+    st.add_argument("--lake", required=True)
+    st.add_argument("--continuous", action="store_true")
+    st.add_argument("--allowed-lateness", default=None, help="e.g. '30 days': bounds daily-demand state")
+
     args = p.parse_args(argv)
     spark = build_session()
     if args.command == "etl":
@@ -56,6 +64,8 @@ def main(argv: list[str] | None = None) -> None:
         runs = training.weekly_refresh(spark, args.landing, args.train_date, args.experiment,
                                        dt.datetime.now().replace(microsecond=0), lake_root=args.lake)
         print(f"appended {runs.count()} runs")
+    elif args.command == "stream":
+        _stream(spark, args)
     elif args.command == "weekly-outputs":
         from demandlab.plans import weekly
 
@@ -71,5 +81,31 @@ def main(argv: list[str] | None = None) -> None:
             .parquet(args.out)
 
 
+def _stream(spark, args) -> None:
+    import os
+
+    from demandlab.plans.inputs import ORDER_ITEMS, ORDERS, trusted_orders
+    from demandlab.sources import lake, landing
+    from demandlab.streaming import ingest
+
+    checkpoint = os.path.join(args.lake, "_checkpoints", args.job)
+    if args.job == "landing-items":
+        q = ingest.stream_landing_items(spark, landing.stream_location(args.landing, ORDER_ITEMS, spark),
+                                        lake.layer_path(args.lake, "raw", landing.landing_folder(ORDER_ITEMS)),
+                                        checkpoint, continuous=args.continuous)
+    elif args.job == "orders":
+        q = ingest.streaming_order_ingest(spark, landing.stream_location(args.landing, ORDERS, spark),
+                                          lake.layer_path(args.lake, "trusted", landing.landing_folder(ORDERS)),
+                                          checkpoint, continuous=args.continuous)
+    else:
+        q = ingest.streaming_daily_demand(spark, landing.stream_location(args.landing, ORDER_ITEMS, spark),
+                                          trusted_orders(spark, args.landing),
+                                          lake.layer_path(args.lake, "curated", "daily_demand_changes"),
+                                          checkpoint, continuous=args.continuous,
+                                          allowed_lateness=args.allowed_lateness)
+    if args.continuous:
+        q.awaitTermination()
+
+
 if __name__ == "__main__":
     main()
