@@ -30,36 +30,43 @@ def _unparsable(name: str, dtype: str) -> Column:
 def column_report(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, nulls, blanks and unparsable values; plus a ``*`` row with repeated rows.
 
-    Column counts come from one aggregation pass; repeated rows from a second
-    aggregation on all columns, which combines exact copies map-side.
+    One scan: rows are first grouped on all columns (exact copies combine
+    map-side), and every count is then a sum over the distinct rows weighted
+    by their number of copies.
     """
     dtypes = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    n = F.col("_copies")
+    aggs = [F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("_rows"),
+            F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("_repeats")]
     for name in df.columns:
         blank = is_present(name) if dtypes[name] == "string" else F.lit(True)
         aggs += [
-            F.count(F.when(F.col(name).isNull(), 1)).alias(f"{name}__nulls"),
-            F.count(F.when(F.col(name).isNotNull() & ~blank, 1)).alias(f"{name}__blanks"),
-            F.count(F.when(_unparsable(name, dtypes[name]), 1)).alias(f"{name}__unparsable"),
+            F.coalesce(F.sum(F.when(F.col(name).isNull(), n)), F.lit(0)).cast("bigint").alias(f"{name}__nulls"),
+            F.coalesce(F.sum(F.when(F.col(name).isNotNull() & ~blank, n)), F.lit(0)).cast("bigint")
+            .alias(f"{name}__blanks"),
+            F.coalesce(F.sum(F.when(_unparsable(name, dtypes[name]), n)), F.lit(0)).cast("bigint")
+            .alias(f"{name}__unparsable"),
         ]
-    counts = df.agg(*aggs)
-    per_col = F.array(*[F.struct(
-        F.lit(name).alias("column_name"),
-        F.col(f"{name}__nulls").alias("nulls"),
-        F.col(f"{name}__blanks").alias("blanks"),
-        F.col(f"{name}__unparsable").alias("unparsable"),
-        F.lit(0).cast("bigint").alias("duplicate_rows"),
-    ) for name in df.columns])
-    columns = counts.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("rows"), F.inline(per_col))
-
-    repeats = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-                    F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows")))
-    star = repeats.select(
-        F.lit(table_name).alias("table_name"), F.lit("*").alias("column_name"), "rows",
-        F.lit(0).cast("bigint").alias("nulls"), F.lit(0).cast("bigint").alias("blanks"),
-        F.lit(0).cast("bigint").alias("unparsable"), "duplicate_rows")
-    return columns.select(*REPORT_COLUMNS).unionByName(star.select(*REPORT_COLUMNS))
+    counts = copies.agg(*aggs)
+    rows = F.array(
+        *[F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"{name}__nulls").alias("nulls"),
+            F.col(f"{name}__blanks").alias("blanks"),
+            F.col(f"{name}__unparsable").alias("unparsable"),
+            F.lit(0).cast("bigint").alias("duplicate_rows"),
+        ) for name in df.columns],
+        F.struct(
+            F.lit("*").alias("column_name"),
+            F.lit(0).cast("bigint").alias("nulls"),
+            F.lit(0).cast("bigint").alias("blanks"),
+            F.lit(0).cast("bigint").alias("unparsable"),
+            F.col("_repeats").alias("duplicate_rows"),
+        ),
+    )
+    report = counts.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("rows"), F.inline(rows))
+    return report.select(*REPORT_COLUMNS)
 
 
 def landing_quality_report(orders: DataFrame, items: DataFrame,
