@@ -63,3 +63,10 @@ def test_results_ignore_zone_and_partitioning(spark, sf_mid, zone, parts):
         assert a[:3] == b[:3] and a[5] == b[5]
         for u, w in zip(a[3:5], b[3:5]):
             assert (u is None and w is None) or u == pytest.approx(w, rel=1e-9, abs=1e-12)
+
+
+def test_quality_report_scans_each_table_once(spark, sf_mid):
+    from demandlab.plans import etl
+
+    p = plan(etl.landing_quality_report(spark, sf_mid))
+    assert p.count("FileScan parquet") == 2
