@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,9 +182,14 @@ def eligible_products(daily: DataFrame, min_days: int = 50, keys: Sequence[str]
 
 
 def keep_eligible(daily: DataFrame, min_days: int = 50, keys: Sequence[str] = ("product_id",)) -> DataFrame:
-    """The series of products passing ``eligible_products``; all rows of other products dropped."""
-    ok = eligible_products(daily, min_days, keys).select(*keys)
-    return daily.join(ok, list(keys), "left_semi")
+    """The series of products passing ``eligible_products``; all rows of other products dropped.
+
+    A window count per product (at most one row per day) keeps this to one
+    pass over the series instead of joining it to its own aggregate.
+    """
+    w = Window.partitionBy(*keys)
+    return (daily.withColumn("_n_days", F.count(F.lit(1)).over(w))
+            .where(F.col("_n_days") >= min_days).drop("_n_days"))
 
 
 def ordered_series(daily: DataFrame) -> DataFrame:

@@ -137,12 +137,14 @@ def holdout_error(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DAT
     """Error of each product's fit at ``train_date`` on the following days' priced demand.
 
     The test days run from ``train_date`` to ``train_date + horizon - 1`` as
-    the cutoff ``train_date + horizon`` sees them.  Both cutoffs come from
-    one snapshot pass over the lines.
+    the cutoff ``train_date + horizon`` sees them.
     """
     d = as_date(train_date)
     end = d + dt.timedelta(days=horizon_days)
-    snap = demand.demand_snapshots(sales_lines(spark, tables, end), [d, end])
+    ensure_checkpoint_dir(spark)
+    # Both cutoffs come from one pass over the lines; the checkpoint lets the fit and the test
+    # rows read that pass instead of each scanning the lines again.
+    snap = demand.demand_snapshots(sales_lines(spark, tables, end), [d, end]).checkpoint(eager=True)
     train = demand.log_features(snap.where(F.col("train_date") == F.lit(d)))
     test = snap.where((F.col("train_date") == F.lit(end))
                       & (F.col("sale_date") >= F.lit(d)) & (F.col("sale_date") < F.lit(end)))

@@ -70,3 +70,14 @@ def test_quality_report_scans_each_table_once(spark, sf_mid):
 
     p = plan(etl.landing_quality_report(spark, sf_mid))
     assert p.count("FileScan parquet") == 2
+
+
+@pytest.mark.parametrize("job", [
+    demand_reports.daily_demand, demand_reports.keep_eligible, demand_reports.demand_snapshots,
+    demand_reports.top_share_products, fitting.fit_elasticity, fitting.coefficient_table,
+    fitting.residual_table, fitting.weekly_diagnostics, fitting.holdout_error, fitting.backfill_elasticity,
+    model_reports.what_if_interval,
+])
+def test_order_lines_scanned_once(spark, sf_mid, job):
+    assert plan(job(spark, sf_mid)).count("FileScan parquet [order_id#") <= 2
+    assert plan(job(spark, sf_mid)).count("oltp_prod_order_item") <= 1
