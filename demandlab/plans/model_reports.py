@@ -30,10 +30,14 @@ def filter_models(spark: SparkSession, tables: str, train_dates=DEFAULT_SELECTED
 
 
 def model_by_run(spark: SparkSession, tables: str, run_id: str | None = None) -> DataFrame:
-    """One stored model by run id; by default the run of the newest logged model."""
+    """One stored model by run id; by default the newest logged model (ties by smallest run id).
+
+    Run ids are unique, so the default is a single top-1 over the models.
+    """
     m = models(spark, tables)
     if run_id is None:
-        return M.model_by_run(m.join(M.newest_run(m).select("run_id"), "run_id", "left_semi"), None)
+        newest = m.orderBy(F.col("logged_at").desc(), F.col("run_id").asc()).limit(1)
+        return M.model_by_run(newest, None)
     return M.model_by_run(m, run_id)
 
 
