@@ -56,6 +56,32 @@ def weekly_outputs(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DA
     return spark.createDataFrame(rows, "table_name string, train_date date, row_count bigint")
 
 
+
+def backfill_outputs(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE, weeks: int = 3,
+                     lake_root: str | None = None) -> DataFrame:
+    """Publish the curated tables for every weekly cutoff from ``start``; one row per table and cutoff.
+
+    All cutoffs come from one snapshot pass over the lines, checkpointed once;
+    each cutoff's partitions are replaced and other weeks are kept.
+    """
+    root = lake_root or new_work_dir(spark, "backfill_outputs")
+    cutoffs = demand.weekly_cutoffs(start, weeks)
+    ensure_checkpoint_dir(spark)
+    daily = (demand.demand_snapshots(sales_lines(spark, tables, max(cutoffs)), cutoffs)
+             .select("product_id", "sale_date", "price", "demand", "train_date")
+             .checkpoint(eager=True))
+    for name, df in curated_outputs(daily).items():
+        lake.replace_partitions(df, lake.layer_path(root, "curated", name), ["train_date"])
+    counts = [lake.read_path(spark, lake.layer_path(root, "curated", name))
+              .where(F.col("train_date").isin(cutoffs))
+              .groupBy("train_date").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "train_date", "row_count")
+              for name in CURATED_TABLES]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
 # Reference SQL (DuckDB, tables as views under their names) for the counts the job returns at its default cutoff.
 WEEKLY_OUTPUTS_SQL = f"""
 WITH f AS ({fitting.FIT_ELASTICITY_SQL})
@@ -64,3 +90,13 @@ FROM ({sql.daily('2018-01-01')})
 UNION ALL SELECT 'elasticity_fits', DATE '2018-01-01', count(*) FROM f
 UNION ALL SELECT 'coefficients', DATE '2018-01-01', 2 * count(*) FROM f
 UNION ALL SELECT 'residual_tests', DATE '2018-01-01', count(*) FROM f WHERE fit_status = 'ok'"""
+_BACKFILL_POINTS = f"""
+SELECT *, {sql.log1p('price')} AS x, ln(1 + demand) AS y
+FROM ({sql.snapshots(['2018-01-01', '2018-01-08', '2018-01-15'])})"""
+BACKFILL_OUTPUTS_SQL = f"""
+WITH f AS ({sql.fits(_BACKFILL_POINTS, 'product_id, train_date')}),
+d AS ({sql.snapshots(['2018-01-01', '2018-01-08', '2018-01-15'])})
+SELECT 'daily_demand' AS table_name, train_date, count(*) AS row_count FROM d GROUP BY train_date
+UNION ALL SELECT 'elasticity_fits', train_date, count(*) FROM f GROUP BY train_date
+UNION ALL SELECT 'coefficients', train_date, 2 * count(*) FROM f GROUP BY train_date
+UNION ALL SELECT 'residual_tests', train_date, count(*) FROM f WHERE fit_status = 'ok' GROUP BY train_date"""

@@ -5,6 +5,7 @@ import pytest
 from demandlab.plans import demand_reports, etl, fitting, live, model_reports, training, weekly
 
 SCHEMAS = {
+    "backfill_outputs": (weekly.backfill_outputs, "table_name string, train_date date, row_count bigint"),
     "promotion_uplift": (demand_reports.promotion_uplift, "product_id string, promotion_days bigint, "
                                                           "regular_days bigint, promotion_mean_demand double, "
                                                           "regular_mean_demand double, uplift double"),

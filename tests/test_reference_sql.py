@@ -76,6 +76,7 @@ CASES = {
     "quarantine_bad_items": (etl.quarantine_bad_items, etl.QUARANTINE_BAD_ITEMS_SQL),
     "publish_curated_demand": (etl.publish_curated_demand, etl.PUBLISH_CURATED_DEMAND_SQL),
     "weekly_outputs": (weekly.weekly_outputs, weekly.WEEKLY_OUTPUTS_SQL),
+    "backfill_outputs": (weekly.backfill_outputs, weekly.BACKFILL_OUTPUTS_SQL),
     "promotion_days": (demand_reports.promotion_days, demand_reports.PROMOTION_DAYS_SQL),
     "promotion_uplift": (demand_reports.promotion_uplift, demand_reports.PROMOTION_UPLIFT_SQL),
     "stream_landing_items": (live.stream_landing_items, live.STREAM_LANDING_ITEMS_SQL),

@@ -317,3 +317,16 @@ def test_month_partitioned_upsert_rewrites_only_touched_months(spark, sf_small,
     for d, files in before.items():
         if d not in touched:
             assert after[d] == files, d
+
+
+def test_backfill_outputs_equal_weekly_outputs(spark, sf_small, tmp_path):
+    from demandlab.plans import weekly
+
+    back = {(r["table_name"], r["train_date"]): r["row_count"]
+            for r in weekly.backfill_outputs(spark, sf_small, "2018-01-01", 2, lake_root=str(tmp_path / "a")).collect()}
+    one = {}
+    for d in ("2018-01-01", "2018-01-08"):
+        for r in weekly.weekly_outputs(spark, sf_small, d, lake_root=str(tmp_path / "b")).collect():
+            if r["row_count"]:
+                one[(r["table_name"], r["train_date"])] = r["row_count"]
+    assert back == one
