@@ -23,12 +23,16 @@ def main(argv: list[str] | None = None) -> None:
     etl = sub.add_parser("etl", help="landing -> raw -> trusted")
     etl.add_argument("--landing", required=True)
     etl.add_argument("--lake", required=True)
+    etl.add_argument("--database", default=None, help="catalog database for bucketed trusted tables")
+    etl.add_argument("--buckets", type=int, default=None, help="buckets by order_id (with --database)")
 
     wr = sub.add_parser("weekly-refresh", help="ETL, then fits appended to the model history")
     wr.add_argument("--landing", required=True)
     wr.add_argument("--lake", required=True)
     wr.add_argument("--train-date", required=True)
     wr.add_argument("--experiment", default="price_elasticity")
+    wr.add_argument("--database", default=None, help="catalog database for bucketed trusted tables")
+    wr.add_argument("--buckets", type=int, default=None, help="buckets by order_id (with --database)")
 
     bf = sub.add_parser("backfill", help="fits and quality for weekly cutoffs, written as Parquet")
     bf.add_argument("--tables", required=True)
@@ -57,12 +61,13 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "etl":
         from demandlab.plans import etl as jobs
 
-        jobs.weekly_etl(spark, args.landing, args.lake).show(truncate=False)
+        jobs.weekly_etl(spark, args.landing, args.lake, args.database, args.buckets).show(truncate=False)
     elif args.command == "weekly-refresh":
         from demandlab.plans import training
 
         runs = training.weekly_refresh(spark, args.landing, args.train_date, args.experiment,
-                                       dt.datetime.now().replace(microsecond=0), lake_root=args.lake)
+                                       dt.datetime.now().replace(microsecond=0), lake_root=args.lake,
+                                       database=args.database, buckets=args.buckets)
         print(f"appended {runs.count()} runs")
     elif args.command == "stream":
         _stream(spark, args)
