@@ -82,7 +82,7 @@ def backfill_outputs(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
         out = out.unionByName(c)
     return out
 
-# Reference SQL (DuckDB, tables as views under their names) for the counts the job returns at its default cutoff.
+# Reference SQL (DuckDB, tables as views under their names) for the counts the jobs return at their defaults.
 WEEKLY_OUTPUTS_SQL = f"""
 WITH f AS ({fitting.FIT_ELASTICITY_SQL})
 SELECT 'daily_demand' AS table_name, DATE '2018-01-01' AS train_date, count(*) AS row_count
