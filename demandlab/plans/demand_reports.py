@@ -77,9 +77,14 @@ def describe_demand(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_D
     return profile.describe_demand(daily_at(spark, tables, train_date))
 
 
-def approx_describe_demand(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE) -> DataFrame:
-    """Summary statistics of daily price and demand per product, sketched quartiles."""
-    return profile.describe_demand(daily_at(spark, tables, train_date), approx=True)
+def approx_describe_demand(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE,
+                           accuracy: int = 10000) -> DataFrame:
+    """Summary statistics of daily price and demand per product, sketched quartiles.
+
+    Each quartile is an observed value whose rank is within ``count / accuracy``
+    of the exact one, from a sketch of bounded size per group.
+    """
+    return profile.describe_demand(daily_at(spark, tables, train_date), approx=True, accuracy=accuracy)
 
 
 def log_histogram(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE, bins: int = 10) -> DataFrame:
