@@ -1,12 +1,13 @@
 """Column expressions shared by the operators."""
 
-from demandlab.functions.parsing import parse_decimal, parse_wallclock, normalize_status
+from demandlab.functions.parsing import normalize_status, parse_decimal, parse_wallclock, wallclock_text_before
 from demandlab.functions.tdist import t_two_sided_pvalue, t_quantile
 
 __all__ = [
     "parse_decimal",
     "parse_wallclock",
     "normalize_status",
+    "wallclock_text_before",
     "t_two_sided_pvalue",
     "t_quantile",
 ]
