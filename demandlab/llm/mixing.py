@@ -15,8 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlab.llm.storage import stored
+
 SLICES = 1024
-SLOT_CHUNK = 1 << 16
+SLOT_CHUNK = 1 << 12
 ROUNDS = 24
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -82,7 +84,8 @@ def _slots(targets: DataFrame, block_words: int, shards: int, seed: int) -> Data
               .withColumn("wanted", F.least(size, F.col("wanted") - F.col("epoch") * size))
               .withColumn("last", F.floor((F.col("wanted") - 1) / b)).withColumn("whole", F.floor(size / b)))
     chunks = epochs.withColumn("chunk", F.explode(F.expr(f"sequence(0L, last div {SLOT_CHUNK})")))
-    slots = chunks.repartition("source", "epoch", "chunk").withColumn("k", F.explode(F.expr(
+    partitions = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = chunks.repartition(partitions, "source", "epoch", "chunk").withColumn("k", F.explode(F.expr(
         f"sequence(chunk * {SLOT_CHUNK}, least(last, (chunk + 1) * {SLOT_CHUNK} - 1))")))
     key = F.struct("source", "epoch", F.lit(seed))
     # A source's last block may be short; it keeps its number, so that all slots before it are full.
@@ -93,6 +96,11 @@ def _slots(targets: DataFrame, block_words: int, shards: int, seed: int) -> Data
                         F.least(b, F.col("wanted") - F.col("k") * b).alias("words"))
 
 
+def _words(text: Column) -> Column:
+    """The words of a text, each with the white space after it."""
+    return F.regexp_extract_all(text, F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+
+
 def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int = 1024, shards: int = 64,
                 seed: int = 0) -> DataFrame:
     """The mix: one row for each stretch of words of a document that a slot takes.
@@ -100,12 +108,14 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int = 102
     ``documents`` has ``doc_id, source, size`` (words of the text) and any
     other columns, which are kept; ``targets`` is from :func:`source_targets`.
     Adds ``shard, slot`` (unique within its source), ``first_word`` (from 0)
-    and ``n_words``.  A document without words gives no row.  Repeated rows
-    count as separate documents; a null source is a source of its own.  The
-    same input gives the same mix.
+    and ``n_words``; a column ``text`` is cut down to those words.  A document
+    without words gives no row.  Repeated rows count as separate documents; a
+    null source is a source of its own.  The same input gives the same mix.
     """
-    kept = [c for c in documents.columns if c not in ("shard", "slot", "first_word", "n_words")]
-    rows = documents.where("size > 0").select(F.struct(*kept).alias("document"), "source", "size", "doc_id")
+    kept = [c for c in documents.columns if c not in ("shard", "slot", "first_word", "n_words", "text")]
+    has_text = "text" in documents.columns
+    rows = documents.where("size > 0").select(F.struct(*kept).alias("document"), "source", "size", "doc_id",
+                                              *(["text"] if has_text else []))
     rows = rows.withColumn("slice", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLICES)))
     by_source = Window.partitionBy("source").orderBy("slice")
     before = (rows.groupBy("source", "slice").agg(F.sum("size").alias("words"))
@@ -114,32 +124,42 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int = 102
     start = F.col("before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = (rows.alias("r").join(before.alias("b"), F.col("r.source").eqNullSafe(F.col("b.source"))
                                    & (F.col("r.slice") == F.col("b.slice")))
-              .select("r.*", "before").withColumn("start", start)
-              .withColumn("block", F.explode(F.expr(
-                  f"sequence(start div {block_words}, (start + size - 1) div {block_words})"))))
-    at = F.col("p.block") * block_words
-    first = F.greatest(F.col("start"), at)
-    slots = _slots(targets, block_words, shards, seed)
-    words = F.least(F.col("start") + F.col("size"), at + F.col("s.words")) - first
-    return (placed.alias("p").join(slots.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source"))
-                                   & (F.col("p.block") == F.col("s.block")))
-            .where(words > 0)
-            .select("document.*", "shard", "slot", (first - F.col("start")).alias("first_word"), words.alias("n_words")))
+              .select("r.*", "before").withColumn("start", start))
+
+    def pieces(text: Column | None) -> Column:
+        def piece(block: Column) -> Column:
+            first = F.greatest(F.col("start"), block * block_words)
+            n = F.least(F.col("start") + F.col("size"), (block + 1) * block_words) - first
+            found = {"block": block, "first_word": first - F.col("start"), "n_words": n}
+            if text is not None:
+                found["text"] = F.array_join(F.slice(text, (first - F.col("start") + 1).cast("int"), n.cast("int")), "")
+            return F.struct(*[c.alias(name) for name, c in found.items()])
+        return F.transform(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})"), piece)
+
+    # The one-element array names the list of words, so that a long text is split once and not for each block.
+    split = F.array(_words(F.col("text"))) if has_text else None
+    listed = F.flatten(F.transform(split, pieces)) if has_text else pieces(None)
+    placed = placed.select("document", "source", "start", F.explode(listed).alias("piece")).select(
+        "document", "source", "piece.*", F.greatest(F.lit(0), F.col("start") - F.col("piece.block") * block_words).alias("at"))
+
+    # Slots grow with the corpus, whatever their estimated size: they must not be broadcast.
+    slots = _slots(targets, block_words, shards, seed).hint("merge")
+    n_words = F.least(F.col("p.n_words"), F.col("s.words") - F.col("at"))
+    mixed = (placed.alias("p").join(slots.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source"))
+                                    & (F.col("p.block") == F.col("s.block"))).where(n_words > 0))
+    text = F.when(n_words == F.col("p.n_words"), F.col("text")).otherwise(
+        F.array_join(F.slice(_words(F.col("text")), F.lit(1), n_words.cast("int")), ""))
+    return mixed.select("document.*", "shard", "slot", "first_word", n_words.alias("n_words"),
+                        *([text.alias("text")] if has_text else []))
 
 
 def mixed_texts(documents: DataFrame, **options) -> DataFrame:
-    """The mix as texts: the columns of ``documents``, one row for each whole or partial use of a document.
+    """The mix as texts: the columns of ``documents``, one row for each stretch of words taken from a document.
 
-    ``text`` holds the words taken with the white space between and after
-    them.  If a document has ``n_chars``, it is counted anew.
+    If a document has ``n_chars``, it is counted anew.
     """
     sized = documents.withColumn("size", word_count(F.col("text")))
-    targets = source_targets(sized.select("source", "size"))
-    mixed = mix_sources(sized, targets, **options)
-    words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    part = F.when(F.col("n_words") == F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), ""))
-    mixed = mixed.withColumn("text", part)
+    mixed = mix_sources(sized, stored(source_targets(sized.select("source", "size")), "targets"), **options)
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(*documents.columns)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.llm import mixing, near_duplicates, packing, sharding, token_counts
+from demandlab.llm import credentials, mixing, near_duplicates, neighbours, packing, sharding, token_counts, toxicity
 from demandlab.llm.storage import stored
 
 
@@ -44,3 +44,31 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their 4-word shingles, directly or through others."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4, percent=80)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest other vectors of every fiftieth embedding."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds credentials, and how many of each known format."""
+    found = credentials.find_secrets(_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    base = F.filter("secrets", lambda s: s["kind"] != "random")
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, lambda x: x == kind)).cast("long").alias(f"n_{kind}") for kind in credentials.KINDS[:3]]
+    return found.select("doc_id", *counts, F.sha2(credentials.listed(base), 256).alias("base_sha256"),
+                        credentials.listed(F.col("secrets")).alias("spans"))
+
+
+def in_test_fold(doc_id: str = "doc_id") -> Column:
+    """Every fifth document by checksum of its id, whose labels no model sees."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model fitted on the labels outside the test fold."""
+    documents = _table(spark, tables_dir, "documents")
+    model = toxicity.fit_toxicity(documents, _table(spark, tables_dir, "labels").where(~in_test_fold()))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", in_test_fold().alias("held_out"), "score", "predicted")
