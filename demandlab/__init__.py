@@ -1,4 +1,4 @@
-"""demandlab: price-elasticity analytics on Spark.
+"""demandlab: demand and pricing analytics on Spark.
 
 The package turns raw marketplace order extracts into typed tables, builds
 point-in-time daily demand series, fits a log-log demand model for every

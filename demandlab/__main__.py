@@ -54,7 +54,6 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--landing", required=True)
     st.add_argument("--lake", required=True)
     st.add_argument("--continuous", action="store_true")
-    st.add_argument("--allowed-lateness", default=None, help="e.g. '30 days': bounds daily-demand state")
 
     args = p.parse_args(argv)
     spark = build_session()
@@ -96,18 +95,17 @@ def _stream(spark, args) -> None:
     checkpoint = os.path.join(args.lake, "_checkpoints", args.job)
     if args.job == "landing-items":
         q = ingest.stream_landing_items(spark, landing.stream_location(args.landing, ORDER_ITEMS, spark),
-                                        lake.layer_path(args.lake, "raw", landing.landing_folder(ORDER_ITEMS)),
+                                        lake.layer_path(args.lake, "raw_live", landing.landing_folder(ORDER_ITEMS)),
                                         checkpoint, continuous=args.continuous)
     elif args.job == "orders":
         q = ingest.streaming_order_ingest(spark, landing.stream_location(args.landing, ORDERS, spark),
-                                          lake.layer_path(args.lake, "trusted", landing.landing_folder(ORDERS)),
+                                          lake.layer_path(args.lake, "trusted_live", landing.landing_folder(ORDERS)),
                                           checkpoint, continuous=args.continuous)
     else:
         q = ingest.streaming_daily_demand(spark, landing.stream_location(args.landing, ORDER_ITEMS, spark),
-                                          trusted_orders(spark, args.landing),
+                                          lambda: trusted_orders(spark, args.landing),
                                           lake.layer_path(args.lake, "curated", "daily_demand_changes"),
-                                          checkpoint, continuous=args.continuous,
-                                          allowed_lateness=args.allowed_lateness)
+                                          checkpoint, continuous=args.continuous)
     if args.continuous:
         q.awaitTermination()
 

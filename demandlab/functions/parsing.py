@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted wall-clock shapes: date only, or date and time separated by a space or a 'T'.
-WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
+WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?\z"
 
 # A plain decimal number (no exponent, no decimal comma), optionally padded with spaces.
-DECIMAL_PATTERN = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *$"
+DECIMAL_PATTERN = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *\z"
 
 # The not-a-number marker written by the extractor, optionally padded with spaces.
-NAN_PATTERN = r"^ *NaN *$"
+NAN_PATTERN = r"^ *NaN *\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from demandlab.operators.demand import as_date
 
 MODEL_COLUMNS = ("run_id", "train_date", "product_id", "elasticity", "intercept", "logged_at")
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def runs_from_tracker(runs: DataFrame, experiment_id: str = "1") -> DataFrame:

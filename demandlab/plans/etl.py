@@ -195,16 +195,17 @@ def landing_quality_report(spark: SparkSession, landing_root: str) -> DataFrame:
 def quarantine_bad_items(spark: SparkSession, landing_root: str, lake_root: str | None = None) -> DataFrame:
     """Split order lines into a clean table and a quarantine table with reasons; returns both together.
 
-    One partitioned write produces both tables (``outcome=clean`` and
-    ``outcome=quarantine``), so the lines are read and checked once.
+    The checked lines are checkpointed, so both tables come from one reading.
     """
+    ensure_checkpoint_dir(spark)
     root = _lake(spark, lake_root, "quarantine")
-    target = lake.layer_path(root, "trusted", "order_item_checked")
     orders = conform.conform_orders(landing.read_landing_orders(spark, landing_root, ORDERS))
     checked = quality.quarantine_reasons(landing.read_landing_items(spark, landing_root, ORDER_ITEMS), orders)
-    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    lake.replace_partitions(checked.withColumn("outcome", outcome), target, ["outcome"])
-    return lake.read_path(spark, target).drop("outcome")
+    checked = checked.checkpoint(eager=True)
+    clean, bad = (lake.layer_path(root, "trusted", f"order_item_{name}") for name in ("clean", "quarantine"))
+    lake.replace_table(checked.where("reason is null"), clean)
+    lake.replace_table(checked.where("reason is not null"), bad)
+    return lake.read_path(spark, clean).unionByName(lake.read_path(spark, bad))
 
 
 def latest_order_versions(orders: DataFrame) -> DataFrame:
@@ -270,7 +271,8 @@ def upsert_orders_by_month(spark: SparkSession, path: str, updates: DataFrame) -
     rewrite = (in_touched.join(fresh_ids, "order_id", "left_anti")
                .unionByName(fresh.select(*current.columns))
                .checkpoint(eager=True))
-    lake.replace_partitions(rewrite, path, [ORDER_MONTH])
+    months = [r["_month"] for r in touched.collect()]  # at most one row for each month of history
+    lake.replace_partitions(rewrite, path, ORDER_MONTH, months)
     return lake.read_path(spark, path)
 
 
@@ -297,7 +299,7 @@ def publish_curated_demand(spark: SparkSession, landing_root: str, train_date=DE
     items = conform.conform_order_items(landing.read_landing_items(spark, landing_root, ORDER_ITEMS))
     orders = conform.conform_orders(landing.read_landing_orders(spark, landing_root, ORDERS))
     daily = demand.daily_demand_at(demand.order_lines(items, orders), d)
-    lake.replace_partitions(daily.withColumn("train_date", F.lit(d)), target, ["train_date"])
+    lake.replace_partitions(daily.withColumn("train_date", F.lit(d)), target, "train_date", [d])
     out = lake.read_path(spark, target).where(F.col("train_date") == F.lit(d))
     return out.select("train_date", "product_id", "sale_date", "price", "demand")
 

@@ -20,7 +20,7 @@ def _root(spark: SparkSession, lake_root: str | None, label: str) -> str:
 def stream_landing_items(spark: SparkSession, landing_root: str, lake_root: str | None = None) -> DataFrame:
     """Stream the landing order-line files into the raw table; returns the raw table."""
     root = _root(spark, lake_root, "stream_landing_items")
-    raw = lake.layer_path(root, "raw", landing.landing_folder(ORDER_ITEMS))
+    raw = lake.layer_path(root, "raw_live", landing.landing_folder(ORDER_ITEMS))
     ingest.stream_landing_items(spark, landing.stream_location(landing_root, ORDER_ITEMS, spark), raw,
                                 os.path.join(root, "_checkpoints", "stream_landing_items"))
     return lake.read_path(spark, raw)
@@ -29,7 +29,7 @@ def stream_landing_items(spark: SparkSession, landing_root: str, lake_root: str
 def streaming_order_ingest(spark: SparkSession, landing_root: str, lake_root: str | None = None) -> DataFrame:
     """Stream the landing order files, conformed, into the trusted orders table; returns it."""
     root = _root(spark, lake_root, "streaming_order_ingest")
-    trusted = lake.layer_path(root, "trusted", landing.landing_folder(ORDERS))
+    trusted = lake.layer_path(root, "trusted_live", landing.landing_folder(ORDERS))
     ingest.streaming_order_ingest(spark, landing.stream_location(landing_root, ORDERS, spark), trusted,
                                   os.path.join(root, "_checkpoints", "streaming_order_ingest"))
     return lake.read_path(spark, trusted)
@@ -40,9 +40,9 @@ def streaming_daily_demand(spark: SparkSession, landing_root: str, lake_root: st
     root = _root(spark, lake_root, "streaming_daily_demand")
     changes = lake.layer_path(root, "curated", "daily_demand_changes")
     ingest.streaming_daily_demand(spark, landing.stream_location(landing_root, ORDER_ITEMS, spark),
-                                  trusted_orders(spark, landing_root), changes,
+                                  lambda: trusted_orders(spark, landing_root), changes,
                                   os.path.join(root, "_checkpoints", "streaming_daily_demand"))
-    return ingest.current_daily_demand(spark, changes)
+    return ingest.current_daily_demand(spark, changes, trusted_orders(spark, landing_root))
 
 
 # Reference SQL (DuckDB, tables as views under their names): what each stream leaves once all files are processed.

@@ -50,7 +50,7 @@ def weekly_outputs(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DA
     rows = []
     for name, df in curated_outputs(daily).items():
         target = lake.layer_path(root, "curated", name)
-        lake.replace_partitions(df, target, ["train_date"])
+        lake.replace_partitions(df, target, "train_date", [d])
         n = lake.read_path(spark, target).where(F.col("train_date") == F.lit(d)).count()
         rows.append((name, d, n))
     return spark.createDataFrame(rows, "table_name string, train_date date, row_count bigint")
@@ -71,7 +71,7 @@ def backfill_outputs(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
              .select("product_id", "sale_date", "price", "demand", "train_date")
              .checkpoint(eager=True))
     for name, df in curated_outputs(daily).items():
-        lake.replace_partitions(df, lake.layer_path(root, "curated", name), ["train_date"])
+        lake.replace_partitions(df, lake.layer_path(root, "curated", name), "train_date", cutoffs)
     counts = [lake.read_path(spark, lake.layer_path(root, "curated", name))
               .where(F.col("train_date").isin(cutoffs))
               .groupBy("train_date").agg(F.count(F.lit(1)).alias("row_count"))

@@ -10,6 +10,7 @@ rewrites earlier rows; a product and date fitted twice simply has two runs.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,12 @@ from demandlab.sources import lake
 
 PARTITION_COLUMNS = ["experiment", "train_date"]
 
+SCHEMA = ("run_id string, run_name string, logged_at timestamp_ntz, product_id string, n_obs bigint, elasticity double, "
+          "intercept double, fit_status string, job_id string, experiment string, train_date date")
+
+# One record for each finished append; Spark skips folders that start with an underscore when it reads the runs.
+COMMITS = "_commits"
+
 
 def run_name(train_date_col="train_date", product_col="product_id"):
     """``ols-YYYY-MM-DD-<product_id>``."""
@@ -50,12 +57,13 @@ def append_runs(spark: SparkSession, fits: DataFrame, history_path: str, experim
                 logged_at: dt.datetime | str, train_dates=None) -> DataFrame:
     """Append fits to the history as new runs and return exactly the appended rows, read back.
 
-    The append is one Spark job: its files are published only when the job
-    commits, so a failed or stopped run adds no rows.  ``train_dates``, when
-    known, limits the read-back to those partitions of the history.
+    Readers see an append only once its commit record is written, after all
+    its files: a run that fails or stops halfway adds no rows.
+    ``train_dates``, when known, limits the read-back to those partitions.
     """
     job_id = uuid.uuid4().hex
     lake.append_rows(as_runs(fits, experiment, logged_at, job_id), history_path, PARTITION_COLUMNS)
+    lake.append_rows(spark.createDataFrame([(job_id,)], "job_id string").coalesce(1), os.path.join(history_path, COMMITS))
     back = read_history(spark, history_path, experiment)
     if train_dates is not None:
         back = back.where(F.col("train_date").isin([_as_date(d) for d in train_dates]))
@@ -69,8 +77,12 @@ def _as_date(d) -> dt.date:
 
 
 def read_history(spark: SparkSession, history_path: str, experiment: str | None = None) -> DataFrame:
-    """History rows, optionally of one experiment (partition-pruned)."""
-    h = lake.read_path(spark, history_path)
+    """Rows of all finished appends, optionally of one experiment (partition-pruned); none if there is no history."""
+    commits = os.path.join(history_path, COMMITS)
+    if not lake.table_exists(spark, commits):
+        return spark.createDataFrame([], SCHEMA)
+    finished = spark.read.schema("job_id string").parquet(commits)
+    h = spark.read.schema(SCHEMA).parquet(history_path).join(finished, "job_id", "left_semi")
     if experiment is not None:
         h = h.where(F.col("experiment") == experiment)
     return h

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def layer_path(lake_root: str, layer: str, name: str) -> str:
@@ -28,14 +29,27 @@ def replace_table(df: DataFrame, path: str, options: dict[str, str] | None = Non
     df.write.mode("overwrite").options(**(options or {})).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
+def replace_partitions(df: DataFrame, path: str, partition: str, values: list,
                        options: dict[str, str] | None = None) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for; keep all others."""
-    (df.write.mode("overwrite")
+    """Replace the partitions of ``path`` where column ``partition`` is one of ``values``; keep all others.
+
+    A named partition that ``df`` has no rows for ends up empty.  Rows are
+    dealt out by partition before the write, so the number of files follows
+    the data and not the number of tasks.
+    """
+    seen = Observation()
+    counts = [F.count_if(F.col(partition).eqNullSafe(F.lit(v))).alias(f"n{k}") for k, v in enumerate(values)]
+    (df.hint("rebalance", F.col(partition)).observe(seen, F.count(F.lit(1)).alias("rows"), *counts)
+       .write.mode("overwrite")
        .options(**(options or {}))
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
+       .partitionBy(partition)
        .parquet(path))
+    none = df.drop(partition).limit(0)
+    for k, v in enumerate(values):
+        if not seen.get[f"n{k}"]:
+            folder = f"{partition}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
+            none.write.mode("overwrite").options(**(options or {})).parquet(os.path.join(path, folder))
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -6,18 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandlab.sources.lake import path_exists
 
-def table_path(root: str, name: str) -> str:
-    """Path of table ``name`` under ``root``: a ``name.parquet`` export or a ``name`` folder."""
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``: a ``name.parquet`` export or a ``name`` folder, on any file system."""
     flat = os.path.join(root, f"{name}.parquet")
-    if "://" in root and not root.startswith("file:"):
-        return flat
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if os.path.exists(os.path.join(local, f"{name}.parquet")):
-        return flat
-    return os.path.join(root, name)
+    return flat if path_exists(spark, flat) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))

@@ -1,7 +1,7 @@
 """Continuous ingestion of landing files and a continuously updated daily demand table.
 
-Each job reads new landing files as they arrive, keeps its progress (and,
-for the aggregation, its state) in a checkpoint folder, and writes through a
+Each job reads new landing files as they arrive, keeps its progress in a
+checkpoint folder, and writes through a
 sink that makes every micro-batch count exactly once, so a job may be
 stopped and restarted at any point without losing or doubling rows.  Jobs
 run with an ``availableNow`` trigger by default: they process what has
@@ -11,6 +11,9 @@ them running.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,60 +87,39 @@ def streaming_order_ingest(spark: SparkSession, source: str | tuple[str, str | N
     return _run(_start(writer, continuous, processing_time), continuous)
 
 
-def wallclock_as_utc(ts: str) -> "F.Column":
-    """The zone-less ``ts`` as the instant of that wall clock in UTC, whatever the session zone.
-
-    Watermarks need a zoned timestamp; building the instant from the date
-    and time fields (not a cast) keeps day windows on wall-clock midnights.
-    """
-    day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
-    seconds = day * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    return F.timestamp_seconds(seconds)
-
-
-def streaming_daily_demand(spark: SparkSession, source: str | tuple[str, str | None], orders: DataFrame,
-                           changes_path: str, checkpoint: str, continuous: bool = False,
-                           processing_time: str = "1 minute", max_files_per_trigger: int | None = None,
-                           allowed_lateness: str | None = None) -> StreamingQuery:
+def streaming_daily_demand(spark: SparkSession, source: str | tuple[str, str | None],
+                           orders: Callable[[], DataFrame], changes_path: str, checkpoint: str,
+                           continuous: bool = False, processing_time: str = "1 minute",
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each product's daily highest price and units current as order lines arrive.
 
-    Lines are joined to the conformed ``orders`` (a static table) for their
-    purchase time and aggregated by product and day in the state store.  By
-    default no watermark is set, because late lines with old purchase times
-    must still update their day; the state then grows with the number of
-    (product, day) pairs.  ``allowed_lateness`` (e.g. ``"30 days"``) bounds
-    the state instead: days older than the watermark are finalized and
-    evicted, and lines arriving later than that are ignored.  Each
-    micro-batch writes the keys it changed to its own ``batch_id`` partition
-    of ``changes_path`` (overwritten on replay, hence exactly once);
-    ``current_daily_demand`` reads the latest value per key.
+    ``orders`` gives the conformed orders that have arrived so far; every
+    micro-batch asks again.  Lines whose order is there are added up by
+    product and day; the others wait as they are.  Each batch writes only its
+    own additions and waiting lines, to ``batch_id`` partitions that a replay
+    overwrites, so every line counts exactly once, however late it or its
+    order comes, and no state grows in the stream.  Read the result with
+    :func:`current_daily_demand`.
     """
     stream = _reader(spark, LANDING_ORDER_ITEMS, source, max_files_per_trigger)
-    lines = conform.conform_order_items(stream)
-    sold = demand.order_lines(lines, orders).where(F.col("purchase_ts").isNotNull())
-    if allowed_lateness is None:
-        daily = demand.daily_demand(sold)
-    else:
-        timed = (sold.withColumn("_event", wallclock_as_utc("purchase_ts"))
-                 .withWatermark("_event", allowed_lateness))
-        daily = (timed.groupBy("product_id", F.to_date("purchase_ts").alias("sale_date"),
-                               F.window("_event", "1 day").alias("_day"))
-                 .agg(F.max("price").alias("price"), F.count(F.lit(1)).alias("demand"))
-                 .drop("_day"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(changes_path))
-
-    writer = (daily.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
+        lines = conform.conform_order_items(batch)
+        joined = demand.order_lines(lines, orders()).persist()
+        added = demand.daily_demand(joined.where(F.col("purchase_ts").isNotNull()))
+        waiting = joined.where(F.col("purchase_ts").isNull()).drop("purchase_ts")
+        for name, rows in (("added", added), ("waiting", waiting)):
+            rows.write.mode("overwrite").parquet(os.path.join(changes_path, name, f"batch_id={batch_id}"))
+        joined.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(_start(writer, continuous, processing_time), continuous)
 
 
-def current_daily_demand(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The live daily demand table: the newest emitted value of every (product, day)."""
-    ch = spark.read.parquet(changes_path)
-    latest = F.max_by(F.struct("price", "demand"), "batch_id").alias("_v")
-    return ch.groupBy("product_id", "sale_date").agg(latest).select(
-        "product_id", "sale_date", F.col("_v.price").alias("price"), F.col("_v.demand").alias("demand"))
+def current_daily_demand(spark: SparkSession, changes_path: str, orders: DataFrame) -> DataFrame:
+    """The live daily demand table: all additions, and the waiting lines whose ``orders`` have arrived since."""
+    added = spark.read.parquet(os.path.join(changes_path, "added")).drop("batch_id")
+    waiting = spark.read.parquet(os.path.join(changes_path, "waiting")).drop("batch_id")
+    late = demand.daily_demand(demand.order_lines(waiting, orders).where(F.col("purchase_ts").isNotNull()))
+    return added.unionByName(late).groupBy("product_id", "sale_date").agg(
+        F.max("price").alias("price"), F.sum("demand").alias("demand"))

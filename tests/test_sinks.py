@@ -82,8 +82,11 @@ def test_quarantine_reasons(spark, tmp_path):
     got = sorted((r["order_id"], r["order_item_id"], r["reason"]) for r in out.collect())
     assert got == [("o1", 1, None), ("o1", 2, "bad_price"), ("o1", 3, "bad_price"), ("o1", 4, "missing_price"),
                    ("o1", 5, "nan_price"), ("o2", 1, "no_purchase_time"), ("o9", 1, "orphan")]
-    clean = lake.read_path(spark, str(tmp_path / "lake" / "trusted" / "order_item_checked" / "outcome=clean"))
+    clean = lake.read_path(spark, str(tmp_path / "lake" / "trusted" / "order_item_clean"))
     assert clean.count() == 1
+    items.where("order_item_id = 1 and order_id = 'o1'").write.mode("overwrite").parquet(
+        str(tmp_path / "landing" / "oltp" / "prod" / "order_item"))
+    assert etl.quarantine_bad_items(spark, str(tmp_path / "landing"), lake_root=str(tmp_path / "lake")).count() == 1
 
 
 def test_upsert_replaces_updated_orders(spark):

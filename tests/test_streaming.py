@@ -46,13 +46,13 @@ def test_daily_demand_stream_matches_batch(spark, sf_small, tmp_path):
     first, rest = items.randomSplit([0.6, 0.4], seed=2)
     src, out, ck = str(tmp_path / "landing"), str(tmp_path / "changes"), str(tmp_path / "ck")
     _split(spark, first, src, 2)
-    ingest.streaming_daily_demand(spark, src, orders, out, ck, max_files_per_trigger=1)
+    ingest.streaming_daily_demand(spark, src, lambda: orders, out, ck, max_files_per_trigger=1)
     _split(spark, rest, src, 2)
-    ingest.streaming_daily_demand(spark, src, orders, out, ck, max_files_per_trigger=1)
+    ingest.streaming_daily_demand(spark, src, lambda: orders, out, ck, max_files_per_trigger=1)
     from demandlab.operators.conform import conform_order_items
 
     lines = demand.order_lines(conform_order_items(items), orders).where(F.col("purchase_ts").isNotNull())
-    assert rows(ingest.current_daily_demand(spark, out)) == rows(demand.daily_demand(lines))
+    assert rows(ingest.current_daily_demand(spark, out, orders)) == rows(demand.daily_demand(lines))
 
 
 def test_order_stream_equals_conformed(spark, sf_small, tmp_path):
@@ -67,55 +67,20 @@ def test_order_stream_equals_conformed(spark, sf_small, tmp_path):
     assert os.path.isdir(ck)
 
 
-@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
-def test_daily_demand_stream_with_lateness_bound(spark, sf_small, tmp_path, zone):
-    """With a generous lateness bound and no late files, the bounded-state stream equals the batch."""
-    spark.conf.set("spark.sql.session.timeZone", zone)
-    try:
-        items = landing_items(spark, sf_small)
-        orders = trusted_orders(spark, sf_small)
-        src, out, ck = str(tmp_path / "landing"), str(tmp_path / "changes"), str(tmp_path / "ck")
-        _split(spark, items, src, 2)
-        ingest.streaming_daily_demand(spark, src, orders, out, ck, allowed_lateness="36500 days")
-        from demandlab.operators.conform import conform_order_items
-
-        lines = demand.order_lines(conform_order_items(items), orders).where(F.col("purchase_ts").isNotNull())
-        assert rows(ingest.current_daily_demand(spark, out)) == rows(demand.daily_demand(lines))
-    finally:
-        spark.conf.unset("spark.sql.session.timeZone")
-
-
-def test_wallclock_as_utc_is_zone_free(spark):
-    import datetime as dt
-
-    df = spark.createDataFrame([(dt.datetime(2018, 1, 1, 23, 59, 59),)], "ts timestamp_ntz")
-    got = []
-    for zone in ("UTC", "Asia/Tokyo"):
-        spark.conf.set("spark.sql.session.timeZone", zone)
-        got.append(df.select(F.unix_seconds(ingest.wallclock_as_utc("ts"))).first()[0])
-    spark.conf.unset("spark.sql.session.timeZone")
-    assert got[0] == got[1] == int(dt.datetime(2018, 1, 1, 23, 59, 59, tzinfo=dt.timezone.utc).timestamp())
-
-
-def test_lateness_bound_ignores_lines_later_than_the_watermark(spark, tmp_path):
-    import datetime as dt
-
-    from pyspark.sql import Row
-
-    # Made-up orders and lines: a June batch, then a batch of January purchases arriving late.
-    orders = spark.createDataFrame(
-        [Row(order_id="jun", order_purchase_timestamp=dt.datetime(2018, 6, 10, 9)),
-         Row(order_id="jan", order_purchase_timestamp=dt.datetime(2018, 1, 10, 9)),
-         Row(order_id="may", order_purchase_timestamp=dt.datetime(2018, 6, 5, 9))],
-        "order_id string, order_purchase_timestamp timestamp_ntz")
-    line = "order_id string, order_item_id bigint, product_id string, seller_id string, price string, " \
-           "freight_value string, shipping_limit_date string"
-    src, out, ck = str(tmp_path / "landing"), str(tmp_path / "changes"), str(tmp_path / "ck")
-    spark.createDataFrame([("jun", 1, "P", "s", "10.0", None, None)], line).write.mode("append").parquet(src)
-    ingest.streaming_daily_demand(spark, src, orders, out, ck, allowed_lateness="7 days")
-    spark.createDataFrame([("jan", 1, "P", "s", "9.0", None, None), ("may", 1, "P", "s", "8.0", None, None)],
-                          line).write.mode("append").parquet(src)
-    ingest.streaming_daily_demand(spark, src, orders, out, ck, allowed_lateness="7 days")
-    days = {r["sale_date"] for r in ingest.current_daily_demand(spark, out).collect()}
-    assert dt.date(2018, 6, 10) in days and dt.date(2018, 6, 5) in days
-    assert dt.date(2018, 1, 10) not in days
+def test_daily_demand_counts_lines_whose_orders_arrive_later(spark, sf_small, tmp_path):
+    """Lines and orders arrive in pieces and in any order; after each run the table equals the batch over what is there."""
+    from demandlab.operators.conform import conform_order_items
+
+    items, orders = landing_items(spark, sf_small), trusted_orders(spark, sf_small)
+    src, out, ck, known = (str(tmp_path / n) for n in ("landing", "changes", "ck", "orders"))
+    half = F.pmod(F.xxhash64("order_id"), F.lit(3)) == 0
+    arrivals = [(items.where(half), orders.where(~half)), (items.where(~half), orders.where(half))]
+    for k, (new_lines, new_orders) in enumerate(arrivals):
+        _split(spark, new_lines, src, 2)
+        if k:  # the first lines' orders come only after the run that read the lines
+            ingest.streaming_daily_demand(spark, src, lambda: spark.read.parquet(known), out, ck)
+        new_orders.write.mode("append").parquet(known)
+        ingest.streaming_daily_demand(spark, src, lambda: spark.read.parquet(known), out, ck, max_files_per_trigger=1)
+        arrived = demand.order_lines(conform_order_items(spark.read.parquet(src)), spark.read.parquet(known))
+        assert rows(ingest.current_daily_demand(spark, out, spark.read.parquet(known))) == rows(
+            demand.daily_demand(arrived.where(F.col("purchase_ts").isNotNull())))
