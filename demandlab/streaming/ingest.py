@@ -104,13 +104,13 @@ def streaming_daily_demand(spark: SparkSession, source: str | tuple[str, str | N
     stream = _reader(spark, LANDING_ORDER_ITEMS, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = conform.conform_order_items(batch)
-        joined = demand.order_lines(lines, orders()).persist()
-        added = demand.daily_demand(joined.where(F.col("purchase_ts").isNotNull()))
-        waiting = joined.where(F.col("purchase_ts").isNull()).drop("purchase_ts")
+        lines = conform.conform_order_items(batch).persist()
+        dated = orders().where("order_purchase_timestamp is not null")
+        added = demand.daily_demand(demand.order_lines(lines, dated).where(F.col("purchase_ts").isNotNull()))
+        waiting = lines.join(dated.select("order_id"), "order_id", "left_anti")
         for name, rows in (("added", added), ("waiting", waiting)):
             rows.write.mode("overwrite").parquet(os.path.join(changes_path, name, f"batch_id={batch_id}"))
-        joined.unpersist()
+        lines.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(_start(writer, continuous, processing_time), continuous)
