@@ -197,7 +197,15 @@ def ordered_series(daily: DataFrame) -> DataFrame:
     return daily.orderBy(F.col("product_id").asc(), F.col("sale_date").asc())
 
 
-def last_sale(snapshots: DataFrame) -> DataFrame:
-    """The latest sale date of each product at each cutoff."""
-    return (snapshots.groupBy("product_id", "train_date")
-            .agg(F.max("sale_date").alias("last_sale_date")))
+def last_sale(lines: DataFrame, cutoffs: Sequence[DateLike]) -> DataFrame:
+    """The latest sale date of each product at each cutoff, for products that had sales by then.
+
+    One aggregate by product holds a maximum for each cutoff; it combines map-side.
+    """
+    dates = sorted({as_date(d) for d in cutoffs})
+    sold = F.col("purchase_ts")
+    latest = lines.groupBy("product_id").agg(*[
+        F.to_date(F.max(F.when(sold <= cutoff_timestamp(d), sold))).alias(d.isoformat()) for d in dates])
+    by_cutoff = F.array(*[F.struct(F.lit(d).alias("train_date"), F.col(d.isoformat()).alias("last_sale_date"))
+                          for d in dates])
+    return latest.select("product_id", F.inline(by_cutoff)).where(F.col("last_sale_date").isNotNull())

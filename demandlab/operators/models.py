@@ -84,13 +84,11 @@ def latest_train_dates(models: DataFrame) -> DataFrame:
 def latest_models(models: DataFrame) -> DataFrame:
     """Every model at its product's newest training date; ties all survive.
 
-    One shuffle on ``product_id``: the window ranks dates within a product,
-    whose history has one row per run.
+    The newest dates are found map-side and joined back, so that a product
+    with very many runs need not fit into one task.
     """
-    w = Window.partitionBy("product_id")
-    return (models.withColumn("_latest", F.max("train_date").over(w))
-            .where(F.col("train_date") == F.col("_latest"))
-            .select(*MODEL_COLUMNS))
+    newest = latest_train_dates(models).withColumnRenamed("latest_train_date", "train_date")
+    return models.join(newest, ["product_id", "train_date"], "left_semi").select(*MODEL_COLUMNS)
 
 
 def distinct_keys(df: DataFrame, columns: dict[str, Column]) -> DataFrame:

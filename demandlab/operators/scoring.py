@@ -96,24 +96,33 @@ def price_change_impact(models: DataFrame, pct: float = 10.0) -> DataFrame:
                          (_a() * F.lit(float(pct))).alias("pct_demand_change"))
 
 
+def _with_candidates(models: DataFrame, prices: DataFrame) -> DataFrame:
+    """``models`` with all candidate ``prices`` in one array, so that each row chooses its own without a shuffle."""
+    return models.withColumn("_prices", prices.agg(F.collect_list("price")).scalar())
+
+
 def revenue_optimal_price(models: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per model, the candidate price with the greatest predicted revenue (ties to the lowest price)."""
-    scored = models.crossJoin(prices).select(
-        *_model_key(), "price", predicted_demand(F.col("price")).alias("predicted"))
-    scored = scored.withColumn("revenue", F.col("price") * F.col("predicted"))
-    best = F.max(F.struct(F.col("revenue"), (-F.col("price")).alias("neg_price"),
-                          F.col("price"), F.col("predicted"))).alias("_b")
-    return scored.groupBy(*_model_key()).agg(best).select(
+    """Per model, the candidate price with the greatest predicted revenue (ties to the lowest price).
+
+    Without candidates the price, demand and revenue are null.
+    """
+    def scored(price: Column) -> Column:
+        demand = predicted_demand(price)
+        return F.struct((price * demand).alias("revenue"), (-price).alias("neg_price"),
+                        price.alias("price"), demand.alias("predicted"))
+
+    best = F.array_max(F.transform("_prices", scored)).alias("_b")
+    return _with_candidates(models, prices).select(*_model_key(), best).select(
         *_model_key(), F.col("_b.price").alias("best_price"),
         F.col("_b.predicted").alias("predicted"), F.col("_b.revenue").alias("revenue"))
 
 
 def clearance_price(models: DataFrame, prices: DataFrame, target_units: float = 5.0) -> DataFrame:
-    """Per model, the highest candidate price whose predicted demand reaches ``target_units``."""
-    scored = models.crossJoin(prices).select(
-        *_model_key(), "price", predicted_demand(F.col("price")).alias("predicted"))
-    hit = F.when(F.col("predicted") >= F.lit(float(target_units)), F.struct("price", "predicted"))
-    return scored.groupBy(*_model_key()).agg(F.max(hit).alias("_c")).select(
+    """Per model, the highest candidate price whose predicted demand reaches ``target_units``; null if none does."""
+    reached = F.filter("_prices", lambda price: predicted_demand(price) >= F.lit(float(target_units)))
+    highest = F.array_max(F.transform(reached, lambda price: F.struct(
+        price.alias("price"), predicted_demand(price).alias("predicted")))).alias("_c")
+    return _with_candidates(models, prices).select(*_model_key(), highest).select(
         *_model_key(), F.col("_c.price").alias("clearance_price"), F.col("_c.predicted").alias("predicted"))
 
 

@@ -64,7 +64,8 @@ def demand_snapshots(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
 def last_sale(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
               weeks: int = DEFAULT_WEEKS) -> DataFrame:
     """Last sale date per product at each weekly cutoff."""
-    return demand.last_sale(demand_snapshots(spark, tables, start, weeks))
+    cutoffs = demand.weekly_cutoffs(start, weeks)
+    return demand.last_sale(sales_lines(spark, tables, max(cutoffs)), cutoffs)
 
 
 def legacy_daily_demand(spark: SparkSession, tables: str, train_date=DEFAULT_LEGACY_TRAIN_DATE) -> DataFrame:

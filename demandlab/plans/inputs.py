@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlab.functions import parsing
 from demandlab.operators import conform, demand
 from demandlab.operators.models import finished_models, runs_from_tracker
-from demandlab.sources import landing
+from demandlab.sources import history, landing
 from demandlab.sources.tables import read_table
 
 # The weekly cutoff used when a job is not given one, and the default backfill window.
@@ -18,6 +18,8 @@ DEFAULT_WEEKS = 3
 # The legacy extract ends in 2016; its default cutoff lies inside its range.
 DEFAULT_LEGACY_TRAIN_DATE = dt.date(2016, 6, 1)
 DEFAULT_EXPERIMENT_ID = "1"
+# The name under which the training jobs log their runs.
+DEFAULT_EXPERIMENT = "price_elasticity"
 
 ORDERS = "oltp_prod_order"
 ORDER_ITEMS = "oltp_prod_order_item"
@@ -83,9 +85,18 @@ def tracker_runs(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EX
     return runs_from_tracker(read_table(spark, root, "model_runs"), experiment_id)
 
 
-def models(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT_ID) -> DataFrame:
+def model_runs(spark: SparkSession, root: str, experiment: str | None = None,
+               history_path: str | None = None) -> DataFrame:
+    """One experiment's runs: by name from the history at ``history_path``, or else by id from the tracker export."""
+    if history_path is not None:
+        return history.read_models(spark, history_path, experiment or DEFAULT_EXPERIMENT)
+    return tracker_runs(spark, root, experiment or DEFAULT_EXPERIMENT_ID)
+
+
+def models(spark: SparkSession, root: str, experiment: str | None = None,
+           history_path: str | None = None) -> DataFrame:
     """Finished, complete models of one experiment."""
-    return finished_models(tracker_runs(spark, root, experiment_id))
+    return finished_models(model_runs(spark, root, experiment, history_path))
 
 
 def tracked_products(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Reports over the model history and scoring of stored models."""
+"""Reports over the model history and scoring of stored models.
+
+Models come from the tracker export in ``tables`` (``experiment`` is an
+experiment id, by default '1') or, given ``history_path``, from the history
+that the training jobs write there (``experiment`` is a name, by default
+that of those jobs).
+"""
 
 from __future__ import annotations
 
@@ -11,111 +17,132 @@ from demandlab.operators import demand, models as M, regression as R, scoring as
 from demandlab.plans import sql_common as sql
 from demandlab.plans.fitting import KEYS, points_at
 from demandlab.plans.inputs import (
-    DEFAULT_EXPERIMENT_ID, DEFAULT_TRAIN_DATE, daily_at, models, price_grid, sales_lines,
-    tracked_products, tracker_runs,
+    DEFAULT_TRAIN_DATE, daily_at, model_runs, models, price_grid, sales_lines, tracked_products,
 )
 
 # The three weekly dates the comparison views show by default.
 DEFAULT_SELECTED_DATES = (dt.date(2018, 1, 1), dt.date(2018, 1, 8), dt.date(2018, 1, 15))
 
 
-def read_model_runs(spark: SparkSession, tables: str, experiment_id: str = DEFAULT_EXPERIMENT_ID) -> DataFrame:
+def read_model_runs(spark: SparkSession, tables: str, experiment: str | None = None,
+                    history_path: str | None = None) -> DataFrame:
     """An experiment's runs as typed model rows, any status."""
-    return tracker_runs(spark, tables, experiment_id)
+    return model_runs(spark, tables, experiment, history_path)
 
 
-def filter_models(spark: SparkSession, tables: str, train_dates=DEFAULT_SELECTED_DATES) -> DataFrame:
+def filter_models(spark: SparkSession, tables: str, train_dates=DEFAULT_SELECTED_DATES,
+                  experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Models of the tracked products at the selected dates; empty selections fail."""
-    return M.filter_models(models(spark, tables), tracked_products(spark, tables), train_dates)
+    m = models(spark, tables, experiment, history_path)
+    return M.filter_models(m, tracked_products(spark, tables), train_dates)
 
 
-def model_by_run(spark: SparkSession, tables: str, run_id: str | None = None) -> DataFrame:
+def model_by_run(spark: SparkSession, tables: str, run_id: str | None = None,
+                 experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """One stored model by run id; by default the newest logged model (ties by smallest run id).
 
     Run ids are unique, so the default is a single top-1 over the models.
     """
-    m = models(spark, tables)
+    m = models(spark, tables, experiment, history_path)
     if run_id is None:
         newest = m.orderBy(F.col("logged_at").desc(), F.col("run_id").asc()).limit(1)
         return M.model_by_run(newest, None)
     return M.model_by_run(m, run_id)
 
 
-def latest_train_dates(spark: SparkSession, tables: str) -> DataFrame:
+def latest_train_dates(spark: SparkSession, tables: str,
+                       experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Each product's newest training date."""
-    return M.latest_train_dates(models(spark, tables))
+    return M.latest_train_dates(models(spark, tables, experiment, history_path))
 
 
-def latest_models(spark: SparkSession, tables: str) -> DataFrame:
+def latest_models(spark: SparkSession, tables: str,
+                  experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """All models at each product's newest training date."""
-    return M.latest_models(models(spark, tables))
+    return M.latest_models(models(spark, tables, experiment, history_path))
 
 
-def distinct_selections(spark: SparkSession, tables: str) -> DataFrame:
+def distinct_selections(spark: SparkSession, tables: str,
+                        experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Distinct products and training dates available for selection."""
-    return M.distinct_selections(models(spark, tables))
+    return M.distinct_selections(models(spark, tables, experiment, history_path))
 
 
-def newest_run(spark: SparkSession, tables: str) -> DataFrame:
+def newest_run(spark: SparkSession, tables: str,
+               experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """The most recently logged model."""
-    return M.newest_run(models(spark, tables))
+    return M.newest_run(models(spark, tables, experiment, history_path))
 
 
-def repeated_runs(spark: SparkSession, tables: str) -> DataFrame:
+def repeated_runs(spark: SparkSession, tables: str,
+                  experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Product and date pairs fitted more than once and how far their elasticities disagree."""
-    return M.repeated_runs(models(spark, tables))
+    return M.repeated_runs(models(spark, tables, experiment, history_path))
 
 
-def elasticity_matrix(spark: SparkSession, tables: str, train_dates=DEFAULT_SELECTED_DATES) -> DataFrame:
+def elasticity_matrix(spark: SparkSession, tables: str, train_dates=DEFAULT_SELECTED_DATES,
+                      experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Elasticity per selected date and tracked product, newest run per cell."""
-    return M.elasticity_matrix(models(spark, tables), tracked_products(spark, tables), train_dates)
+    m = models(spark, tables, experiment, history_path)
+    return M.elasticity_matrix(m, tracked_products(spark, tables), train_dates)
 
 
-def elasticity_week_change(spark: SparkSession, tables: str) -> DataFrame:
+def elasticity_week_change(spark: SparkSession, tables: str,
+                           experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Change of each product's elasticity from its previous training date."""
-    return M.elasticity_week_change(models(spark, tables))
+    return M.elasticity_week_change(models(spark, tables, experiment, history_path))
 
 
-def demand_curve(spark: SparkSession, tables: str, scenario: str = "notebook") -> DataFrame:
+def demand_curve(spark: SparkSession, tables: str, scenario: str = "notebook",
+                 experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Rounded curve demand of every model over a price scenario."""
-    return S.demand_curve(models(spark, tables), S.scenario_prices(price_grid(spark, tables), scenario))
+    m = models(spark, tables, experiment, history_path)
+    return S.demand_curve(m, S.scenario_prices(price_grid(spark, tables), scenario))
 
 
-def what_if_demand(spark: SparkSession, tables: str, scenario: str = "slider") -> DataFrame:
+def what_if_demand(spark: SparkSession, tables: str, scenario: str = "slider",
+                   experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Plain-log what-if demand of every model over a price scenario."""
-    return S.what_if_demand(models(spark, tables), S.scenario_prices(price_grid(spark, tables), scenario))
+    m = models(spark, tables, experiment, history_path)
+    return S.what_if_demand(m, S.scenario_prices(price_grid(spark, tables), scenario))
 
 
 def predict_demand(spark: SparkSession, tables: str, score_date=dt.date(2018, 1, 15),
-                   from_date=DEFAULT_TRAIN_DATE, model_date=DEFAULT_TRAIN_DATE) -> DataFrame:
+                   from_date=DEFAULT_TRAIN_DATE, model_date=DEFAULT_TRAIN_DATE,
+                   experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Observed days since ``from_date`` (as seen at ``score_date``) scored by the models of ``model_date``."""
     daily = daily_at(spark, tables, score_date).where(F.col("sale_date") >= F.lit(demand.as_date(from_date)))
-    m = models(spark, tables).where(F.col("train_date") == F.lit(demand.as_date(model_date)))
+    m = models(spark, tables, experiment, history_path).where(F.col("train_date") == F.lit(demand.as_date(model_date)))
     return S.predict_demand(daily, m)
 
 
 def demand_matrix(spark: SparkSession, tables: str, price: float = 100.0,
-                  train_dates=DEFAULT_SELECTED_DATES) -> DataFrame:
+                  train_dates=DEFAULT_SELECTED_DATES,
+                  experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """What-if demand at one price per selected date and tracked product."""
-    return S.demand_matrix(models(spark, tables), tracked_products(spark, tables), train_dates, price)
+    m = models(spark, tables, experiment, history_path)
+    return S.demand_matrix(m, tracked_products(spark, tables), train_dates, price)
 
 
-def price_change_impact(spark: SparkSession, tables: str, pct: float = 10.0) -> DataFrame:
+def price_change_impact(spark: SparkSession, tables: str, pct: float = 10.0,
+                        experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Percent demand change per model for a ``pct`` percent price change."""
-    return S.price_change_impact(models(spark, tables), pct)
+    return S.price_change_impact(models(spark, tables, experiment, history_path), pct)
 
 
-def revenue_optimal_price(spark: SparkSession, tables: str, scenario: str = "slider") -> DataFrame:
+def revenue_optimal_price(spark: SparkSession, tables: str, scenario: str = "slider",
+                          experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Revenue-maximizing grid price per model."""
     prices = S.scenario_prices(price_grid(spark, tables), scenario, positive=True)
-    return S.revenue_optimal_price(models(spark, tables), prices)
+    return S.revenue_optimal_price(models(spark, tables, experiment, history_path), prices)
 
 
 def clearance_price(spark: SparkSession, tables: str, target_units: float = 5.0,
-                    scenario: str = "clearance") -> DataFrame:
+                    scenario: str = "clearance",
+                    experiment: str | None = None, history_path: str | None = None) -> DataFrame:
     """Highest clearance-grid price whose predicted daily demand reaches ``target_units``, per model."""
     prices = S.scenario_prices(price_grid(spark, tables), scenario, positive=True)
-    return S.clearance_price(models(spark, tables), prices, target_units)
+    return S.clearance_price(models(spark, tables, experiment, history_path), prices, target_units)
 
 
 def what_if_interval(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE,

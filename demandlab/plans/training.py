@@ -12,12 +12,13 @@ from demandlab.operators import demand, regression as R
 from demandlab.plans import etl, fitting
 from demandlab.plans import sql_common as sql
 from demandlab.plans.fitting import FIT_OUTPUT, KEYS, points_at, points_at_cutoffs
-from demandlab.plans.inputs import DEFAULT_EXPERIMENT_ID, DEFAULT_TRAIN_DATE, ORDER_ITEMS, ORDERS, sales_lines
+from demandlab.plans.inputs import (
+    DEFAULT_EXPERIMENT, DEFAULT_EXPERIMENT_ID, DEFAULT_TRAIN_DATE, ORDER_ITEMS, ORDERS, sales_lines,
+)
 from demandlab.session import ensure_checkpoint_dir, new_work_dir
 from demandlab.sources import history, lake
 from demandlab.sources.tables import read_table
 
-DEFAULT_EXPERIMENT = "price_elasticity"
 DEFAULT_LOG_TIME = dt.datetime(2018, 1, 1, 3, 0, 0)
 # The resumable backfill spans 56 weekly cutoffs from the first training date.
 RESUME_START = dt.date(2017, 10, 2)

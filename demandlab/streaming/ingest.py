@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from demandlab.operators import conform, demand
@@ -24,6 +25,9 @@ from demandlab.schemas import LANDING_ORDER_ITEMS, LANDING_ORDERS
 # Columns the order-line extract promises are never null; a file without them is rejected.
 REQUIRED_ITEM_COLUMNS = ("order_id", "order_item_id", "product_id")
 
+# Stands for the values of a column that a file doesn't have; a null is a value that the file leaves out.
+NO_COLUMN = "(no such column)"
+
 
 def _reject_missing(df: DataFrame, required: tuple[str, ...], what: str) -> DataFrame:
     """Fail the stream on a row lacking a required value, as a file with a wrong schema yields."""
@@ -35,15 +39,25 @@ def _reject_missing(df: DataFrame, required: tuple[str, ...], what: str) -> Data
                     .otherwise(F.lit(True)))
 
 
-def _reader(spark: SparkSession, schema, source: str | tuple[str, str | None],
+def _marked(schema: T.StructType) -> T.StructType:
+    """``schema`` whose text columns default to ``NO_COLUMN``, which Spark reads from files that lack the column."""
+    default = {"CURRENT_DEFAULT": f"'{NO_COLUMN}'", "EXISTS_DEFAULT": f"'{NO_COLUMN}'"}
+    return T.StructType([T.StructField(f.name, f.dataType, True, default if f.dataType == T.StringType() else None)
+                         for f in schema])
+
+
+def _reader(spark: SparkSession, schema: T.StructType, source: str | tuple[str, str | None],
             max_files_per_trigger: int | None) -> DataFrame:
+    """New files of ``source`` as a stream, which fails on rows of a file without one of the text columns it uses."""
     folder, name_filter = (source, None) if isinstance(source, str) else source
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(_marked(schema))
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*[
+        F.when(F.col(f.name) == NO_COLUMN, F.raise_error(F.lit(f"landing file without column {f.name}")))
+        .otherwise(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else F.col(f.name) for f in schema])
 
 
 def _start(writer, continuous: bool, processing_time: str) -> StreamingQuery:
@@ -67,7 +81,8 @@ def stream_landing_items(spark: SparkSession, source: str | tuple[str, str | Non
 
     The file sink records each committed batch in its own log, and the
     checkpoint records which files were read, so restarts neither skip nor
-    repeat a file.  Files whose rows lack the required columns fail the stream.
+    repeat a file.  A file without one of the columns fails the stream, as does a
+    row without a required value.
     """
     stream = _reader(spark, LANDING_ORDER_ITEMS, source, max_files_per_trigger)
     lines = _reject_missing(stream, REQUIRED_ITEM_COLUMNS, "landing order lines")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandlab.operators import models as M, scoring as S
+from demandlab.plans import model_reports, training
 
 D1, D8, D15 = dt.date(2018, 1, 1), dt.date(2018, 1, 8), dt.date(2018, 1, 15)
 
@@ -106,3 +107,24 @@ def test_revenue_and_clearance_brute_force(spark):
     clear = S.clearance_price(m, prices(spark, grid), 5.0).first()
     ok = [p for p in grid if pred(p) >= 5.0]
     assert clear["clearance_price"] == (max(ok) if ok else None)
+
+
+def test_prices_without_candidates_are_null(spark):
+    m, none = one_model(spark, 4.0, -1.3), prices(spark, [])
+    assert S.revenue_optimal_price(m, none).first()["best_price"] is None
+    assert S.clearance_price(m, none).first()["clearance_price"] is None
+
+
+def test_reports_read_the_history_that_retraining_writes(spark, sf_mid, tmp_path):
+    path = str(tmp_path / "history")
+    dates = [D1, D8]
+    fits = {(r["train_date"], r["product_id"]): r["elasticity"] for d in dates for r in training.retrain_elasticity(
+        spark, sf_mid, train_date=d, history_path=path).collect() if r["elasticity"] is not None}
+    assert {d for d, _ in fits} == set(dates)
+    cells = model_reports.elasticity_matrix(spark, sf_mid, dates, history_path=path).collect()
+    assert cells and all(r["elasticity"] == fits.get((r["train_date"], r["product_id"])) for r in cells)
+    models = model_reports.latest_models(spark, sf_mid, history_path=path).count()
+    assert 0 < models <= len(fits)
+    curves = model_reports.what_if_demand(spark, sf_mid, history_path=path)
+    assert curves.select("run_id").distinct().count() == len(fits)
+    assert model_reports.latest_models(spark, sf_mid, "another experiment", path).count() == 0

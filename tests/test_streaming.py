@@ -84,3 +84,16 @@ def test_daily_demand_counts_lines_whose_orders_arrive_later(spark, sf_small, tm
         arrived = demand.order_lines(conform_order_items(spark.read.parquet(src)), spark.read.parquet(known))
         assert rows(ingest.current_daily_demand(spark, out, spark.read.parquet(known))) == rows(
             demand.daily_demand(arrived.where(F.col("purchase_ts").isNotNull())))
+
+
+def test_landing_stream_tells_missing_columns_from_nulls(spark, sf_small, tmp_path):
+    """A line without a price is kept; a file without the price column stops the stream."""
+    src, raw, ck = (str(tmp_path / n) for n in ("landing", "raw", "ck"))
+    lines = landing_items(spark, sf_small).limit(5)
+    lines.withColumn("price", F.lit(None).cast("string")).write.parquet(src)
+    ingest.stream_landing_items(spark, src, raw, ck)
+    assert [r["price"] for r in spark.read.parquet(raw).collect()] == [None] * 5
+    lines.drop("price").write.mode("append").parquet(src)
+    with pytest.raises(Exception, match="without column price"):
+        ingest.stream_landing_items(spark, src, raw, ck)
+    assert spark.read.parquet(raw).count() == 5
