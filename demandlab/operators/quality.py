@@ -30,24 +30,28 @@ def _unparsable(name: str, dtype: str) -> Column:
 def column_report(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, nulls, blanks and unparsable values; plus a ``*`` row with repeated rows.
 
-    One scan: rows are first grouped on all columns (exact copies combine
-    map-side), and every count is then a sum over the distinct rows weighted
-    by their number of copies.
+    One scan: each row becomes its SHA-256 digest and a text of findings (one
+    character for each column and check), so that only these are shuffled to
+    count the copies.  Every count is then a sum over the distinct rows
+    weighted by their number of copies.
     """
     dtypes = dict(df.dtypes)
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    n = F.col("_copies")
-    aggs = [F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("_rows"),
-            F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("_repeats")]
+    found = {}
     for name in df.columns:
-        blank = is_present(name) if dtypes[name] == "string" else F.lit(True)
-        aggs += [
-            F.coalesce(F.sum(F.when(F.col(name).isNull(), n)), F.lit(0)).cast("bigint").alias(f"{name}__nulls"),
-            F.coalesce(F.sum(F.when(F.col(name).isNotNull() & ~blank, n)), F.lit(0)).cast("bigint")
-            .alias(f"{name}__blanks"),
-            F.coalesce(F.sum(F.when(_unparsable(name, dtypes[name]), n)), F.lit(0)).cast("bigint")
-            .alias(f"{name}__unparsable"),
-        ]
+        blank = ~is_present(name) if dtypes[name] == "string" else F.lit(False)
+        found |= {f"{name}__nulls": F.col(name).isNull(), f"{name}__blanks": F.col(name).isNotNull() & blank,
+                  f"{name}__unparsable": _unparsable(name, dtypes[name])}
+    row = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    findings = F.concat(*[F.when(condition, "1").otherwise("0") for condition in found.values()])
+    copies = (df.select(F.unhex(F.sha2(row, 256)).alias("_row"), findings.alias("_findings"))
+              .groupBy("_row", "_findings").agg(F.count(F.lit(1)).alias("_copies")))
+    n = F.col("_copies")
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
+
+    aggs = [total(n).alias("_rows"), total(n - 1).alias("_repeats"),
+            *[total(F.when(F.substring("_findings", k, 1) == "1", n)).alias(name) for k, name in enumerate(found, 1)]]
     counts = copies.agg(*aggs)
     rows = F.array(
         *[F.struct(
