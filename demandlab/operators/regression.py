@@ -11,7 +11,7 @@ pulled into one task as a list, and no Python code runs per row.
 Groups that cannot be fitted are labelled by ``fit_status``, first match wins:
 
 * ``too_few_points``  - fewer than two usable points; no coefficients.
-* ``constant_price``  - every point has the same log price; no coefficients.
+* ``constant_price``  - all log prices lie within 1e-9, so they differ by rounding at most; no coefficients.
 * ``constant_demand`` - every point has the same log demand; slope 0, intercept the mean.
 * ``exact_fit``       - two points, or residual sum of squares <= 1e-12 of the total.
 * ``ok``              - everything computed.
@@ -28,16 +28,19 @@ from pyspark.sql import functions as F
 from demandlab.functions.tdist import t_quantile, t_two_sided_pvalue
 
 EXACT_FIT_TOLERANCE = 1e-12
+# Log prices closer than this differ only by rounding.
+SAME_LOG_PRICE = 1e-9
 
 
-def _finite(c: Column) -> Column:
+def finite(c: Column) -> Column:
+    """True for numbers, false for NaN and the infinities, null for null."""
     # NaN sorts above +inf in Spark, so this rejects NaN, both infinities and null.
     return F.abs(c) < F.lit(float("inf"))
 
 
 def usable(points: DataFrame) -> DataFrame:
     """Points whose x and y are finite: the ones every fit uses."""
-    return points.where(_finite(F.col("x")) & _finite(F.col("y")))
+    return points.where(finite(F.col("x")) & finite(F.col("y")))
 
 
 def _centred(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +51,7 @@ def _centred(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     one-pass updates leave rounding noise of the size of the residual sum.
     """
     w = Window.partitionBy(*keys)
-    ok = _finite(F.col("x")) & _finite(F.col("y"))
+    ok = finite(F.col("x")) & finite(F.col("y"))
     x = F.when(ok, F.col("x"))
     y = F.when(ok, F.col("y"))
     return points.select(
@@ -93,7 +96,7 @@ def with_fit(moments: DataFrame) -> DataFrame:
     slope = F.try_divide(F.col("sxy"), F.col("sxx"))
     sse = F.greatest(F.col("syy") - F.col("sxy") * slope, F.lit(0.0))
     status = (F.when(n < 2, "too_few_points")
-              .when(F.col("min_x") == F.col("max_x"), "constant_price")
+              .when(F.col("max_x") - F.col("min_x") <= SAME_LOG_PRICE, "constant_price")
               .when(F.col("min_y") == F.col("max_y"), "constant_demand")
               .when((n == 2) | (sse <= EXACT_FIT_TOLERANCE * F.col("syy")), "exact_fit")
               .otherwise("ok"))
@@ -383,10 +386,14 @@ def linear_elasticity(daily: DataFrame, keys: Sequence[str] = ("product_id",)) -
     )
 
 
+def weekend(day: str) -> Column:
+    """1 on Saturdays and Sundays, else 0."""
+    return F.when(F.dayofweek(day).isin(1, 7), 1.0).otherwise(0.0)
+
+
 def _two_regressor_moments(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Centred second moments of (x, w, y) per group over usable points, w = weekend flag."""
-    d = usable(points).withColumn(
-        "w", F.when(F.dayofweek("sale_date").isin(1, 7), 1.0).otherwise(0.0))
+    d = usable(points).withColumn("w", weekend("sale_date"))
     n = F.count(F.lit(1))
 
     def s(a: str, b: str) -> Column:
@@ -394,7 +401,7 @@ def _two_regressor_moments(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     return d.groupBy(*keys).agg(
         n.alias("n_obs"),
-        F.avg("x").alias("mx"), F.avg("w").alias("mw"), F.avg("y").alias("my"),
+        F.avg("x").alias("mean_x"), F.avg("w").alias("mean_w"), F.avg("y").alias("mean_y"),
         s("x", "x").alias("sxx"), s("w", "w").alias("sww"), s("x", "w").alias("sxw"),
         s("x", "y").alias("sxy"), s("w", "y").alias("swy"),
         F.min("x").alias("min_x"), F.max("x").alias("max_x"),
@@ -413,7 +420,11 @@ def exog_elasticity(points: DataFrame, keys: Sequence[str] = ("product_id",)) ->
     ``singular`` (all coefficients null) when fewer than four points or when
     the three columns are exactly linearly dependent.
     """
-    m = _two_regressor_moments(points, keys)
+    return exog_fit(_two_regressor_moments(points, keys), keys)
+
+
+def exog_fit(m: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``exog_elasticity`` from the moments of x, w and y."""
     singular = ((F.col("n_obs") < 4)
                 | (F.col("min_x") == F.col("max_x"))
                 | (F.col("min_w") == F.col("max_w"))
@@ -421,7 +432,7 @@ def exog_elasticity(points: DataFrame, keys: Sequence[str] = ("product_id",)) ->
     det = F.col("sxx") * F.col("sww") - F.col("sxw") ** 2
     bx = F.try_divide(F.col("sxy") * F.col("sww") - F.col("swy") * F.col("sxw"), det)
     bw = F.try_divide(F.col("swy") * F.col("sxx") - F.col("sxy") * F.col("sxw"), det)
-    b0 = F.col("my") - bx * F.col("mx") - bw * F.col("mw")
+    b0 = F.col("mean_y") - bx * F.col("mean_x") - bw * F.col("mean_w")
 
     def co(c: Column) -> Column:
         return F.when(~singular, c)
@@ -439,16 +450,20 @@ def ridge_elasticity(points: DataFrame, keys: Sequence[str] = ("product_id",), l
     Minimizes ``sum((y - b0 - bx x - bw w)^2) + lam (bx^2 + bw^2)`` on the
     raw regressors; centring removes the intercept, leaving a 2x2 system.
     """
+    return ridge_fit(_two_regressor_moments(points, keys), keys, lam)
+
+
+def ridge_fit(m: DataFrame, keys: Sequence[str], lam: float = 1.0) -> DataFrame:
+    """``ridge_elasticity`` from the moments of x, w and y."""
     if lam <= 0:
         raise ValueError("lam must be positive")
-    m = _two_regressor_moments(points, keys)
     a11 = F.col("sxx") + lam
     a22 = F.col("sww") + lam
     a12 = F.col("sxw")
     det = a11 * a22 - a12 ** 2
     bx = (F.col("sxy") * a22 - F.col("swy") * a12) / det
     bw = (F.col("swy") * a11 - F.col("sxy") * a12) / det
-    b0 = F.col("my") - bx * F.col("mx") - bw * F.col("mw")
+    b0 = F.col("mean_y") - bx * F.col("mean_x") - bw * F.col("mean_w")
     enough = F.col("n_obs") >= 2
     return m.select(
         *keys, "n_obs",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.functions.tdist import t_two_sided_pvalue
-from demandlab.operators import demand, regression as R, scoring, trees
+from demandlab.operators import demand, regression as R, scoring, trees, weekly_moments
 from demandlab.operators.demand import as_date
 from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import DEFAULT_TRAIN_DATE, DEFAULT_WEEKS, sales_lines
@@ -30,9 +30,9 @@ def points_at(lines: DataFrame, train_date) -> DataFrame:
     return demand.log_features(daily).withColumn("train_date", F.lit(as_date(train_date)))
 
 
-def points_at_cutoffs(lines: DataFrame, cutoffs: Sequence, skip_pairs: DataFrame | None = None) -> DataFrame:
+def points_at_cutoffs(lines: DataFrame, cutoffs: Sequence) -> DataFrame:
     """Log-feature points of every product at every cutoff, as each cutoff saw them."""
-    return demand.log_features(demand.demand_snapshots(lines, cutoffs, skip_pairs))
+    return demand.log_features(demand.demand_snapshots(lines, cutoffs))
 
 
 def fits_at(lines: DataFrame, train_date) -> DataFrame:
@@ -88,14 +88,19 @@ def ridge_elasticity(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_
     return R.ridge_elasticity(points_at(sales_lines(spark, tables, train_date), train_date), lam=lam)
 
 
+def fits_at_cutoffs(lines: DataFrame, cutoffs: Sequence) -> DataFrame:
+    """The fit of every product at every cutoff, from running sums over its daily series."""
+    return R.with_fit(weekly_moments.log_moments(demand.daily_parts(lines, max(cutoffs)), cutoffs))
+
+
 def backfill_fits(lines: DataFrame, cutoffs: Sequence, product_ids=None) -> DataFrame:
     """Fit and quality per product at every cutoff, each from the data that cutoff could see.
 
     ``product_ids`` restricts the products (exact ids); the filter is applied
     to the lines, so it reaches the scan.
     """
-    pts = points_at_cutoffs(demand.only_products(lines, product_ids), cutoffs)
-    return R.fit_quality(R.fit_groups(pts, KEYS)).select(*FIT_OUTPUT, "r2", "f_pvalue")
+    fits = fits_at_cutoffs(demand.only_products(lines, product_ids), cutoffs)
+    return R.fit_quality(fits).select(*FIT_OUTPUT, "r2", "f_pvalue")
 
 
 def backfill_elasticity(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
@@ -128,7 +133,7 @@ def fit_status_summary(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DAT
                        weeks: int = DEFAULT_WEEKS) -> DataFrame:
     """Number of products per fit status at each weekly cutoff."""
     cutoffs = demand.weekly_cutoffs(start, weeks)
-    fits = R.fit_groups(points_at_cutoffs(sales_lines(spark, tables, max(cutoffs)), cutoffs), KEYS)
+    fits = fits_at_cutoffs(sales_lines(spark, tables, max(cutoffs)), cutoffs)
     return fits.groupBy("train_date", "fit_status").agg(F.count(F.lit(1)).alias("products"))
 
 

@@ -95,7 +95,7 @@ WITH p AS (
   SELECT *, CASE WHEN sxx > 0 THEN greatest(syy - sxy * sxy / sxx, 0) END AS sse0 FROM m
 ), f AS (
   SELECT *, CASE WHEN n_obs < 2 THEN 'too_few_points'
-                 WHEN min_x = max_x THEN 'constant_price'
+                 WHEN max_x - min_x <= 1e-9 THEN 'constant_price'
                  WHEN min_y = max_y THEN 'constant_demand'
                  WHEN n_obs = 2 OR sse0 <= 1e-12 * syy THEN 'exact_fit'
                  ELSE 'ok' END AS fit_status

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from demandlab.operators import demand, regression as R
 from demandlab.plans import etl, fitting
 from demandlab.plans import sql_common as sql
-from demandlab.plans.fitting import FIT_OUTPUT, KEYS, points_at, points_at_cutoffs
+from demandlab.plans.fitting import FIT_OUTPUT, KEYS, points_at
 from demandlab.plans.inputs import (
     DEFAULT_EXPERIMENT, DEFAULT_EXPERIMENT_ID, DEFAULT_TRAIN_DATE, ORDER_ITEMS, ORDERS, sales_lines,
 )
@@ -98,9 +98,7 @@ def backfill_resume(spark: SparkSession, tables: str, start=RESUME_START, weeks:
 
     Finished means a FINISHED tracker run of ``experiment_id`` whose
     parameters name the product and the date, or any run already appended
-    to this history for ``experiment``.  Pairs are removed from the points
-    before fitting, so finished pairs cost no regression work, and a second
-    resume finds nothing left.
+    to this history for ``experiment``.  A second resume finds nothing left.
     """
     path = _history_path(spark, history_path, "backfill_resume")
     done = finished_pairs(read_table(spark, tables, "model_runs"), experiment_id)
@@ -112,10 +110,11 @@ def backfill_resume(spark: SparkSession, tables: str, start=RESUME_START, weeks:
     skip = done.select("product_id", F.col("train_day").try_cast("date").alias("train_date"),
                        "train_day").where(F.date_format("train_date", "yyyy-MM-dd") == F.col("train_day"))
     cutoffs = demand.weekly_cutoffs(start, weeks)
-    todo = points_at_cutoffs(sales_lines(spark, tables, max(cutoffs)), cutoffs, skip)
+    todo = (fitting.fits_at_cutoffs(sales_lines(spark, tables, max(cutoffs)), cutoffs)
+            .join(skip, KEYS, "left_anti"))
     ensure_checkpoint_dir(spark)
     # Checkpointed so the append and the returned quality columns share one computation.
-    fits = R.fit_quality(R.fit_groups(todo, KEYS)).select(*FIT_OUTPUT, "r2", "f_pvalue").checkpoint(eager=True)
+    fits = R.fit_quality(todo).select(*FIT_OUTPUT, "r2", "f_pvalue").checkpoint(eager=True)
     appended = history.append_runs(spark, fits.select(*FIT_OUTPUT), path, experiment, logged_at, cutoffs)
     quality_cols = fits.select(*KEYS, "r2", "f_pvalue")
     return (appended.select(*FIT_OUTPUT).join(quality_cols, KEYS, "left")
