@@ -369,20 +369,24 @@ def linear_elasticity(daily: DataFrame, keys: Sequence[str] = ("product_id",)) -
     """Slope of demand on price (not logged) times mean price over mean demand, per group."""
     d = daily.where(F.col("price").isNotNull() & ~F.isnan("price"))
     demand = F.col("demand").cast("double")
-    m = d.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_obs"),
-        F.avg("price").alias("mean_price"),
-        F.avg(demand).alias("mean_demand"),
-        F.regr_slope(demand, F.col("price")).alias("_slope"),
-        F.min("price").alias("_pmin"), F.max("price").alias("_pmax"),
-        F.min("demand").alias("_dmin"), F.max("demand").alias("_dmax"),
-    )
-    slope = (F.when((F.col("n_obs") < 2) | (F.col("_pmin") == F.col("_pmax")), F.lit(None).cast("double"))
-             .when(F.col("_dmin") == F.col("_dmax"), F.lit(0.0))
-             .otherwise(F.col("_slope")))
+    n = F.count(F.lit(1))
+    return linear_fit(d.groupBy(*keys).agg(
+        n.alias("n_obs"),
+        F.avg("price").alias("mean_p"), F.avg(demand).alias("mean_q"),
+        (F.covar_pop("price", "price") * n).alias("spp"), (F.covar_pop("price", demand) * n).alias("spq"),
+        F.min("price").alias("min_p"), F.max("price").alias("max_p"),
+        F.min("demand").alias("min_q"), F.max("demand").alias("max_q"),
+    ), keys)
+
+
+def linear_fit(m: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``linear_elasticity`` from the moments of price ``p`` and demand ``q``."""
+    slope = (F.when((F.col("n_obs") < 2) | (F.col("min_p") == F.col("max_p")), F.lit(None).cast("double"))
+             .when(F.col("min_q") == F.col("max_q"), F.lit(0.0))
+             .otherwise(F.try_divide("spq", "spp")))
     return m.select(
-        *keys, "n_obs", "mean_price", "mean_demand", slope.alias("slope"),
-        (slope * F.col("mean_price") / F.col("mean_demand")).alias("elasticity"),
+        *keys, "n_obs", F.col("mean_p").alias("mean_price"), F.col("mean_q").alias("mean_demand"),
+        slope.alias("slope"), (slope * F.col("mean_p") / F.col("mean_q")).alias("elasticity"),
     )
 
 
@@ -420,28 +424,9 @@ def exog_elasticity(points: DataFrame, keys: Sequence[str] = ("product_id",)) ->
     ``singular`` (all coefficients null) when fewer than four points or when
     the three columns are exactly linearly dependent.
     """
-    return exog_fit(_two_regressor_moments(points, keys), keys)
-
-
-def exog_fit(m: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``exog_elasticity`` from the moments of x, w and y."""
-    singular = ((F.col("n_obs") < 4)
-                | (F.col("min_x") == F.col("max_x"))
-                | (F.col("min_w") == F.col("max_w"))
-                | ((F.col("min_x_we") == F.col("max_x_we")) & (F.col("min_x_wd") == F.col("max_x_wd"))))
-    det = F.col("sxx") * F.col("sww") - F.col("sxw") ** 2
-    bx = F.try_divide(F.col("sxy") * F.col("sww") - F.col("swy") * F.col("sxw"), det)
-    bw = F.try_divide(F.col("swy") * F.col("sxx") - F.col("sxy") * F.col("sxw"), det)
-    b0 = F.col("mean_y") - bx * F.col("mean_x") - bw * F.col("mean_w")
-
-    def co(c: Column) -> Column:
-        return F.when(~singular, c)
-
-    return m.select(
-        *keys, "n_obs", co(b0).alias("intercept"), co(bx).alias("elasticity"),
-        co(bw).alias("weekend_effect"),
-        F.when(singular, "singular").otherwise("ok").alias("status"),
-    )
+    m = _two_regressor_moments(points, keys).withColumn("_fit", exog_coefficients())
+    return m.select(*keys, "n_obs", "_fit.*",
+                    F.when(F.col("_fit.elasticity").isNull(), "singular").otherwise("ok").alias("status"))
 
 
 def ridge_elasticity(points: DataFrame, keys: Sequence[str] = ("product_id",), lam: float = 1.0) -> DataFrame:
@@ -450,24 +435,34 @@ def ridge_elasticity(points: DataFrame, keys: Sequence[str] = ("product_id",), l
     Minimizes ``sum((y - b0 - bx x - bw w)^2) + lam (bx^2 + bw^2)`` on the
     raw regressors; centring removes the intercept, leaving a 2x2 system.
     """
-    return ridge_fit(_two_regressor_moments(points, keys), keys, lam)
+    m = _two_regressor_moments(points, keys).withColumn("_fit", ridge_coefficients(lam))
+    return m.select(*keys, "n_obs", "_fit.*")
+
+
+def exog_coefficients() -> Column:
+    """The coefficients of ``exog_elasticity`` from the moments of x, w and y; null where singular."""
+    singular = ((F.col("n_obs") < 4)
+                | (F.col("min_x") == F.col("max_x"))
+                | (F.col("min_w") == F.col("max_w"))
+                | ((F.col("min_x_we") == F.col("max_x_we")) & (F.col("min_x_wd") == F.col("max_x_wd"))))
+    return _coefficients(0.0, ~singular)
 
 
-def ridge_fit(m: DataFrame, keys: Sequence[str], lam: float = 1.0) -> DataFrame:
-    """``ridge_elasticity`` from the moments of x, w and y."""
+def ridge_coefficients(lam: float = 1.0) -> Column:
+    """The coefficients of ``ridge_elasticity`` from the moments of x, w and y; null below two points."""
     if lam <= 0:
         raise ValueError("lam must be positive")
+    return _coefficients(float(lam), F.col("n_obs") >= 2)
+
+
+def _coefficients(lam: float, defined: Column) -> Column:
+    """Solves the centred 2x2 system of x and w, with ``lam`` added to its diagonal."""
     a11 = F.col("sxx") + lam
     a22 = F.col("sww") + lam
     a12 = F.col("sxw")
     det = a11 * a22 - a12 ** 2
-    bx = (F.col("sxy") * a22 - F.col("swy") * a12) / det
-    bw = (F.col("swy") * a11 - F.col("sxy") * a12) / det
+    bx = F.try_divide(F.col("sxy") * a22 - F.col("swy") * a12, det)
+    bw = F.try_divide(F.col("swy") * a11 - F.col("sxy") * a12, det)
     b0 = F.col("mean_y") - bx * F.col("mean_x") - bw * F.col("mean_w")
-    enough = F.col("n_obs") >= 2
-    return m.select(
-        *keys, "n_obs",
-        F.when(enough, b0).alias("intercept"),
-        F.when(enough, bx).alias("elasticity"),
-        F.when(enough, bw).alias("weekend_effect"),
-    )
+    return F.struct(F.when(defined, b0).alias("intercept"), F.when(defined, bx).alias("elasticity"),
+                    F.when(defined, bw).alias("weekend_effect"))

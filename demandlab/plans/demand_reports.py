@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlab.operators import demand, profile
+from demandlab.operators import baskets, demand, profile
 from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import (
-    DEFAULT_LEGACY_TRAIN_DATE, DEFAULT_TRAIN_DATE, DEFAULT_WEEKS, daily_at, legacy_lines,
+    DEFAULT_LEGACY_TRAIN_DATE, DEFAULT_TRAIN_DATE, DEFAULT_WEEKS, daily_at, landing_items, legacy_lines,
     sales_lines, tracked_products,
 )
+from demandlab.session import ensure_checkpoint_dir
 
 
 def order_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,6 +126,17 @@ def promotion_uplift(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_
     return profile.promotion_uplift(promotion_days(spark, tables, train_date))
 
 
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of products found in the same orders, with lift: above 1 they meet more often than by chance.
+
+    The distinct products of each order are checkpointed, since pairs, single
+    products and the number of orders are all counted from them.
+    """
+    ensure_checkpoint_dir(spark)
+    held = landing_items(spark, tables).select("order_id", "product_id").distinct()
+    return baskets.bought_together(held.checkpoint(eager=True))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries above, at their defaults.
 ORDER_LINES_SQL = sql.LINES
 SALES_AS_OF_SQL = sql.sales("2018-01-01")
@@ -232,3 +244,11 @@ SELECT product_id, count(CASE WHEN promo THEN 1 END) AS promotion_days,
        avg(CASE WHEN regular THEN demand END) AS regular_mean_demand,
        avg(CASE WHEN promo THEN demand END) / avg(CASE WHEN regular THEN demand END) AS uplift
 FROM k GROUP BY product_id"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM oltp_prod_order_item),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT l.product_id AS product_a, r.product_id AS product_b, count(*) AS n_together
+      FROM b l JOIN b r ON l.order_id = r.order_id AND l.product_id < r.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, n_together, a.n AS n_a, c.n AS n_b,
+       n_together * (SELECT count(DISTINCT order_id) FROM b)::DOUBLE / (a.n * c.n) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n c ON c.product_id = product_b"""

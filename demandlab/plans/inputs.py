@@ -105,3 +105,8 @@ def tracked_products(spark: SparkSession, root: str) -> DataFrame:
 
 def price_grid(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "price_grid")
+
+
+def product_list(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension: one row per product with its category and the date it was listed."""
+    return read_table(spark, root, "oltp_prod_product")

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.operators import demand, regression as R
+from demandlab.operators import demand, models, regression as R, scoring
 from demandlab.plans import etl, fitting
 from demandlab.plans import sql_common as sql
 from demandlab.plans.fitting import FIT_OUTPUT, KEYS, points_at
 from demandlab.plans.inputs import (
     DEFAULT_EXPERIMENT, DEFAULT_EXPERIMENT_ID, DEFAULT_TRAIN_DATE, ORDER_ITEMS, ORDERS, sales_lines,
+    tracked_products,
 )
 from demandlab.session import ensure_checkpoint_dir, new_work_dir
 from demandlab.sources import history, lake
 from demandlab.sources.tables import read_table
 
 DEFAULT_LOG_TIME = dt.datetime(2018, 1, 1, 3, 0, 0)
+COMPARED_DATES = (dt.date(2018, 1, 1), dt.date(2018, 1, 8), dt.date(2018, 1, 15))
 # The resumable backfill spans 56 weekly cutoffs from the first training date.
 RESUME_START = dt.date(2017, 10, 2)
 RESUME_WEEKS = 56
@@ -82,6 +84,28 @@ def weekly_refresh(spark: SparkSession, landing_root: str, train_date=DEFAULT_TR
     return history.append_runs(spark, fits, path, experiment, logged_at, [train_date])
 
 
+def retrain_and_compare(spark: SparkSession, tables: str, train_dates: Sequence = COMPARED_DATES,
+                        experiment: str = DEFAULT_EXPERIMENT, price: float = 100.0,
+                        lake_root: str | None = None, history_path: str | None = None) -> DataFrame:
+    """Run the weekly refresh for each of ``train_dates``, then compare the tracked products over these weeks.
+
+    The comparison reads the history that the refreshes wrote: elasticity,
+    points and simulated demand at ``price`` from the newest run of each week
+    and product, null where there is none.
+    """
+    root = lake_root or new_work_dir(spark, "retrain_and_compare")
+    path = history_path or f"{root}/model_history"
+    for d in train_dates:  # one refresh a week, each over all products
+        weekly_refresh(spark, tables, d, experiment, dt.datetime.now(dt.UTC).replace(tzinfo=None), root, path)
+    newest = F.max(F.struct("logged_at", "run_id", "n_obs", "elasticity", "intercept")).alias("_run")
+    runs = history.read_history(spark, path, experiment).groupBy("train_date", "product_id").agg(newest)
+    return (models.selection_grid(tracked_products(spark, tables), train_dates)
+            .join(runs, ["train_date", "product_id"], "left")
+            .select("train_date", "product_id", "_run.*")
+            .select("train_date", "product_id", "n_obs", "elasticity",
+                    scoring.slider_demand(F.lit(float(price))).alias("demand")))
+
+
 def finished_pairs(runs: DataFrame, experiment_id: str = DEFAULT_EXPERIMENT_ID) -> DataFrame:
     """(product_id, train_date string) of the tracker's finished runs of one experiment."""
     return (runs.where((F.col("status") == "FINISHED") & (F.col("experiment_id") == experiment_id)
@@ -137,3 +161,8 @@ WHERE NOT EXISTS (
   SELECT 1 FROM model_runs r
   WHERE r.status = 'FINISHED' AND r.experiment_id = '1' AND r.params_product_id = c.product_id
     AND r.params_train_date = strftime(c.train_date, '%Y-%m-%d'))"""
+RETRAIN_AND_COMPARE_SQL = f"""
+SELECT d.train_date, p.product_id, f.n_obs, f.elasticity, exp(f.intercept + f.elasticity * ln(100)) - 1 AS demand
+FROM (SELECT DISTINCT product_id FROM tracked_products) p
+CROSS JOIN (SELECT unnest([DATE '2018-01-01', DATE '2018-01-08', DATE '2018-01-15']) AS train_date) d
+LEFT JOIN ({fitting.BACKFILL_ELASTICITY_SQL}) f ON f.product_id = p.product_id AND f.train_date = d.train_date"""

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("oltp_prod_order", "oltp_prod_order_item", "pedido", "item_pedido", "model_runs",
-          "price_grid", "tracked_products")
+          "price_grid", "tracked_products", "oltp_prod_product", "oltp_prod_order_update")
 
 
 def duck(tables_dir: str):

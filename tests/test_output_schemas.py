@@ -2,9 +2,18 @@
 
 import pytest
 
-from demandlab.plans import demand_reports, etl, fitting, live, model_reports, training, weekly
+from demandlab.plans import (
+    backtests, categories, demand_reports, etl, fitting, live, model_reports, restatement, training, weekly,
+)
 
 SCHEMAS = {
+    "restate_demand": (restatement.restate_demand, "product_id string, sale_date date, old_price double, new_price double, old_demand bigint, new_demand bigint"),
+    "retrain_and_compare": (training.retrain_and_compare, "train_date date, product_id string, n_obs bigint, elasticity double, demand double"),
+    "backtest_methods": (backtests.backtest_methods, "product_id string, method string, n_test bigint, mae double, best boolean"),
+    "weekly_price_review": (backtests.weekly_price_review, "product_id string, week_start date, prev_price double, price double, prev_units bigint, units bigint, price_change double, units_change double, predicted_change double"),
+    "weekly_elasticity_by_category": (categories.weekly_elasticity_by_category, "category string, train_date date, n_products bigint, n_obs bigint, elasticity double"),
+    "cold_start_elasticity": (categories.cold_start_elasticity, "product_id string, category string, n_days bigint, elasticity double, source string"),
+    "products_bought_together": (demand_reports.products_bought_together, "product_a string, product_b string, n_together bigint, n_a bigint, n_b bigint, lift double"),
     "backfill_outputs": (weekly.backfill_outputs, "table_name string, train_date date, row_count bigint"),
     "promotion_uplift": (demand_reports.promotion_uplift, "product_id string, promotion_days bigint, "
                                                           "regular_days bigint, promotion_mean_demand double, "

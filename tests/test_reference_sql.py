@@ -10,7 +10,9 @@ import os
 
 import pytest
 
-from demandlab.plans import demand_reports, etl, fitting, live, model_reports, training, weekly
+from demandlab.plans import (
+    backtests, categories, demand_reports, etl, fitting, live, model_reports, restatement, training, weekly,
+)
 from tests.frames import compare, duck
 
 CASES = {
@@ -79,6 +81,16 @@ CASES = {
     "backfill_outputs": (weekly.backfill_outputs, weekly.BACKFILL_OUTPUTS_SQL),
     "promotion_days": (demand_reports.promotion_days, demand_reports.PROMOTION_DAYS_SQL),
     "promotion_uplift": (demand_reports.promotion_uplift, demand_reports.PROMOTION_UPLIFT_SQL),
+    "products_bought_together": (demand_reports.products_bought_together,
+                                 demand_reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "weekly_elasticity_by_category": (categories.weekly_elasticity_by_category,
+                                      categories.WEEKLY_ELASTICITY_BY_CATEGORY_SQL),
+    "cold_start_elasticity": (categories.cold_start_elasticity, categories.COLD_START_ELASTICITY_SQL),
+    "backtest_methods": (backtests.backtest_methods, backtests.BACKTEST_METHODS_SQL),
+    "weekly_price_review": (backtests.weekly_price_review, backtests.WEEKLY_PRICE_REVIEW_SQL),
+    "merge_order_updates": (restatement.merge_order_updates, restatement.MERGE_ORDER_UPDATES_SQL),
+    "restate_demand": (restatement.restate_demand, restatement.RESTATE_DEMAND_SQL),
+    "retrain_and_compare": (training.retrain_and_compare, training.RETRAIN_AND_COMPARE_SQL),
     "stream_landing_items": (live.stream_landing_items, live.STREAM_LANDING_ITEMS_SQL),
     "streaming_order_ingest": (live.streaming_order_ingest, live.STREAMING_ORDER_INGEST_SQL),
     "streaming_daily_demand": (live.streaming_daily_demand, live.STREAMING_DAILY_DEMAND_SQL),
