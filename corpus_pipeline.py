@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the token pieces of all texts in training sequences."""
-    return packing.pack_documents(docs)
+    """Places the token pieces of all texts, with their ids, in training sequences."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table of ``sf_dir``; returns the packed pieces."""
+    """All stages over the documents table of ``sf_dir``; returns the packed pieces with their token ids."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
