@@ -90,6 +90,18 @@ def _cosine(a: str, b: str) -> Column:
     return dot(a, b) / F.sqrt(dot(a, a) * dot(b, b))
 
 
+def _search_all(copies: DataFrame, short: DataFrame, k: int) -> DataFrame:
+    """``query, node, score``: the ``k`` nearest of all vectors for each node of ``short``, searched in blocks."""
+    blocks = -(-copies.count() // PART_VECTORS)
+    members = copies.select("node", "vector", F.pmod(F.xxhash64("node"), F.lit(blocks)).alias("block"))
+    queries = copies.join(short, "node", "left_semi").select(
+        F.col("node").alias("query"), F.col("vector").alias("asked"), F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("against"))
+    found = queries.groupBy("against").cogroup(members.groupBy("block")).applyInArrow(
+        _search(k), "query long, node long, score double")
+    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    return found.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= k).drop("nth")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 10, probes: int = 8,
                        seed: int = 0) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest other rows found for each query, nearest first.
@@ -103,7 +115,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, tables:
 
     Equal vectors are searched once, with their ``k + 1`` smallest ids, which
     are the only ones a query can need.  A crowded bucket is dealt over
-    several tasks, each of which sees all of the bucket's queries.
+    several tasks, each of which sees all of the bucket's queries.  Queries
+    whose buckets hold fewer than ``k`` others are compared with all vectors.
     """
     good = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("asks")).where(
@@ -130,8 +143,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, tables:
              .cogroup(members.select("node", "vector", "bucket", "part").groupBy("bucket", "part"))
              .applyInArrow(_search(k + 1), "query long, node long, score double"))
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    found = (found.groupBy("query", "node").agg(F.max("score").alias("score"))
-             .withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= k + 1))
+    found = stored(found.groupBy("query", "node").agg(F.max("score").alias("score"))
+             .withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= k + 1).drop("nth"), "found")
+
+    # A query counts among its own finds, so it needs more than k ids.
+    served = (found.join(copies.select("node", F.size("ids").alias("n")), "node").groupBy("query").agg(F.sum("n").alias("n"))
+              .where(F.col("n") > k).select(F.col("query").alias("node")))
+    short = stored(asking.select("node").distinct().join(served, "node", "left_anti"), "short")
+    if not short.isEmpty():
+        found = found.join(short.select(F.col("node").alias("query")), "query", "left_anti").unionByName(
+            _search_all(copies, short, k + 1))
 
     exact = (found.join(copies.select(F.col("node").alias("query"), F.col("vector").alias("a")), "query")
              .join(copies.select("node", F.col("vector").alias("b"), "ids"), "node")
