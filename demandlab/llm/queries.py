@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.llm import credentials, mixing, near_duplicates, neighbours, packing, sharding, token_counts, toxicity
+from demandlab.llm import (
+    credentials, mixing, near_duplicates, neighbours, packing, pieces, sharding, token_counts, toxicity,
+)
 from demandlab.llm.storage import stored
 
 
@@ -34,6 +36,15 @@ def token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"))
 
 
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's pieces and of the text that they give back."""
+    encoded = pieces.encode_pieces(_table(spark, tables_dir, "documents"))
+    return pieces.decode_pieces(encoded.select("doc_id", "ids")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents in 8 shards of a hash tree, beside the shard each would have with a ninth."""
     shards = sharding.assign_shards(_table(spark, tables_dir, "documents"), sharding.even_shards(8),
