@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -115,9 +116,10 @@ class Normaliser:
             return b"", np.zeros(1, np.int64)
         if self.map is None and not self.trim:
             source = np.frombuffer(text, np.uint8)
-            widths = np.where(source == 32, len(space), 1)
+            widths = 1 + (len(space) - 1) * (source == 32).astype(np.int8)
             front = space if self.space_in_front else b""
-            places = np.concatenate([np.zeros(len(front), np.int64), np.repeat(np.arange(len(text)), widths), [len(text)]])
+            places = np.repeat(np.arange(len(text) + 1, dtype=np.int32), np.append(widths, 1))
+            places = np.concatenate([np.zeros(len(front), np.int32), places])
             return front + text.replace(b" ", space), places
         out: list[bytes] = []
         places: list[int] = []
@@ -170,10 +172,12 @@ class Encoder:
         return [len(p.encode()) if i == self.unknown else int(self.piece_widths[i])
                 for i, p in zip(ids, self.processor.encode(word, out_type=str))]
 
-    def learn(self, words: list[str]) -> None:
-        new = [w for w in words if w not in self.codes]
-        if not new:
-            return
+    def _codes(self, words: list[str]) -> np.ndarray:
+        """Where each word is remembered; -1 if it isn't."""
+        return np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
+
+    def learn(self, new: list[str]) -> None:
+        """Segments words that are not remembered yet."""
         known = self.processor.encode(new, num_threads=1)
         ids = np.array([i for own in known for i in own], np.int32)
         widths = self.piece_widths[ids]
@@ -198,12 +202,15 @@ class Encoder:
             words += _WORD.findall(normal.decode()) if self.by_word else [normal.decode()] if normal else []
             word_ends.append(len(words))
             sources.append(places)
-        coded = pa.array(words, pa.large_string()).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.codes) + len(distinct) > REMEMBERED:
+        codes = self._codes(words)
+        unseen = np.flatnonzero(codes < 0)
+        if len(self.codes) + len(unseen) > REMEMBERED:
             self.forget()
-        self.learn(distinct)
-        codes = np.fromiter(map(self.codes.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+            unseen = np.arange(len(words))
+        if len(unseen):
+            new = [words[k] for k in unseen]
+            self.learn(list(dict.fromkeys(new)))
+            codes[unseen] = self._codes(new)
         first, count = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
         piece_ends = np.concatenate([[0], np.cumsum(count)])
         at = np.repeat(first - piece_ends[:-1], count) + np.arange(piece_ends[-1])
@@ -282,7 +289,9 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
         for batch in batches:
             sizes = pc.list_value_length(batch.column(at)).fill_null(0).to_numpy(zero_copy_only=False)
             for part in _parts(batch, sizes, PART_BYTES):
-                texts = [decoder.decode(ids or []) for ids in part.column(at).to_pylist()]
+                ids, own = part.column(at), pc.list_value_length(part.column(at)).fill_null(0)
+                stops = np.cumsum(own.to_numpy(zero_copy_only=False))[:-1]
+                texts = [decoder.decode(piece) for piece in np.split(ids.flatten().to_numpy(), stops)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names)
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
