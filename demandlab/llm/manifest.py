@@ -50,7 +50,8 @@ def proof_digest(proof: Column) -> Column:
 
 def _numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Adds ``place`` (from 0, by ``order``) and ``count`` within each ``tree``; no task orders a whole tree."""
-    ranged = stored(rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order).select(
+    # Stored first: finding the ranges reads all rows once more.
+    ranged = stored(stored(rows, "rows").repartitionByRange("tree", *order).sortWithinPartitions("tree", *order).select(
         "*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")), "leaves")
     tree = Window.partitionBy("tree")
     parts = (ranged.groupBy("tree", "part").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
