@@ -88,7 +88,8 @@ def main(argv: list[str] | None = None) -> None:
 def _stream(spark, args) -> None:
     import os
 
-    from demandlab.plans.inputs import ORDER_ITEMS, ORDERS, trusted_orders
+    from demandlab.plans import live
+    from demandlab.plans.inputs import ORDER_ITEMS, ORDERS
     from demandlab.sources import lake, landing
     from demandlab.streaming import ingest
 
@@ -102,10 +103,7 @@ def _stream(spark, args) -> None:
                                           lake.layer_path(args.lake, "trusted_live", landing.landing_folder(ORDERS)),
                                           checkpoint, continuous=args.continuous)
     else:
-        q = ingest.streaming_daily_demand(spark, landing.stream_location(args.landing, ORDER_ITEMS, spark),
-                                          lambda: trusted_orders(spark, args.landing),
-                                          lake.layer_path(args.lake, "curated", "daily_demand_changes"),
-                                          checkpoint, continuous=args.continuous)
+        q, _ = live.demand_stream(spark, args.landing, args.lake, continuous=args.continuous)
     if args.continuous:
         q.awaitTermination()
 

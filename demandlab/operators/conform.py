@@ -6,15 +6,16 @@ deduplicated, and values that cannot be parsed become null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.functions.parsing import normalize_status, parse_decimal, parse_wallclock
 
 
-def conform_orders(raw: DataFrame) -> DataFrame:
-    """Typed orders: ids as they are, normalized status, five zone-less timestamps."""
-    return raw.select(
+def _order_columns() -> list[Column]:
+    return [
         F.col("order_id"),
         F.col("customer_id"),
         normalize_status("order_status").alias("order_status"),
@@ -23,7 +24,24 @@ def conform_orders(raw: DataFrame) -> DataFrame:
         parse_wallclock("order_delivered_customer_date").alias("order_delivered_customer_date"),
         parse_wallclock("order_estimated_delivery_date").alias("order_estimated_delivery_date"),
         parse_wallclock("order_purchase_timestamp").alias("order_purchase_timestamp"),
-    )
+    ]
+
+
+def conform_orders(raw: DataFrame) -> DataFrame:
+    """Typed orders: ids as they are, normalized status, five zone-less timestamps."""
+    return raw.select(*_order_columns())
+
+
+def conform_order_updates(raw: DataFrame) -> DataFrame:
+    """Typed versions of orders, each with the time it was read."""
+    return raw.select(*_order_columns(), "extracted_at")
+
+
+def order_version(columns: Sequence[str]) -> Column:
+    """How far a conformed order row got, in a form that can be compared: latest event time, status, then ``_row``."""
+    progress = F.greatest(*[F.col(c) for c in ("order_purchase_timestamp", "order_approved_at",
+                                                "order_delivered_carrier_date", "order_delivered_customer_date")])
+    return F.struct(progress.alias("_p"), F.col("order_status").alias("_s"), F.struct(*columns).alias("_row"))
 
 
 def conform_order_items(raw: DataFrame) -> DataFrame:

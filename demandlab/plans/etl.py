@@ -210,10 +210,7 @@ def quarantine_bad_items(spark: SparkSession, landing_root: str, lake_root: str
 
 def latest_order_versions(orders: DataFrame) -> DataFrame:
     """One row per ``order_id``: the version furthest along (latest event time, then status)."""
-    progress = F.greatest(*[F.col(c) for c in ("order_purchase_timestamp", "order_approved_at",
-                                                "order_delivered_carrier_date", "order_delivered_customer_date")])
-    ranked = F.max(F.struct(progress.alias("_p"), F.col("order_status").alias("_s"),
-                            F.struct(*orders.columns).alias("_row"))).alias("_best")
+    ranked = F.max(conform.order_version(orders.columns)).alias("_best")
     return orders.groupBy("order_id").agg(ranked).select("_best._row.*")
 
 

@@ -19,6 +19,7 @@ from demandlab.operators.demand import as_date
 from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import DEFAULT_TRAIN_DATE, DEFAULT_WEEKS, sales_lines
 from demandlab.session import ensure_checkpoint_dir
+from demandlab.sources import demand_store
 
 KEYS = ["product_id", "train_date"]
 FIT_OUTPUT = ["product_id", "train_date", "n_obs", "elasticity", "intercept", "fit_status"]
@@ -110,6 +111,12 @@ def backfill_elasticity(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DA
     return backfill_fits(sales_lines(spark, tables, max(cutoffs)), cutoffs, product_ids)
 
 
+def fits_of_stored_demand(spark: SparkSession, store: str, start=DEFAULT_TRAIN_DATE, weeks: int = DEFAULT_WEEKS) -> DataFrame:
+    """As ``backfill_elasticity``, from the daily demand that streams keep in ``store``: no order line is read."""
+    moments = weekly_moments.log_moments(demand_store.daily_parts(spark, store), demand.weekly_cutoffs(start, weeks))
+    return R.fit_quality(R.with_fit(moments)).select(*FIT_OUTPUT, "r2", "f_pvalue")
+
+
 def weekly_diagnostics(spark: SparkSession, tables: str, start=DEFAULT_TRAIN_DATE,
                        weeks: int = DEFAULT_WEEKS) -> DataFrame:
     """Per product and weekly cutoff: fit, slope p-value, R², Durbin-Watson and Jarque-Bera in one row.

@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from demandlab.operators import demand, regression
 from demandlab.plans import sql_common as sql
-from demandlab.plans.inputs import ORDER_ITEMS, ORDERS, trusted_orders
+from demandlab.plans.inputs import ORDER_ITEMS, ORDERS
+from demandlab.plans.restatement import MERGED_DAILY_SQL, ORDER_UPDATES
 from demandlab.session import new_work_dir
-from demandlab.sources import lake, landing
+from demandlab.sources import demand_store, lake, landing
 from demandlab.streaming import ingest
 
 
@@ -35,14 +39,43 @@ def streaming_order_ingest(spark: SparkSession, landing_root: str, lake_root: st
     return lake.read_path(spark, trusted)
 
 
+def demand_stream(spark: SparkSession, landing_root: str, lake_root: str, newer_orders: bool = False,
+                  continuous: bool = False) -> tuple[StreamingQuery, str]:
+    """Stream landing order lines and orders into the stored daily demand; returns the stream and the store's folder.
+
+    ``newer_orders`` also follows the extract of new and changed orders.
+    """
+    name = "daily_demand_restated" if newer_orders else "daily_demand_live"
+    store = lake.layer_path(lake_root, "curated", name)
+    items, orders, updates = (landing.stream_location(landing_root, n, spark) if n else None
+                              for n in (ORDER_ITEMS, ORDERS, ORDER_UPDATES if newer_orders else None))
+    query = ingest.live_demand(spark, items, orders, store, os.path.join(lake_root, "_checkpoints", name), updates,
+                               continuous=continuous)
+    return query, store
+
+
 def streaming_daily_demand(spark: SparkSession, landing_root: str, lake_root: str | None = None) -> DataFrame:
-    """Stream the landing order lines into the live daily demand table; returns its current state."""
-    root = _root(spark, lake_root, "streaming_daily_demand")
-    changes = lake.layer_path(root, "curated", "daily_demand_changes")
-    ingest.streaming_daily_demand(spark, landing.stream_location(landing_root, ORDER_ITEMS, spark),
-                                  lambda: trusted_orders(spark, landing_root), changes,
-                                  os.path.join(root, "_checkpoints", "streaming_daily_demand"))
-    return ingest.current_daily_demand(spark, changes, trusted_orders(spark, landing_root))
+    """Stream the landing order lines and orders into the live daily demand table; returns its current state."""
+    _, store = demand_stream(spark, landing_root, _root(spark, lake_root, "streaming_daily_demand"))
+    return demand_store.daily_demand(spark, store)
+
+
+def live_elasticity(spark: SparkSession, landing_root: str, lake_root: str | None = None) -> DataFrame:
+    """Every product's sales and elasticity as of now, from the daily demand that the streams keep current.
+
+    Lines, orders and newer versions of orders are streamed; the fits read the stored daily demand only.
+    """
+    _, store = demand_stream(spark, landing_root, _root(spark, lake_root, "live_elasticity"), newer_orders=True)
+    return demand_summary(demand_store.daily_demand(spark, store))
+
+
+def demand_summary(daily: DataFrame) -> DataFrame:
+    """Per product: days and units sold, last sale date and the fit over its whole daily demand."""
+    fitted = regression.with_group_fit(demand.log_features(daily), ["product_id"])
+    fit = ["n_obs", "elasticity", "intercept", "fit_status"]
+    return fitted.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_days"), F.sum("demand").alias("units"), F.max("sale_date").alias("last_sale_date"),
+        *[F.first(c).alias(c) for c in fit])
 
 
 # Reference SQL (DuckDB, tables as views under their names): what each stream leaves once all files are processed.
@@ -52,3 +85,9 @@ STREAMING_ORDER_INGEST_SQL = sql.TRUSTED_ORDERS
 STREAMING_DAILY_DEMAND_SQL = f"""
 SELECT product_id, CAST(purchase_ts AS DATE) AS sale_date, max(price) AS price, count(*) AS demand
 FROM ({sql.LINES}) WHERE purchase_ts IS NOT NULL GROUP BY 1, 2"""
+LIVE_ELASTICITY_SQL = f"""
+WITH d AS ({MERGED_DAILY_SQL}),
+f AS ({sql.fits(f"SELECT *, {sql.log1p('price')} AS x, ln(1 + demand) AS y FROM d", 'product_id')})
+SELECT product_id, n_days, CAST(units AS BIGINT) AS units, last_sale_date, n_obs, elasticity, intercept, fit_status
+FROM (SELECT product_id, count(*) AS n_days, sum(demand) AS units, max(sale_date) AS last_sale_date FROM d GROUP BY 1)
+JOIN f USING (product_id)"""

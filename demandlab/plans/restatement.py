@@ -112,10 +112,11 @@ FROM ({sql.TRUSTED_ITEMS}) i JOIN ({orders}) o ON i.order_id = o.order_id
 WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2"""
 
 
+MERGED_DAILY_SQL = _daily_sql(MERGE_ORDER_UPDATES_SQL)
 RESTATE_DEMAND_SQL = f"""
 SELECT coalesce(a.product_id, b.product_id) AS product_id, coalesce(a.sale_date, b.sale_date) AS sale_date,
        a.price AS old_price, b.price AS new_price,
        coalesce(a.demand, 0) AS old_demand, coalesce(b.demand, 0) AS new_demand
 FROM ({_daily_sql(sql.TRUSTED_ORDERS)}) a
-FULL JOIN ({_daily_sql(MERGE_ORDER_UPDATES_SQL)}) b ON a.product_id = b.product_id AND a.sale_date = b.sale_date
+FULL JOIN ({MERGED_DAILY_SQL}) b ON a.product_id = b.product_id AND a.sale_date = b.sale_date
 WHERE a.price IS DISTINCT FROM b.price OR coalesce(a.demand, 0) <> coalesce(b.demand, 0)"""

@@ -16,6 +16,9 @@ LANDING_ORDERS = T.StructType([
     T.StructField("order_estimated_delivery_date", T.StringType()),
 ])
 
+# Landing extract of new and changed orders: each version with the time it was read.
+LANDING_ORDER_UPDATES = T.StructType([*LANDING_ORDERS, T.StructField("extracted_at", T.TimestampNTZType())])
+
 # Landing order lines: one row per unit sold.
 LANDING_ORDER_ITEMS = T.StructType([
     T.StructField("order_id", T.StringType()),

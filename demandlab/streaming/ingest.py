@@ -11,7 +11,6 @@ them running.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from demandlab.operators import conform, demand
-from demandlab.schemas import LANDING_ORDER_ITEMS, LANDING_ORDERS
+from demandlab.operators import conform
+from demandlab.schemas import LANDING_ORDER_ITEMS, LANDING_ORDER_UPDATES, LANDING_ORDERS
+from demandlab.sources import demand_store
 
 # Columns the order-line extract promises are never null; a file without them is rejected.
 REQUIRED_ITEM_COLUMNS = ("order_id", "order_item_id", "product_id")
@@ -102,39 +102,37 @@ def streaming_order_ingest(spark: SparkSession, source: str | tuple[str, str | N
     return _run(_start(writer, continuous, processing_time), continuous)
 
 
-def streaming_daily_demand(spark: SparkSession, source: str | tuple[str, str | None],
-                           orders: Callable[[], DataFrame], changes_path: str, checkpoint: str,
-                           continuous: bool = False, processing_time: str = "1 minute",
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep each product's daily highest price and units current as order lines arrive.
-
-    ``orders`` gives the conformed orders that have arrived so far; every
-    micro-batch asks again.  Lines whose order is there are added up by
-    product and day; the others wait as they are.  Each batch writes only its
-    own additions and waiting lines, to ``batch_id`` partitions that a replay
-    overwrites, so every line counts exactly once, however late it or its
-    order comes, and no state grows in the stream.  Read the result with
-    :func:`current_daily_demand`.
+Source = str | tuple[str, str | None]
+
+
+def live_demand(spark: SparkSession, items: Source, orders: Source, store: str, checkpoint: str,
+                order_updates: Source | None = None, continuous: bool = False, processing_time: str = "1 minute",
+                max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the daily demand in ``store`` current as order lines, orders and newer versions of orders arrive.
+
+    Rows may arrive in any order: a line counts as soon as its order is there,
+    and a newer version of an order moves or withdraws all its lines.  Every
+    micro-batch adds its changes to the store at once, see
+    :mod:`demandlab.sources.demand_store`; a batch repeated after a restart
+    changes nothing.  A store belongs to one ``checkpoint``.
     """
-    stream = _reader(spark, LANDING_ORDER_ITEMS, source, max_files_per_trigger)
+    def arrivals(source: Source, schema: T.StructType, conformed: Callable[[DataFrame], DataFrame], table: str) -> DataFrame:
+        rows = conformed(_reader(spark, schema, source, max_files_per_trigger))
+        fields = {t: T.StructType.fromDDL(ddl) for t, ddl in demand_store.SCHEMAS.items() if t != "changes"}
+        return rows.select(*[F.struct(*[F.col(f.name) for f in kind]).alias(t) if t == table else F.lit(None).cast(kind).alias(t)
+                             for t, kind in fields.items()])
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = conform.conform_order_items(batch).persist()
-        dated = orders().where("order_purchase_timestamp is not null")
-        added = demand.daily_demand(demand.order_lines(lines, dated).where(F.col("purchase_ts").isNotNull()))
-        waiting = lines.join(dated.select("order_id"), "order_id", "left_anti")
-        for name, rows in (("added", added), ("waiting", waiting)):
-            rows.write.mode("overwrite").parquet(os.path.join(changes_path, name, f"batch_id={batch_id}"))
-        lines.unpersist()
+    def full(raw: DataFrame) -> DataFrame:
+        return conform.conform_orders(raw).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _run(_start(writer, continuous, processing_time), continuous)
+    stream = arrivals(items, LANDING_ORDER_ITEMS, conform.conform_order_items, "lines").unionByName(
+        arrivals(orders, LANDING_ORDERS, full, "orders"))
+    if order_updates:
+        stream = stream.unionByName(arrivals(order_updates, LANDING_ORDER_UPDATES, conform.conform_order_updates, "orders"))
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines, changed = (batch.where(F.col(t).isNotNull()).select(f"{t}.*") for t in ("lines", "orders"))
+        demand_store.add_batch(batch.sparkSession, store, batch_id, lines, changed)
 
-def current_daily_demand(spark: SparkSession, changes_path: str, orders: DataFrame) -> DataFrame:
-    """The live daily demand table: all additions, and the waiting lines whose ``orders`` have arrived since."""
-    added = spark.read.parquet(os.path.join(changes_path, "added")).drop("batch_id")
-    waiting = spark.read.parquet(os.path.join(changes_path, "waiting")).drop("batch_id")
-    late = demand.daily_demand(demand.order_lines(waiting, orders).where(F.col("purchase_ts").isNotNull()))
-    return added.unionByName(late).groupBy("product_id", "sale_date").agg(
-        F.max("price").alias("price"), F.sum("demand").alias("demand"))
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return _run(_start(writer, continuous, processing_time), continuous)

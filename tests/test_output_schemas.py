@@ -7,6 +7,7 @@ from demandlab.plans import (
 )
 
 SCHEMAS = {
+    "live_elasticity": (live.live_elasticity, "product_id string, n_days bigint, units bigint, last_sale_date date, n_obs bigint, elasticity double, intercept double, fit_status string"),
     "restate_demand": (restatement.restate_demand, "product_id string, sale_date date, old_price double, new_price double, old_demand bigint, new_demand bigint"),
     "retrain_and_compare": (training.retrain_and_compare, "train_date date, product_id string, n_obs bigint, elasticity double, demand double"),
     "backtest_methods": (backtests.backtest_methods, "product_id string, method string, n_test bigint, mae double, best boolean"),

@@ -94,6 +94,7 @@ CASES = {
     "stream_landing_items": (live.stream_landing_items, live.STREAM_LANDING_ITEMS_SQL),
     "streaming_order_ingest": (live.streaming_order_ingest, live.STREAMING_ORDER_INGEST_SQL),
     "streaming_daily_demand": (live.streaming_daily_demand, live.STREAMING_DAILY_DEMAND_SQL),
+    "live_elasticity": (live.live_elasticity, live.LIVE_ELASTICITY_SQL),
 }
 
 ORDERED = {"ordered_series"}

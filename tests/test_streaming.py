@@ -4,10 +4,15 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandlab.operators import demand
-from demandlab.plans.inputs import landing_items, trusted_orders
+from demandlab.operators.conform import conform_order_items, conform_orders
+from demandlab.plans import etl, fitting
+from demandlab.plans.inputs import landing_items, landing_orders, trusted_orders
+from demandlab.sources import demand_store, landing
 from demandlab.streaming import ingest
+from tests.frames import compare
 
 
 def _split(spark, df, folder, parts):
@@ -44,20 +49,18 @@ def test_daily_demand_stream_matches_batch(spark, sf_small, tmp_path):
     items = landing_items(spark, sf_small)
     orders = trusted_orders(spark, sf_small)
     first, rest = items.randomSplit([0.6, 0.4], seed=2)
-    src, out, ck = str(tmp_path / "landing"), str(tmp_path / "changes"), str(tmp_path / "ck")
+    src, known, store, ck = (str(tmp_path / n) for n in ("landing", "orders", "store", "ck"))
+    _split(spark, landing_orders(spark, sf_small), known, 1)
     _split(spark, first, src, 2)
-    ingest.streaming_daily_demand(spark, src, lambda: orders, out, ck, max_files_per_trigger=1)
+    ingest.live_demand(spark, src, known, store, ck, max_files_per_trigger=1)
     _split(spark, rest, src, 2)
-    ingest.streaming_daily_demand(spark, src, lambda: orders, out, ck, max_files_per_trigger=1)
-    from demandlab.operators.conform import conform_order_items
-
+    ingest.live_demand(spark, src, known, store, ck, max_files_per_trigger=1)
     lines = demand.order_lines(conform_order_items(items), orders).where(F.col("purchase_ts").isNotNull())
-    assert rows(ingest.current_daily_demand(spark, out, orders)) == rows(demand.daily_demand(lines))
+    assert rows(demand_store.daily_demand(spark, store)) == rows(demand.daily_demand(lines))
+    compare(fitting.fits_of_stored_demand(spark, store).collect(), fitting.backfill_elasticity(spark, sf_small).collect())
 
 
 def test_order_stream_equals_conformed(spark, sf_small, tmp_path):
-    from demandlab.plans.inputs import landing_orders
-
     src, out, ck = str(tmp_path / "landing"), str(tmp_path / "trusted"), str(tmp_path / "ck")
     raw = landing_orders(spark, sf_small)
     _split(spark, raw, src, 3)
@@ -67,23 +70,64 @@ def test_order_stream_equals_conformed(spark, sf_small, tmp_path):
     assert os.path.isdir(ck)
 
 
-def test_daily_demand_counts_lines_whose_orders_arrive_later(spark, sf_small, tmp_path):
-    """Lines and orders arrive in pieces and in any order; after each run the table equals the batch over what is there."""
-    from demandlab.operators.conform import conform_order_items
-
-    items, orders = landing_items(spark, sf_small), trusted_orders(spark, sf_small)
-    src, out, ck, known = (str(tmp_path / n) for n in ("landing", "changes", "ck", "orders"))
-    half = F.pmod(F.xxhash64("order_id"), F.lit(3)) == 0
-    arrivals = [(items.where(half), orders.where(~half)), (items.where(~half), orders.where(half))]
-    for k, (new_lines, new_orders) in enumerate(arrivals):
-        _split(spark, new_lines, src, 2)
-        if k:  # the first lines' orders come only after the run that read the lines
-            ingest.streaming_daily_demand(spark, src, lambda: spark.read.parquet(known), out, ck)
-        new_orders.write.mode("append").parquet(known)
-        ingest.streaming_daily_demand(spark, src, lambda: spark.read.parquet(known), out, ck, max_files_per_trigger=1)
-        arrived = demand.order_lines(conform_order_items(spark.read.parquet(src)), spark.read.parquet(known))
-        assert rows(ingest.current_daily_demand(spark, out, spark.read.parquet(known))) == rows(
-            demand.daily_demand(arrived.where(F.col("purchase_ts").isNotNull())))
+def test_daily_demand_after_any_order_of_arrivals(spark, data_root, tmp_path, monkeypatch):
+    """Lines, orders, repeated orders and corrections come in pieces, in any order, over several restarts.
+
+    After each run the stored table equals daily demand computed from everything that is there.
+    """
+    monkeypatch.setattr(demand_store, "MERGE_AFTER", 3)
+    tables = os.path.join(data_root, "sf0.001")
+    items, orders = landing_items(spark, tables), landing_orders(spark, tables)
+    updates = landing.read_landing(spark, tables, "oltp_prod_order_update")
+    folders = [str(tmp_path / n) for n in ("lines", "orders", "updates")]
+    store, ck = str(tmp_path / "store"), str(tmp_path / "ck")
+    for df, folder in zip((items, orders, updates), folders):
+        df.limit(0).write.parquet(folder)
+
+    def piece(df, k):
+        return df.where(F.pmod(F.xxhash64(*df.columns, F.lit(df.columns[1])), F.lit(3)) == k)
+
+    arrivals = [(piece(items, 0), piece(updates, 1)), (piece(orders, 0), piece(items, 1)), (piece(updates, 0), piece(orders, 1)),
+                (piece(orders, 2).unionByName(piece(orders, 2).limit(40)), piece(items, 2)), (piece(updates, 2),)]
+    for new in arrivals:
+        for df in new:
+            place = folders[2 if "extracted_at" in df.columns else 1 if "customer_id" in df.columns else 0]
+            df.coalesce(1).write.mode("append").parquet(place)
+        ingest.live_demand(spark, folders[0], folders[1], store, ck, folders[2], max_files_per_trigger=1)
+        lines, known, newer = (spark.read.parquet(f) for f in folders)
+        last = newer.join(newer.groupBy("order_id").agg(F.max("extracted_at").alias("extracted_at")),
+                          ["order_id", "extracted_at"], "left_semi")
+        merged = etl.upsert_orders(conform_orders(known), conform_orders(last))
+        sold = demand.order_lines(conform_order_items(lines), merged).where("purchase_ts is not null")
+        assert rows(demand_store.daily_demand(spark, store)) == rows(demand.daily_demand(sold))
+        assert rows(demand_store.daily_parts(spark, store)) == rows(demand.daily_parts(sold))
+
+
+def test_repeated_and_unfinished_batches_count_once(spark, tmp_path):
+    store = str(tmp_path / "store")
+    lines = spark.createDataFrame([("o", "p", 5.0), ("o", "p", float("nan")), ("o", "p", None)], demand_store.LINES)
+    order = spark.sql("select 'o' order_id, timestamp_ntz'2018-01-01' order_purchase_timestamp")
+    order = order.select(*[F.col(f.name) if f.name in order.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in T.StructType.fromDDL(demand_store.ORDERS)])
+    none = order.limit(0)
+    demand_store.add_batch(spark, store, 0, lines, none)
+    assert demand_store.daily_demand(spark, store).count() == 0
+
+    def stop(*args):
+        raise RuntimeError("stopped before the commit")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(demand_store, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            demand_store.add_batch(spark, store, 1, lines.limit(0), order)
+    assert demand_store.daily_demand(spark, store).count() == 0
+    for _ in range(2):
+        demand_store.add_batch(spark, store, 1, lines.limit(0), order)
+        assert [(r["demand"], str(r["price"])) for r in demand_store.daily_demand(spark, store).collect()] == [(3, "nan")]
+    gone = order.withColumn("order_purchase_timestamp", F.lit(None).cast("timestamp_ntz")).withColumn(
+        "extracted_at", F.lit("2018-02-01").cast("timestamp_ntz"))
+    demand_store.add_batch(spark, store, 2, lines.limit(0), gone)
+    assert demand_store.daily_demand(spark, store).count() == 0
 
 
 def test_landing_stream_tells_missing_columns_from_nulls(spark, sf_small, tmp_path):
