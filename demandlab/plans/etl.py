@@ -48,7 +48,7 @@ def copy_to_raw(spark: SparkSession, landing_root: str, lake_root: str,
     out = []
     for name, src in sources.items():
         target = raw_path(lake_root, name)
-        lake.replace_table(spark.read.parquet(src), target)
+        lake.replace_table(lake.read_path(spark, src), target)
         out.append((name, landing.landing_folder(name), lake.read_path(spark, target).count()))
     return out
 
@@ -224,13 +224,9 @@ def upsert_orders(current: DataFrame, updates: DataFrame) -> DataFrame:
 def merge_order_updates(spark: SparkSession, trusted_orders_path: str, updates: DataFrame) -> DataFrame:
     """Upsert a newer (conformed) orders extract into the trusted orders table by ``order_id``.
 
-    The merged table is checkpointed into the shared folder before it
-    replaces the table it was read from, so the rewrite never reads files it
-    is deleting.
+    Readers see the table before or after the upsert, never in between.
     """
-    ensure_checkpoint_dir(spark)
-    merged = upsert_orders(lake.read_path(spark, trusted_orders_path), updates).checkpoint(eager=True)
-    lake.replace_table(merged, trusted_orders_path)
+    lake.replace_table(upsert_orders(lake.read_path(spark, trusted_orders_path), updates), trusted_orders_path)
     return lake.read_path(spark, trusted_orders_path)
 
 

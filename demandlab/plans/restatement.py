@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.operators import conform, demand
+from demandlab.operators import conform, demand, regression
 from demandlab.plans import etl
 from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import trusted_items, trusted_orders
@@ -61,10 +61,9 @@ def _sold(items: DataFrame, orders: DataFrame) -> DataFrame:
 def _release(spark: SparkSession, tables: str, root: str, orders: DataFrame) -> str:
     """Write ``orders`` and their daily demand, then make both current; returns their folder."""
     folder = releases.new_release(root)
-    lake.replace_table(orders, os.path.join(folder, "orders"))
-    written = lake.read_path(spark, os.path.join(folder, "orders"))
-    lake.replace_table(demand.daily_demand(_sold(trusted_items(spark, tables), written)),
-                       os.path.join(folder, "daily_demand"))
+    orders.write.parquet(os.path.join(folder, "orders"))
+    written = spark.read.parquet(os.path.join(folder, "orders"))
+    demand.daily_demand(_sold(trusted_items(spark, tables), written)).write.parquet(os.path.join(folder, "daily_demand"))
     releases.commit(spark, root, folder)
     return folder
 
@@ -87,6 +86,48 @@ def demand_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.where(~same)
 
 
+def publish_trusted(spark: SparkSession, root: str, items: DataFrame, orders: DataFrame) -> int:
+    """Write conformed order lines and orders as one load; both become current together.  Returns its number."""
+    folder = releases.new_release(root)
+    items.write.parquet(os.path.join(folder, "order_item"))
+    orders.write.parquet(os.path.join(folder, "order"))
+    return releases.commit(spark, root, folder)
+
+
+def lines_of_load(spark: SparkSession, root: str, number: int) -> DataFrame:
+    """Order lines with their purchase time as load ``number`` published them."""
+    _, folder = releases.release_at(spark, root, number)
+    if folder is None:
+        raise ValueError(f"no load {number} under {root}")
+    items, orders = (spark.read.parquet(os.path.join(folder, t)) for t in ("order_item", "order"))
+    return demand.order_lines(items, orders)
+
+
+def compare_fits(old: DataFrame, new: DataFrame, train_date) -> DataFrame:
+    """Per product: its fit at ``train_date`` from the ``old`` and from the ``new`` order lines, and the days that differ."""
+    daily = [demand.daily_demand_at(lines, train_date) for lines in (old, new)]
+    changed = demand_changes(*daily).groupBy("product_id").agg(F.count(F.lit(1)).alias("changed_days"))
+    fits = [regression.fit_groups(demand.log_features(d), ["product_id"]).select(
+        "product_id", *[F.col(c).alias(f"{side}_{name}") for c, name in
+                        (("n_obs", "n_obs"), ("elasticity", "elasticity"), ("fit_status", "status"))])
+            for side, d in zip(("old", "new"), daily)]
+    return (fits[0].join(fits[1], "product_id", "full").join(changed, "product_id", "left")
+            .select("product_id", F.coalesce("changed_days", F.lit(0)).alias("changed_days"), "old_n_obs", "new_n_obs",
+                    "old_elasticity", "new_elasticity", "old_status", "new_status"))
+
+
+def refit_corrected_load(spark: SparkSession, tables: str, train_date="2018-10-29", lake_root: str | None = None) -> DataFrame:
+    """Load the trusted tables, load them again with the newer orders, and refit ``train_date`` on both loads.
+
+    The first load stays readable, so a model fitted on it can be reproduced and set beside its refit.
+    """
+    root = os.path.join(lake_root or new_work_dir(spark, "refit_corrected_load"), "trusted_loads")
+    items, orders = trusted_items(spark, tables), trusted_orders(spark, tables)
+    first = publish_trusted(spark, root, items, orders)
+    second = publish_trusted(spark, root, items, etl.upsert_orders(orders, order_updates(spark, tables)))
+    return compare_fits(lines_of_load(spark, root, first), lines_of_load(spark, root, second), train_date)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries above.
 _NEWEST_UPDATES = f"""
 SELECT * EXCLUDE (extracted_at, progress) FROM (
@@ -120,3 +161,21 @@ SELECT coalesce(a.product_id, b.product_id) AS product_id, coalesce(a.sale_date,
 FROM ({_daily_sql(sql.TRUSTED_ORDERS)}) a
 FULL JOIN ({MERGED_DAILY_SQL}) b ON a.product_id = b.product_id AND a.sale_date = b.sale_date
 WHERE a.price IS DISTINCT FROM b.price OR coalesce(a.demand, 0) <> coalesce(b.demand, 0)"""
+
+
+def _fits_at_sql(orders: str, side: str) -> str:
+    daily = _daily_sql(f"SELECT * FROM ({orders}) WHERE order_purchase_timestamp <= TIMESTAMP '2018-10-29'")
+    return f"""
+SELECT product_id, n_obs AS {side}_n_obs, elasticity AS {side}_elasticity, fit_status AS {side}_status
+FROM ({sql.fits(f"SELECT *, {sql.log1p('price')} AS x, ln(1 + demand) AS y FROM ({daily})", 'product_id')})"""
+
+
+def _at_cutoff(query: str) -> str:
+    return query.replace("WHERE o.order_purchase_timestamp IS NOT NULL", "WHERE o.order_purchase_timestamp <= TIMESTAMP '2018-10-29'")
+
+
+REFIT_CORRECTED_LOAD_SQL = f"""
+SELECT product_id, coalesce(changed_days, 0) AS changed_days, old_n_obs, new_n_obs, old_elasticity, new_elasticity,
+       old_status, new_status
+FROM ({_fits_at_sql(sql.TRUSTED_ORDERS, 'old')}) FULL JOIN ({_fits_at_sql(MERGE_ORDER_UPDATES_SQL, 'new')}) USING (product_id)
+LEFT JOIN (SELECT product_id, count(*) AS changed_days FROM ({_at_cutoff(RESTATE_DEMAND_SQL)}) GROUP BY 1) USING (product_id)"""

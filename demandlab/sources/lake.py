@@ -1,9 +1,10 @@
 """Layered Parquet tables: raw, trusted and curated.
 
-A table is a Parquet folder under a layer root.  Replacement overwrites the
-whole folder in one job, so a finished job leaves only the new rows; a curated
-table partitioned by training date can instead replace only the partitions a
-job writes.  Nothing here coalesces to one file: every task writes its own
+A table is a folder under a layer root.  Replacement writes the new rows beside
+the old ones and then makes them current with one commit record: readers see
+all old rows or all new ones, also while a job runs or after it stopped
+halfway.  A curated table partitioned by training date can instead replace only
+the partitions a job writes.  Nothing here coalesces to one file: every task writes its own
 part so writes scale with the cluster.
 """
 
@@ -14,6 +15,9 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from demandlab.sources import releases
+from demandlab.sources.files import path_exists
+
 
 def layer_path(lake_root: str, layer: str, name: str) -> str:
     """Folder of table ``name`` in ``layer`` (``raw``, ``trusted``, ``curated``...)."""
@@ -23,10 +27,13 @@ def layer_path(lake_root: str, layer: str, name: str) -> str:
 def replace_table(df: DataFrame, path: str, options: dict[str, str] | None = None) -> None:
     """Create or fully replace the table at ``path`` with the rows and schema of ``df``.
 
-    ``df`` must not itself be read from ``path``.  ``options`` pass through to
-    the Parquet writer (compression, dictionary page size, ...).
+    ``df`` may itself be read from ``path``.  The old rows' files stay, for
+    readers that have begun and for :func:`releases.superseded`.  ``options``
+    pass through to the Parquet writer (compression, dictionary page size, ...).
     """
-    df.write.mode("overwrite").options(**(options or {})).parquet(path)
+    folder = releases.new_release(path)
+    df.write.options(**(options or {})).parquet(folder)
+    releases.commit(df.sparkSession, path, folder)
 
 
 def replace_partitions(df: DataFrame, path: str, partition: str, values: list,
@@ -66,32 +73,9 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the table at ``path``."""
-    return spark.read.parquet(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` (a file or a folder, on any file system Spark reads) exists.
-
-    Asks Hadoop's file system directly on a classic session (no listing);
-    over Spark Connect, where the JVM is out of reach, probes with a
-    schema-only read instead.
-    """
-    try:
-        sc = spark.sparkContext
-        jvm = sc._jvm
-    except Exception:
-        jvm = None
-    if jvm is not None:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p))
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return False
-        raise
+    """Scan the current rows of the table at ``path``, or the Parquet file or folder there."""
+    release = None if path.endswith(".parquet") else releases.current_release(spark, path)
+    return spark.read.parquet(release or path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

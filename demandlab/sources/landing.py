@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlab.schemas import LANDING_ORDER_ITEMS, LANDING_ORDERS
+from demandlab.sources import lake
+from demandlab.sources.files import path_exists
 
 
 class MissingColumnsError(ValueError):
@@ -34,8 +36,6 @@ def _exists(path: str, spark: SparkSession | None = None) -> bool:
     if spark is None:
         local = path[len("file:"):] if path.startswith("file:") else path
         return os.path.exists(local)
-    from demandlab.sources.lake import path_exists
-
     return path_exists(spark, path)
 
 
@@ -80,7 +80,7 @@ def require_columns(df: DataFrame, schema: T.StructType, what: str) -> DataFrame
 
 def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan a landing dataset with the column names and types stored in its files."""
-    return spark.read.parquet(landing_path(root, name, spark))
+    return lake.read_path(spark, landing_path(root, name, spark))
 
 
 def read_landing_orders(spark: SparkSession, root: str, name: str = "oltp_prod_order") -> DataFrame:

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlab.sources.lake import path_exists
+from demandlab.sources.files import path_exists
+from demandlab.sources.lake import read_path
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
@@ -17,4 +18,4 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(spark, root, name))
+    return read_path(spark, table_path(spark, root, name))

@@ -90,6 +90,7 @@ CASES = {
     "weekly_price_review": (backtests.weekly_price_review, backtests.WEEKLY_PRICE_REVIEW_SQL),
     "merge_order_updates": (restatement.merge_order_updates, restatement.MERGE_ORDER_UPDATES_SQL),
     "restate_demand": (restatement.restate_demand, restatement.RESTATE_DEMAND_SQL),
+    "refit_corrected_load": (restatement.refit_corrected_load, restatement.REFIT_CORRECTED_LOAD_SQL),
     "retrain_and_compare": (training.retrain_and_compare, training.RETRAIN_AND_COMPARE_SQL),
     "stream_landing_items": (live.stream_landing_items, live.STREAM_LANDING_ITEMS_SQL),
     "streaming_order_ingest": (live.streaming_order_ingest, live.STREAMING_ORDER_INGEST_SQL),

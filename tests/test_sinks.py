@@ -240,7 +240,7 @@ def test_writer_options_pass_through(spark, tmp_path):
 
     path = str(tmp_path / "t")
     lake.replace_table(spark.range(10).toDF("k"), path, {"compression": "zstd"})
-    files = glob.glob(os.path.join(path, "*.parquet"))
+    files = glob.glob(os.path.join(path, "release-*", "*.parquet"))
     assert files and all(".zstd." in f for f in files)
 
 
