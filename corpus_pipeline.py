@@ -14,6 +14,9 @@ from demandlab.llm.queries import in_test_fold
 from demandlab.llm.storage import stored
 
 
+OUTPUT_SHARDS = 8
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that a classifier fitted on the labels predicts to be toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~in_test_fold())
@@ -31,13 +34,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes words of every source in proportion to its weight, some sources more than once."""
-    return mixing.mixed_texts(docs)
+    """Takes words of every source in proportion to its weight, some sources more than once.
+
+    Beside the documents' columns it says which output shard drew a stretch of words and whether a document ends there.
+    """
+    return mixing.mixed_texts(docs, shards=OUTPUT_SHARDS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the token pieces of all texts, with their ids, in training sequences."""
-    return packing.pack_documents(docs, with_ids=True)
+    """Places the token pieces of all texts, with their ids, in training sequences of their output shard."""
+    return packing.pack_documents(docs, with_ids=True, ends="ends_document", within="mix_shard")
 
 
 STAGES = [

@@ -156,10 +156,15 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int = 102
 def mixed_texts(documents: DataFrame, **options) -> DataFrame:
     """The mix as texts: the columns of ``documents``, one row for each stretch of words taken from a document.
 
-    If a document has ``n_chars``, it is counted anew.
+    Two more columns say what becomes of a row: ``mix_shard`` is the output
+    shard that drew it, and ``ends_document`` is true where the stretch reaches
+    the end of its document.  If a document has ``n_chars``, it is counted anew.
     """
-    sized = documents.withColumn("size", word_count(F.col("text")))
+    own = [c for c in documents.columns if c not in ("mix_shard", "ends_document")]
+    sized = documents.select(*own).withColumn("size", word_count(F.col("text"))).withColumn("mix_size", F.col("size"))
     mixed = mix_sources(sized, stored(source_targets(sized.select("source", "size")), "targets"), **options)
-    if "n_chars" in documents.columns:
+    mixed = mixed.withColumns({"mix_shard": F.col("shard"),
+                               "ends_document": F.col("first_word") + F.col("n_words") == F.col("mix_size")})
+    if "n_chars" in own:
         mixed = mixed.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
-    return mixed.select(*documents.columns)
+    return mixed.select(*own, "mix_shard", "ends_document")

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlab.llm.mixing import permuted
 from demandlab.llm.storage import stored
 
 SLICES = 256
@@ -76,18 +77,22 @@ def _tokenise(tokenizer: bytes, end_id: int, capacity: int, with_ids: bool):
         for batch in batches:
             for part in (batch.slice(k, 512) for k in range(0, batch.num_rows, 512)):
                 rows, found = [], []
-                for row, text in enumerate(part.column(1).to_pylist()):
-                    ids = np.append(encode(text or "", tokenizer), end)
+                for row, (text, ends) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist())):
+                    ids = encode(text or "", tokenizer)
+                    if ends:
+                        ids = np.append(ids, end)
+                    elif not len(ids):
+                        continue
                     for k, (start, length) in enumerate(piece_bounds(len(ids), capacity)):
                         piece = ids[start:start + length]
                         rows.append(row)
                         found.append((k, start, length, zlib.crc32(piece), piece if with_ids else None))
                 number, start, length, crc, own = zip(*found) if found else ([],) * 5
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(rows, pa.int64())), pa.array(number, pa.int32()),
+                    *[part.column(c).take(pa.array(rows, pa.int64())) for c in (0, 3)], pa.array(number, pa.int32()),
                     pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
                     pa.array(own, pa.list_(pa.int32()))],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                    ["doc_id", "bin", "piece", "start", "length", "ids_crc32", "ids"])
     return run
 
 
@@ -158,11 +163,27 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> Plan:
     return plan + best_fit(left, capacity)
 
 
-def _places(plan: Plan) -> list[tuple[int, list[tuple[int, int, int, list[int]]]]]:
-    """Per length the runs of places: first piece number, places a sequence, first sequence, offsets."""
+def plan_part(counts: np.ndarray, capacity: int, plan: Plan, share: float) -> Plan:
+    """Packs ``counts``, about a ``share`` of what ``plan`` packs, by the same kinds of sequences as far as they go."""
+    left, own = np.array(counts, np.int64), []
+    for held, times in plan:
+        need = Counter(held)
+        fits = min(int(left[length]) // n for length, n in need.items())
+        times = fits if held == (capacity,) else min(fits, round(times * share))
+        if times:
+            own.append((held, times))
+            for length, n in need.items():
+                left[length] -= n * times
+    return own + best_fit(left, capacity)
+
+
+def _places(plan: Plan, sequence: int = 0) -> list[tuple[int, list[tuple[int, int, int, list[int]]]]]:
+    """Per length the runs of places: first piece number, places a sequence, first sequence, offsets.
+
+    Sequences are numbered from ``sequence`` on.
+    """
     runs: dict[int, list] = defaultdict(list)
     used: Counter = Counter()
-    sequence = 0
     for held, times in plan:
         offsets: dict[int, list[int]] = defaultdict(list)
         at = 0
@@ -177,7 +198,7 @@ def _places(plan: Plan) -> list[tuple[int, list[tuple[int, int, int, list[int]]]
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048,
-                   end_id: int = 0, with_ids: bool = False) -> DataFrame:
+                   end_id: int = 0, with_ids: bool = False, ends: str | None = None, within: str | None = None) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` for each piece of each document.
 
     A document is its text's ids under the byte-level BPE file
@@ -188,36 +209,55 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, capa
     is the number of the document's ids before the piece.  Pieces fill each
     sequence without gaps from offset 0.  ``with_ids`` adds the ids
     themselves.  Repeated and null doc_ids are packed like any other row.
+
+    Two columns of ``documents`` may steer the packing.  Where the boolean
+    ``ends`` is not true, a text goes on elsewhere and gets no ``end_id``.
+    A sequence holds texts of one value of ``within`` only, null being a value;
+    that column is returned too, its values' sequences follow each other, and
+    those of one value come in pseudorandom order.  Its distinct values are few,
+    such as output shards: the driver plans each of them.
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as f:
         tokenizer = f.read()
     spark = documents.sparkSession
     kind = documents.schema["doc_id"].dataType.simpleString()
-    pieces = documents.select("doc_id", "text").mapInArrow(
+    bins = F.lit("") if within is None else F.coalesce(F.concat(F.lit("="), F.col(within).cast("string")), F.lit(""))
+    pieces = documents.select("doc_id", "text", F.lit(True) if ends is None else F.col(ends), bins).mapInArrow(
         _tokenise(tokenizer, end_id, capacity, with_ids),
-        f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids array<int>")
+        f"doc_id {kind}, bin string, piece int, start long, length long, ids_crc32 long, ids array<int>")
     pieces = stored(pieces if with_ids else pieces.drop("ids"), "pieces")
 
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SLICES))
-    by_length = Window.partitionBy("length").orderBy("slice")
-    slices = stored(pieces.groupBy("length", part.alias("slice")).count().select(
-        "length", "slice", (F.sum("count").over(by_length) - F.col("count")).alias("before"), "count"), "slices")
-    counts = np.zeros(capacity + 1, np.int64)
-    for length, n in slices.groupBy("length").agg(F.sum("count")).collect():  # at most ``capacity`` rows
-        counts[length] = n
-    places = spark.createDataFrame(
-        _places(plan_sequences(counts, capacity)),
-        "length long, runs array<struct<first: long, each: long, sequence: long, offsets: array<long>>>")
-
-    within = Window.partitionBy("length", "slice").orderBy("doc_id", "piece", "ids_crc32")
-    numbered = (pieces.withColumn("slice", part).withColumn("row", F.row_number().over(within) - 1)
-                .join(F.broadcast(slices.drop("count")), ["length", "slice"])
-                .join(F.broadcast(places), "length")
+    by_length = Window.partitionBy("bin", "length").orderBy("slice")
+    slices = stored(pieces.groupBy("bin", "length", part.alias("slice")).count().select(
+        "bin", "length", "slice", (F.sum("count").over(by_length) - F.col("count")).alias("before"), "count"), "slices")
+    counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(capacity + 1, np.int64))
+    for name, length, n in slices.groupBy("bin", "length").agg(F.sum("count")).collect():  # ``capacity`` rows a bin at most
+        counts[name][length] = n
+    places, sequence = [], 0
+    total = sum(counts.values(), np.zeros(capacity + 1, np.int64))
+    plan = plan_sequences(total, capacity)
+    for name in sorted(counts):
+        own = plan if len(counts) == 1 else plan_part(counts[name], capacity, plan, counts[name].sum() / total.sum())
+        used = sum(times for _, times in own)
+        places += [(name, sequence, used, length, runs) for length, runs in _places(own, sequence)]
+        sequence += used
+    places = spark.createDataFrame(places, "bin string, base long, used long, length long, "
+                                           "runs array<struct<first: long, each: long, sequence: long, offsets: array<long>>>")
+
+    in_slice = Window.partitionBy("bin", "length", "slice").orderBy("doc_id", "piece", "ids_crc32")
+    numbered = (pieces.withColumn("slice", part).withColumn("row", F.row_number().over(in_slice) - 1)
+                .join(slices.drop("count"), ["bin", "length", "slice"])
+                .join(F.broadcast(places), ["bin", "length"])
                 .withColumn("number", F.col("before") + F.col("row"))
                 .withColumn("run", F.element_at(F.filter("runs", lambda r: r["first"] <= F.col("number")), -1))
-                .withColumn("nth", F.col("number") - F.col("run.first")))
+                .withColumn("nth", F.col("number") - F.col("run.first"))
+                .withColumn("sequence_id", F.col("run.sequence") + F.floor(F.col("nth") / F.col("run.each"))))
+    if within is not None:
+        numbered = numbered.withColumn("sequence_id", F.col("base") + permuted(
+            F.col("sequence_id") - F.col("base"), F.col("used"), F.col("bin")))
     return numbered.select(
         "doc_id", "piece", "start", "length", "ids_crc32",
-        (F.col("run.sequence") + F.floor(F.col("nth") / F.col("run.each"))).alias("sequence_id"),
-        F.col("run.offsets")[(F.col("nth") % F.col("run.each")).cast("int")].alias("offset"),
-        *(["ids"] if with_ids else []))
+        "sequence_id", F.col("run.offsets")[(F.col("nth") % F.col("run.each")).cast("int")].alias("offset"),
+        *(["ids"] if with_ids else []),
+        *([] if within is None else [F.expr("if(bin = '', null, substring(bin, 2))").cast(documents.schema[within].dataType).alias(within)]))
