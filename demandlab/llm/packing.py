@@ -23,7 +23,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlab.llm.mixing import permuted
@@ -71,6 +72,16 @@ def piece_bounds(n: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(at, capacity) for at in range(first, n, capacity)]
 
 
+def ids_checksum(ids: Column) -> Column:
+    """CRC-32 of a list of ids, each as four bytes, lowest first."""
+    @F.arrow_udf("long")
+    def checksum(lists: pa.Array) -> pa.Array:
+        values, ends = lists.flatten().to_numpy().astype("<u4"), np.cumsum(pc.list_value_length(lists).to_numpy())
+        return pa.array([zlib.crc32(own) for own in np.split(values, ends)[:-1]], pa.int64())
+
+    return checksum(ids)
+
+
 def _tokenise(tokenizer: bytes, end_id: int, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4")

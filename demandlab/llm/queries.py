@@ -16,19 +16,24 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words each document gives to a mix of its sources in proportion 3 : 1 : 2, half as large again as the corpus."""
-    sized = stored(_table(spark, tables_dir, "documents").select(
-        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
+    """Words each document gives to a mix of its sources in proportion 3 : 1 : 2, half as large again as the corpus.
+
+    The words are counted in the mixed texts.
+    """
+    documents = _table(spark, tables_dir, "documents").select(
+        "doc_id", "source", "text", mixing.word_count(F.col("text")).alias("size"))
+    sized = stored(documents.drop("text"), "sizes")
     targets = stored(mixing.source_targets(sized), "targets")
-    taken = mixing.mix_sources(sized, targets).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    taken = mixing.mix_sources(documents, targets).groupBy("doc_id").agg(F.sum(mixing.word_count(F.col("text"))).alias("taken"))
     return (sized.join(taken, "doc_id", "left").alias("d")
             .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every piece of every document in training sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"))
+    """Place of every piece of every document in training sequences of 2048 tokens, and a checksum of the ids placed there."""
+    packed = packing.pack_documents(_table(spark, tables_dir, "documents"), with_ids=True)
+    return packed.withColumn("ids_crc32", packing.ids_checksum(F.col("ids"))).drop("ids")
 
 
 def token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,9 +52,10 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents in 8 shards of a hash tree, beside the shard each would have with a ninth."""
-    shards = sharding.assign_shards(_table(spark, tables_dir, "documents"), sharding.even_shards(8),
-                                    sharding.even_shards(9))
-    return shards.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+    shards = sharding.assign_shards(_table(spark, tables_dir, "documents"), sharding.even_shards(8), sharding.even_shards(9))
+    text = F.coalesce("text", F.lit(""))
+    return shards.select("doc_id", (F.octet_length(text).cast("long") + 1).alias("size"),
+                         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

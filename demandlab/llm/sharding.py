@@ -30,7 +30,11 @@ class Shard:
 
 
 def even_shards(n: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> list[Shard]:
-    """``n`` shards of equal weight, racks and regions filled one after the other."""
+    """``n`` shards of equal weight, racks and regions filled one after the other.
+
+    A shard added to a rack that has one already draws rows into the whole rack, so some of them
+    move to its older neighbour.  Where that matters, put the new shard into a region of its own.
+    """
     racks = [k // shards_per_rack for k in range(n)]
     return [Shard(k, f"region-{r // racks_per_region}", f"rack-{r}") for k, r in enumerate(racks)]
 
@@ -68,28 +72,24 @@ def shard_of(key: Column, shards: list[Shard]) -> Column:
 
 
 def assign_shards(documents: DataFrame, shards: list[Shard], grown: list[Shard] | None = None) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot, grown_shard`` for every row of ``documents``.
+    """``documents`` with ``shard``, ``slot`` and ``grown_shard`` for every row.
 
-    ``size`` is the text's UTF-8 bytes plus one (null: one), ``text_crc32``
-    its checksum (null: of no bytes).  ``slot`` numbers the rows of a shard
-    from 0 without gaps.  ``grown_shard`` is the shard under the tree
-    ``grown`` (null without one).  All rows with one doc_id, null included,
-    go to the same shard.  Other columns are ignored.
+    ``slot`` numbers the rows of a shard from 0 without gaps.  ``grown_shard``
+    is the shard under the tree ``grown`` (null without one).  All rows with
+    one doc_id, null included, go to the same shard.  All other columns stay;
+    existing ones with these three names are replaced.
 
     Slots are numbered in slices of a shard, so that no task orders a whole
     shard: a first pass over the ids alone counts the rows of each slice.
     """
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    placed = documents.select("doc_id", "text", shard_of(key, shards).cast("int").alias("shard"),
-                              F.pmod(F.xxhash64(key, F.lit("slice")), F.lit(SLICES)).alias("slice"))
+    kept = [c for c in documents.columns if c not in ("shard", "slot", "grown_shard")]
+    key = F.coalesce(F.col("document.doc_id").cast("string"), F.lit(""))
+    placed = documents.select(F.struct(*kept).alias("document")).withColumns({
+        "shard": shard_of(key, shards).cast("int"), "slice": F.pmod(F.xxhash64(key, F.lit("slice")), F.lit(SLICES))})
     by_shard = Window.partitionBy("shard").orderBy("slice")
     before = (placed.groupBy("shard", "slice").count()
               .select("shard", "slice", (F.sum("count").over(by_shard) - F.col("count")).alias("before")))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = placed.select("doc_id", (F.octet_length(text).cast("long") + 1).alias("size"),
-                         F.crc32(text.cast("binary")).alias("text_crc32"), "shard", "slice")
-    within = Window.partitionBy("shard", "slice").orderBy("doc_id", "text_crc32", "size")
+    within = Window.partitionBy("shard", "slice").orderBy("document.doc_id", F.xxhash64("document"))
     moved = shard_of(key, grown).cast("int") if grown else F.lit(None).cast("int")
-    return (rows.withColumn("row", F.row_number().over(within)).join(F.broadcast(before), ["shard", "slice"])
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("row") - 1).alias("slot"),
-                    moved.alias("grown_shard")))
+    return (placed.withColumn("row", F.row_number().over(within)).join(F.broadcast(before), ["shard", "slice"])
+            .select("document.*", "shard", (F.col("before") + F.col("row") - 1).alias("slot"), moved.alias("grown_shard")))
