@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from demandlab.operators import conform, demand, quality
 from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import DEFAULT_TRAIN_DATE, ORDER_ITEMS, ORDERS
+from demandlab.schemas import LANDING_ORDER_ITEMS
 from demandlab.session import ensure_checkpoint_dir, new_work_dir
-from demandlab.sources import lake, landing
+from demandlab.sources import lake, landing, synced
 
 LANDING_DATASETS = (ORDERS, ORDER_ITEMS)
 # Load time stamped on rows when a run is not given one.
@@ -62,6 +63,13 @@ def ingest_raw(spark: SparkSession, landing_root: str, names: Sequence[str] = LA
     return spark.createDataFrame(rows, schema)
 
 
+def sync_raw(spark: SparkSession, landing_root: str, lake_root: str) -> DataFrame:
+    """Bring the raw order lines up to date with the files of their landing folder, copying only changed files."""
+    table = lake.layer_path(lake_root, "raw_synced", landing.landing_folder(ORDER_ITEMS))
+    synced.sync(spark, landing.landing_path(landing_root, ORDER_ITEMS, spark), table, LANDING_ORDER_ITEMS)
+    return synced.read_synced(spark, table, LANDING_ORDER_ITEMS)
+
+
 # How each landing dataset becomes its trusted table: the conformance applied to its raw copy.
 TRUSTED_TRANSFORMS = {ORDERS: conform.conform_orders, ORDER_ITEMS: conform.conform_order_items}
 
