@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from demandlab.operators.demand import DateLike, as_date, log_features
 from demandlab.operators.regression import finite, weekend
 
+# Values a sketch holds before it starts to thin them out; a product has one value a day.
+SKETCH_SIZE = 2000
+
 
 def points_between_cutoffs(parts: DataFrame, cutoffs: Sequence[DateLike]) -> DataFrame:
     """The points of ``daily_parts`` with the first cutoff that sees them.
@@ -40,14 +43,18 @@ def points_between_cutoffs(parts: DataFrame, cutoffs: Sequence[DateLike]) -> Dat
 
 
 def moments_at_cutoffs(points: DataFrame, cutoffs: Sequence[DateLike], variables: dict[str, Column],
-                       usable: Column, extremes: dict[str, Column] | None = None) -> DataFrame:
+                       usable: Column, extremes: dict[str, Column] | None = None,
+                       quantiles: Sequence[float] = ()) -> DataFrame:
     """One row per product and cutoff that sees any of its points.
 
     ``points`` come from ``points_between_cutoffs``.  Over the ``usable`` ones:
     ``n_obs``; for each of ``variables`` (one-letter names) ``mean_a``, and for
     each pair the centred sum ``sab``; for each of ``variables`` and
     ``extremes`` ``min_a`` and ``max_a``.  Without usable points ``n_obs`` is 0
-    and the rest null.
+    and the rest null.  With ``quantiles`` also ``quantiles_a``, observed
+    values near those ranks, from sketches that are merged from cutoff to
+    cutoff; they are exact up to ``SKETCH_SIZE`` points and off by far less
+    than 1% of the ranks beyond.
     """
     dates = sorted({as_date(d) for d in cutoffs})
     names = list(variables)
@@ -70,8 +77,12 @@ def moments_at_cutoffs(points: DataFrame, cutoffs: Sequence[DateLike], variables
     ranges = [f(F.when(side, F.col(f"_v{a}"))).alias(f"{label}_{end}_{a}")
               for label, side in (("day", stays), ("midnight", ~stays))
               for end, f in (("min", F.min), ("max", F.max)) for a in ranged]
+    sketched = names if quantiles else []
+    sketches = [F.when(F.count(F.when(side, F.col(f"_v{a}"))) > 0, F.kll_sketch_agg_double(
+        F.when(side, F.col(f"_v{a}")), F.lit(SKETCH_SIZE))).alias(f"{label}_sketch_{a}")
+        for label, side in (("day", stays), ("midnight", ~stays)) for a in sketched]
     steps = centred.groupBy("product_id", "first_seen").agg(
-        *totals, *ranges, *[F.first(f"_o{a}").alias(f"origin_{a}") for a in names])
+        *totals, *ranges, *sketches, *[F.first(f"_o{a}").alias(f"origin_{a}") for a in names])
 
     so_far = product.orderBy("first_seen").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until = F.lead("first_seen", 1, len(dates)).over(product.orderBy("first_seen"))
@@ -79,6 +90,8 @@ def moments_at_cutoffs(points: DataFrame, cutoffs: Sequence[DateLike], variables
         {f"day_{k}": F.sum(f"day_{k}").over(so_far) for k in sums}
         | {f"day_min_{a}": F.min(f"day_min_{a}").over(so_far) for a in ranged}
         | {f"day_max_{a}": F.max(f"day_max_{a}").over(so_far) for a in ranged}
+        | {f"day_sketch_{a}": F.when(F.count(f"day_sketch_{a}").over(so_far) > 0, F.kll_merge_agg_double(
+            f"day_sketch_{a}", SKETCH_SIZE).over(so_far)) for a in sketched}
         | {"_until": until})
     seen = running.withColumn("_at", F.explode(F.sequence("first_seen", F.col("_until") - 1)))
 
@@ -88,13 +101,35 @@ def moments_at_cutoffs(points: DataFrame, cutoffs: Sequence[DateLike], variables
         *[(F.col(f"day_{k}") + F.when(own, F.col(f"midnight_{k}")).otherwise(0)).alias(f"_{k}") for k in sums],
         *[F.least(f"day_min_{a}", F.when(own, F.col(f"midnight_min_{a}"))).alias(f"min_{a}") for a in ranged],
         *[F.greatest(f"day_max_{a}", F.when(own, F.col(f"midnight_max_{a}"))).alias(f"max_{a}") for a in ranged],
+        *[_both(F.col(f"day_sketch_{a}"), F.when(own, F.col(f"midnight_sketch_{a}"))).alias(f"_sketch_{a}") for a in sketched],
         *[f"origin_{a}" for a in names])
     n = F.col("_n")
     return seen.select(
         "product_id", "train_date", n.alias("n_obs"),
         *[(F.col(f"origin_{a}") + F.try_divide(F.col(f"_{a}"), n)).alias(f"mean_{a}") for a in names],
         *[(F.col(f"_{a}{b}") - F.try_divide(F.col(f"_{a}") * F.col(f"_{b}"), n)).alias(f"s{a}{b}") for a, b in pairs],
-        *[f"{end}_{a}" for end in ("min", "max") for a in ranged])
+        *[f"{end}_{a}" for end in ("min", "max") for a in ranged],
+        *[F.kll_sketch_get_quantile_double(f"_sketch_{a}", F.array(*map(F.lit, quantiles))).alias(f"quantiles_{a}") for a in sketched])
+
+
+def _both(a: Column, b: Column) -> Column:
+    """Two sketches merged, either of which may be missing."""
+    return F.when(a.isNotNull() & b.isNotNull(), F.kll_sketch_merge_double(a, b)).otherwise(F.coalesce(a, b))
+
+
+def profile_at_cutoffs(parts: DataFrame, cutoffs: Sequence[DateLike]) -> DataFrame:
+    """Summary of daily price and demand per product at every cutoff that sees any, quartiles from sketches."""
+    variables = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("value")) for c in ("price", "demand")])
+    points = points_between_cutoffs(parts, cutoffs).select("product_id", "sale_date", "first_seen", "midnight_only", F.inline(variables))
+    # Both variables of a product are summed side by side, as if they were two products.
+    value = F.col("value")
+    found = moments_at_cutoffs(points.withColumn("product_id", F.struct("product_id", "variable")), cutoffs, {"v": value},
+                               value.isNotNull() & ~F.isnan(value), quantiles=(0.25, 0.5, 0.75)).where("n_obs > 0")
+    n, middle = F.col("n_obs"), F.col("quantiles_v")
+    return found.select(
+        "train_date", "product_id.product_id", "product_id.variable", n.alias("count"), F.col("mean_v").alias("mean"),
+        F.when(n > 1, F.sqrt(F.greatest(F.col("svv"), F.lit(0.0)) / (n - 1))).alias("std"), F.col("min_v").alias("min"),
+        middle[0].alias("p25"), middle[1].alias("p50"), middle[2].alias("p75"), F.col("max_v").alias("max"))
 
 
 def log_moments(parts: DataFrame, cutoffs: Sequence[DateLike]) -> DataFrame:

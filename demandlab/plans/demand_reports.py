@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlab.operators import baskets, demand, profile
+from demandlab.operators import baskets, demand, profile, weekly_moments
 from demandlab.plans import sql_common as sql
 from demandlab.plans.inputs import (
     DEFAULT_LEGACY_TRAIN_DATE, DEFAULT_TRAIN_DATE, DEFAULT_WEEKS, daily_at, landing_items, legacy_lines,
@@ -79,6 +79,12 @@ def describe_demand(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_D
     return profile.describe_demand(daily_at(spark, tables, train_date))
 
 
+def weekly_demand_profile(spark: SparkSession, tables: str, start="2018-01-01", weeks: int = 44) -> DataFrame:
+    """Summary statistics of daily price and demand per product as they stood at every weekly cutoff."""
+    cutoffs = demand.weekly_cutoffs(start, weeks)
+    return weekly_moments.profile_at_cutoffs(demand.daily_parts(sales_lines(spark, tables, max(cutoffs)), max(cutoffs)), cutoffs)
+
+
 def approx_describe_demand(spark: SparkSession, tables: str, train_date=DEFAULT_TRAIN_DATE,
                            accuracy: int = 10000) -> DataFrame:
     """Summary statistics of daily price and demand per product, sketched quartiles.
@@ -252,3 +258,17 @@ p AS (SELECT l.product_id AS product_a, r.product_id AS product_b, count(*) AS n
 SELECT product_a, product_b, n_together, a.n AS n_a, c.n AS n_b,
        n_together * (SELECT count(DISTINCT order_id) FROM b)::DOUBLE / (a.n * c.n) AS lift
 FROM p JOIN n a ON a.product_id = product_a JOIN n c ON c.product_id = product_b"""
+# Quartiles are the smallest values with at least that share of the values up to them.
+WEEKLY_DEMAND_PROFILE_SQL = f"""
+WITH c AS (SELECT CAST(unnest(generate_series(DATE '2018-01-01', DATE '2018-10-29', INTERVAL 7 DAY)) AS DATE) AS train_date),
+d AS (
+  SELECT train_date, product_id, CAST(purchase_ts AS DATE) AS sale_date, max(price) AS price, count(*) AS demand
+  FROM ({sql.LINES}) JOIN c ON purchase_ts <= CAST(train_date AS TIMESTAMP) GROUP BY 1, 2, 3
+), long AS (
+  SELECT train_date, product_id, 'price' AS variable, price AS value FROM d
+  UNION ALL SELECT train_date, product_id, 'demand', CAST(demand AS DOUBLE) FROM d
+)
+SELECT train_date, product_id, variable, count(*) AS count, avg(value) AS mean,
+       CASE WHEN count(*) > 1 THEN stddev_samp(value) END AS std, min(value) AS min,
+       quantile_disc(value, 0.25) AS p25, quantile_disc(value, 0.5) AS p50, quantile_disc(value, 0.75) AS p75, max(value) AS max
+FROM long WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2, 3"""

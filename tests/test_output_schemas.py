@@ -8,6 +8,7 @@ from demandlab.plans import (
 
 SCHEMAS = {
     "refit_corrected_load": (restatement.refit_corrected_load, "product_id string, changed_days bigint, old_n_obs bigint, new_n_obs bigint, old_elasticity double, new_elasticity double, old_status string, new_status string"),
+    "weekly_demand_profile": (demand_reports.weekly_demand_profile, "train_date date, product_id string, variable string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double"),
     "live_elasticity": (live.live_elasticity, "product_id string, n_days bigint, units bigint, last_sale_date date, n_obs bigint, elasticity double, intercept double, fit_status string"),
     "restate_demand": (restatement.restate_demand, "product_id string, sale_date date, old_price double, new_price double, old_demand bigint, new_demand bigint"),
     "retrain_and_compare": (training.retrain_and_compare, "train_date date, product_id string, n_obs bigint, elasticity double, demand double"),

@@ -28,6 +28,7 @@ CASES = {
     "last_sale": (demand_reports.last_sale, demand_reports.LAST_SALE_SQL),
     "legacy_daily_demand": (demand_reports.legacy_daily_demand, demand_reports.LEGACY_DAILY_DEMAND_SQL),
     "describe_demand": (demand_reports.describe_demand, demand_reports.DESCRIBE_DEMAND_SQL),
+    "weekly_demand_profile": (demand_reports.weekly_demand_profile, demand_reports.WEEKLY_DEMAND_PROFILE_SQL),
     "log_histogram": (demand_reports.log_histogram, demand_reports.LOG_HISTOGRAM_SQL),
     "top_products": (demand_reports.top_products, demand_reports.TOP_PRODUCTS_SQL),
     "top_share_products": (demand_reports.top_share_products, demand_reports.TOP_SHARE_PRODUCTS_SQL),

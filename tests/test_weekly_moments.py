@@ -45,3 +45,20 @@ def test_prices_that_differ_by_rounding_are_one_price(spark):
 def test_no_sales_give_no_rows(spark):
     parts = demand.daily_parts(lines(spark, []))
     assert weekly_moments.log_moments(parts, CUTOFFS).count() == 0
+
+
+def test_merged_quartiles_stay_close_to_their_rank(spark, monkeypatch):
+    """Sketches far smaller than the series, merged over many cutoffs, still give observed values near the rank."""
+    monkeypatch.setattr(weekly_moments, "SKETCH_SIZE", 400)
+    days = spark.range(6000).selectExpr(
+        "'p' as product_id", "date_add(date'2001-01-01', int(id)) as sale_date", "double(id * 7919 % 6000) as price",
+        "1L as demand", "cast(null as double) as midnight_price", "0L as midnight_demand")
+    cutoffs = [dt.date(2002, 1, 1) + dt.timedelta(days=200 * k) for k in range(25)]
+    prices = {r["sale_date"]: r["price"] for r in days.collect()}
+    rows = weekly_moments.profile_at_cutoffs(days, cutoffs).where("variable = 'price'").collect()
+    assert len(rows) == len(cutoffs)
+    for r in rows:
+        seen = sorted(p for d, p in prices.items() if d < r["train_date"])
+        assert r["count"] == len(seen) and (r["min"], r["max"]) == (seen[0], seen[-1])
+        for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            assert r[name] in seen and abs(seen.index(r[name]) + 1 - q * len(seen)) <= 0.03 * len(seen)
