@@ -3,10 +3,13 @@
 import pytest
 
 from demandlab.plans import (
-    backtests, categories, demand_reports, etl, fitting, live, model_reports, restatement, training, weekly,
+    backtests, campaigns, categories, demand_reports, drivers, etl, fitting, full_history, live, model_reports, restatement, training, weekly,
 )
 
 SCHEMAS = {
+    "full_history_elasticity": (full_history.full_history_elasticity, "product_id string, n_days bigint, legacy_days bigint, n_obs bigint, elasticity double, intercept double, fit_status string, current_elasticity double"),
+    "discount_campaign": (campaigns.discount_campaign, "seller_id string, units bigint, gmv double, fee double, new_units double, new_gmv double, new_fee double"),
+    "demand_drivers": (drivers.demand_drivers, "feature string, n_test bigint, baseline_rmse double, rmse double, importance double"),
     "refit_corrected_load": (restatement.refit_corrected_load, "product_id string, changed_days bigint, old_n_obs bigint, new_n_obs bigint, old_elasticity double, new_elasticity double, old_status string, new_status string"),
     "weekly_demand_profile": (demand_reports.weekly_demand_profile, "train_date date, product_id string, variable string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double"),
     "live_elasticity": (live.live_elasticity, "product_id string, n_days bigint, units bigint, last_sale_date date, n_obs bigint, elasticity double, intercept double, fit_status string"),

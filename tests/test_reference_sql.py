@@ -11,7 +11,7 @@ import os
 import pytest
 
 from demandlab.plans import (
-    backtests, categories, demand_reports, etl, fitting, live, model_reports, restatement, training, weekly,
+    backtests, campaigns, categories, demand_reports, etl, fitting, full_history, live, model_reports, restatement, training, weekly,
 )
 from tests.frames import compare, duck
 
@@ -87,6 +87,8 @@ CASES = {
     "weekly_elasticity_by_category": (categories.weekly_elasticity_by_category,
                                       categories.WEEKLY_ELASTICITY_BY_CATEGORY_SQL),
     "cold_start_elasticity": (categories.cold_start_elasticity, categories.COLD_START_ELASTICITY_SQL),
+    "full_history_elasticity": (full_history.full_history_elasticity, full_history.FULL_HISTORY_ELASTICITY_SQL),
+    "discount_campaign": (campaigns.discount_campaign, campaigns.DISCOUNT_CAMPAIGN_SQL),
     "backtest_methods": (backtests.backtest_methods, backtests.BACKTEST_METHODS_SQL),
     "weekly_price_review": (backtests.weekly_price_review, backtests.WEEKLY_PRICE_REVIEW_SQL),
     "merge_order_updates": (restatement.merge_order_updates, restatement.MERGE_ORDER_UPDATES_SQL),
