@@ -5,9 +5,11 @@ plan is made from at most ``capacity`` counts whatever the size of the corpus:
 
 1. The configuration linear program (cover every length's count with as few
    full sequences as possible) is solved by multiplicative weights.  Each
-   length has a price; a knapsack dynamic program finds the sequence worth
-   most at these prices; lengths that it uses up get cheaper.
-2. Rounded down, the solution leaves a few pieces over, which best fit packs.
+   length has a price; a knapsack dynamic program finds the sequences worth
+   most at these prices; lengths that lag behind get dearer.
+2. The solution is rounded to whole sequences, and what they leave is solved
+   again.  Best fit packs the last few percent, and lengths that no full
+   sequence can hold.
 
 Spark then numbers the pieces of each length and looks their places up.
 """
@@ -31,8 +33,9 @@ from demandlab.llm.mixing import permuted
 from demandlab.llm.storage import stored
 
 SLICES = 256
-STEPS = 250
-SHARE = 0.5
+ROUNDS, PASSES = 30, 14
+RATE = 0.0003
+LEFT_OVER = 0.01
 
 # The split pattern of the byte-level vocabulary.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -137,20 +140,68 @@ def best_fit(counts: np.ndarray, capacity: int) -> Plan:
     return [(held, n) for group in open_by_space.values() for held, n in group.items() if n]
 
 
-def _best_sequence(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[int]:
-    """The lengths that fit into one sequence and are worth most (unbounded knapsack)."""
-    best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def _best_items(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[int]:
+    """For every free space the length to put there next, so that what fits is worth most (unbounded knapsack)."""
+    best, item = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
     usable = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for space in range(int(lengths[0]), capacity + 1):
         n = usable[space]
         worth = best[space - lengths[:n]] + prices[:n]
         k = worth.argmax()
-        best[space], choice[space] = worth[k], k
-    out, space = [], capacity
-    while space >= lengths[0]:
-        out.append(int(lengths[choice[space]]))
-        space -= out[-1]
-    return out
+        best[space], item[space] = worth[k], lengths[k]
+    return item.tolist()
+
+
+def solve_program(counts: np.ndarray, capacity: int) -> dict[tuple[int, ...], float]:
+    """How many times, in fractions, to fill which full sequences, so that they use up nearly all of ``counts``.
+
+    In each round every length asks for the best sequence that holds it, at
+    the round's prices.  Lengths that lag behind get dearer by a factor with a
+    random part, which keeps the sequences of a round from all using the same few.
+    """
+    sizes, weight, rng = np.arange(capacity + 1), np.ones(capacity + 1), np.random.default_rng(0)
+    room, times = counts.astype(float), defaultdict(float)
+    for _ in range(ROUNDS):
+        lengths = np.flatnonzero(room > 1e-6 * counts)
+        if room @ sizes <= LEFT_OVER * (counts @ sizes):
+            break
+        weight[lengths] *= np.exp(RATE * room[lengths] / counts[lengths] * rng.random(len(lengths)))
+        item, left = _best_items(lengths, lengths * weight[lengths], capacity), room.tolist()
+        for length in lengths[::-1].tolist():
+            held, space = Counter([length]), capacity - length
+            while space and item[space] and left[item[space]] > 0:
+                held[item[space]] += 1
+                space -= item[space]
+            use = min(left[own] / n for own, n in held.items())
+            if not space and use > 0:
+                times[tuple(sorted(held.elements(), reverse=True))] += use
+                for own, n in held.items():
+                    left[own] -= n * use
+        room = np.array(left)
+    return times
+
+
+def priced_sequences(counts: np.ndarray, capacity: int) -> tuple[Plan, np.ndarray]:
+    """Full sequences by the rounded program, and the pieces of each length that they leave."""
+    plan: Plan = []
+    left, sizes = np.array(counts, np.int64), np.arange(capacity + 1)
+    for _ in range(PASSES):
+        if left @ sizes <= max(LEFT_OVER * (counts @ sizes), 8 * capacity):
+            break
+        taken, due = 0, 0.0
+        for held, times in solve_program(left, capacity).items():
+            due += times  # what rounding takes from one sequence goes to the next
+            own = Counter(held)
+            whole = min(int(due), *(int(left[length]) // n for length, n in own.items()))
+            due -= int(due)
+            if whole:
+                plan.append((held, whole))
+                taken += whole
+                for length, n in own.items():
+                    left[length] -= n * whole
+        if not taken:
+            break
+    return plan, left
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> Plan:
@@ -158,20 +209,8 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> Plan:
     counts = np.array(counts, np.int64)
     plan: Plan = [((capacity,), int(counts[capacity]))] if counts[capacity] else []
     counts[capacity] = 0
-    left, weight = counts.copy(), np.ones(capacity + 1)
-    for _ in range(STEPS):
-        lengths = np.flatnonzero(left)
-        if not len(lengths) or left[lengths] @ lengths <= 8 * capacity:
-            break
-        held = Counter(_best_sequence(lengths, lengths * weight[lengths], capacity))
-        times = min(left[length] // n for length, n in held.items())
-        if times:
-            times = max(1, int(times * SHARE))
-            plan.append((tuple(sorted(held.elements(), reverse=True)), int(times)))
-        for length, n in held.items():
-            left[length] -= n * times
-            weight[length] *= np.exp(-0.1 * n * max(times, 1) / counts[length])
-    return plan + best_fit(left, capacity)
+    priced, left = priced_sequences(counts, capacity)
+    return plan + priced + best_fit(left, capacity)
 
 
 def plan_part(counts: np.ndarray, capacity: int, plan: Plan, share: float) -> Plan:
