@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from demandlab.operators import demand
 from demandlab.operators.conform import conform_order_items, conform_orders
-from demandlab.plans import etl, fitting
+from demandlab.plans import etl, fitting, live
 from demandlab.plans.inputs import landing_items, landing_orders, trusted_orders
 from demandlab.sources import demand_store, landing
 from demandlab.streaming import ingest
@@ -141,3 +141,10 @@ def test_landing_stream_tells_missing_columns_from_nulls(spark, sf_small, tmp_pa
     with pytest.raises(Exception, match="without column price"):
         ingest.stream_landing_items(spark, src, raw, ck)
     assert spark.read.parquet(raw).count() == 5
+
+
+def test_streams_read_exports_that_are_folders_of_files(spark, sf_small, tmp_path):
+    """An export named like a single file may be a folder of several files; all of its rows arrive."""
+    _split(spark, landing_items(spark, sf_small), str(tmp_path / "oltp_prod_order_item.parquet"), 3)
+    expected = rows(live.stream_landing_items(spark, sf_small))
+    assert expected and rows(live.stream_landing_items(spark, str(tmp_path))) == expected
