@@ -145,6 +145,8 @@ def test_landing_stream_tells_missing_columns_from_nulls(spark, sf_small, tmp_pa
 
 def test_streams_read_exports_that_are_folders_of_files(spark, sf_small, tmp_path):
     """An export named like a single file may be a folder of several files; all of its rows arrive."""
-    _split(spark, landing_items(spark, sf_small), str(tmp_path / "oltp_prod_order_item.parquet"), 3)
-    expected = rows(live.stream_landing_items(spark, sf_small))
-    assert expected and rows(live.stream_landing_items(spark, str(tmp_path))) == expected
+    for name, df in (("oltp_prod_order_item", landing_items(spark, sf_small)), ("oltp_prod_order", landing_orders(spark, sf_small))):
+        _split(spark, df, str(tmp_path / f"{name}.parquet"), 3)
+    for query in (live.stream_landing_items, live.streaming_order_ingest, live.streaming_daily_demand):
+        expected = rows(query(spark, sf_small))
+        assert expected and rows(query(spark, str(tmp_path))) == expected
