@@ -102,7 +102,7 @@ def _words(text: Column) -> Column:
 
 
 def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int = 1024, shards: int = 64,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, sizes: DataFrame | None = None) -> DataFrame:
     """The mix: one row for each stretch of words of a document that a slot takes.
 
     ``documents`` has ``doc_id, source, size`` (words of the text) and any
@@ -111,20 +111,25 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int = 102
     and ``n_words``; a column ``text`` is cut down to those words.  A document
     without words gives no row.  Repeated rows count as separate documents; a
     null source is a source of its own.  The same input gives the same mix.
+    ``sizes`` may give ``doc_id, source, size`` of the same rows from a
+    narrow table, which spares counting the words of the texts once more.
     """
     kept = [c for c in documents.columns if c not in ("shard", "slot", "first_word", "n_words", "text")]
     has_text = "text" in documents.columns
-    rows = documents.where("size > 0").select(F.struct(*kept).alias("document"), "source", "size", "doc_id",
+    rows = documents.select(F.struct(*kept).alias("document"), "source", "size", "doc_id",
                                               *(["text"] if has_text else []))
-    rows = rows.withColumn("slice", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLICES)))
-    by_source = Window.partitionBy("source").orderBy("slice")
-    before = (rows.groupBy("source", "slice").agg(F.sum("size").alias("words"))
-              .select("source", "slice", (F.sum("words").over(by_source) - F.col("words")).alias("before")))
-    within = Window.partitionBy("source", "slice").orderBy("doc_id", "size")
+
+    def sliced(df: DataFrame) -> DataFrame:
+        # A struct is never null, so join and window have the same keys and the texts are shuffled once for both.
+        return df.withColumns({"group": F.struct("source"), "slice": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLICES))})
+
+    by_source = Window.partitionBy("group").orderBy("slice")
+    before = (sliced(documents if sizes is None else sizes).groupBy("group", "slice").agg(F.sum("size").alias("words"))
+              .select("group", "slice", (F.sum("words").over(by_source) - F.col("words")).alias("before")))
+    within = Window.partitionBy("group", "slice").orderBy("doc_id", "size")
     start = F.col("before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    placed = (rows.alias("r").join(before.alias("b"), F.col("r.source").eqNullSafe(F.col("b.source"))
-                                   & (F.col("r.slice") == F.col("b.slice")))
-              .select("r.*", "before").withColumn("start", start))
+    # Empty texts are left out last: a filter before the window would count the words of every text twice.
+    placed = sliced(rows).join(before, ["group", "slice"]).withColumn("start", start).where("size > 0")
 
     def pieces(text: Column | None) -> Column:
         def piece(block: Column) -> Column:
@@ -162,7 +167,8 @@ def mixed_texts(documents: DataFrame, **options) -> DataFrame:
     """
     own = [c for c in documents.columns if c not in ("mix_shard", "ends_document")]
     sized = documents.select(*own).withColumn("size", word_count(F.col("text"))).withColumn("mix_size", F.col("size"))
-    mixed = mix_sources(sized, stored(source_targets(sized.select("source", "size")), "targets"), **options)
+    sizes = stored(sized.select("doc_id", "source", "size"), "sizes")
+    mixed = mix_sources(sized, stored(source_targets(sizes), "targets"), sizes=sizes, **options)
     mixed = mixed.withColumns({"mix_shard": F.col("shard"),
                                "ends_document": F.col("first_word") + F.col("n_words") == F.col("mix_size")})
     if "n_chars" in own:
