@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from demandlab.llm.storage import stored
 
 
-def _signature(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "low") % F.lit(1 << 40))).first()
-    return tuple(row)
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every ``node`` has one edge and is no other edge's ``low``, which then is the lowest of its component."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("node").alias("end"), F.lit(1).alias("upper")),
+                                          F.struct(F.col("low").alias("end"), F.lit(0).alias("upper")))).alias("e"))
+    uppers = ends.groupBy("e.end").agg(F.sum("e.upper").alias("uppers"), F.min("e.upper").alias("least"))
+    return not uppers.agg(F.count_if((F.col("uppers") > 1) | (F.col("uppers") > 0) & (F.col("least") == 0))).first()[0]
 
 
 def _to_lowest(pairs: DataFrame) -> DataFrame:
@@ -29,16 +32,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stored(edges.where("node != low").select(
         F.greatest("node", "low").alias("node"), F.least("node", "low").alias("low")).distinct(), "edges")
-    before = _signature(edges)
-    while before[0]:
+    while not _are_stars(edges):
         both = edges.select(F.col("node").alias("u"), F.col("low").alias("v")).union(
             edges.select(F.col("low").alias("u"), F.col("node").alias("v")))
         large = _to_lowest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         small = _to_lowest(large)
         edges = stored(small.select(F.col("v").alias("node"), F.col("m").alias("low")).union(
             small.select(F.col("u").alias("node"), F.col("m").alias("low"))).where("node != low").distinct(), "edges")
-        after = _signature(edges)
-        if after == before:
-            break
-        before = after
     return edges
